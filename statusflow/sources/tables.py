@@ -17,6 +17,13 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` as a streaming file source.  The file source
+    needs a folder or a glob pattern; the pattern ``<table>.parque[t]`` matches
+    exactly the table, whether it is one file or a folder of files."""
+    return os.path.join(data_dir, f"{name}.parque[t]")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` as a batch DataFrame."""
     return spark.read.parquet(table_path(data_dir, name))
