@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from statusflow.operators.upsert import fold_change_batches, merge_batch
+from statusflow.operators.upsert import fold_change_batches
 from statusflow.schemas import GAME_LOG_KEY
 from statusflow.sinks.store import new_run_folder, replace_table, table_location
 from statusflow.sources.tables import read_table
@@ -110,13 +110,16 @@ def merge_batches_incrementally(
         spark.read.parquet(f"{state_dir}/versions/batch={last}") if last is not None else None
     )
     for number in pending:
-        batch = fold_change_batches(batches.where(F.col("batch_id") == number), GAME_LOG_KEY)
-        merged = batch if stored is None else merge_batch(stored, batch, GAME_LOG_KEY)
+        batch = batches.where(F.col("batch_id") == number)
+        # The batch's rows carry the greatest batch number, so folding the stored
+        # table together with the batch replaces exactly the keys the batch holds
+        # (and checks the batch for conflicting rows) in one aggregation.
+        combined = batch if stored is None else stored.unionByName(batch)
+        merged = fold_change_batches(combined, GAME_LOG_KEY)
         version = f"{state_dir}/versions/batch={number}"
         merged.select(*columns).write.mode("overwrite").parquet(version)
-        spark.createDataFrame([(number,)], "batch_id BIGINT").write.mode("append").parquet(
-            f"{state_dir}/applied"
-        )
+        applied_row = spark.range(1).select(F.lit(number).cast("bigint").alias("batch_id"))
+        applied_row.write.mode("append").parquet(f"{state_dir}/applied")
         stored = spark.read.parquet(version)
         log.info("merged change batch %s", number)
     if stored is None:
