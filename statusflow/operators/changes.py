@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +28,3 @@ def value_changes(
         F.col("__has_prev").isNotNull() & ~F.col(value).eqNullSafe(F.col(previous))
     )
     return changed.drop("__has_prev")
-
-
-def keep_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns)

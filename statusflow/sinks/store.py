@@ -8,7 +8,6 @@ restarted driver see the same tables.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,20 +86,3 @@ def export_csv(df: DataFrame, folder: str) -> None:
         .option("nullValue", "")
         .csv(folder)
     )
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, using the Hadoop file system of the session."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used by Python code."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
