@@ -34,6 +34,7 @@ from statusflow.operators.changes import value_changes
 from statusflow.operators.filters import facet_filter, not_contains, trailing_window
 from statusflow.operators.latest import (
     ENQUEUED,
+    PROCESSED,
     distinct_messages,
     first_landing,
     latest_per_key,
@@ -114,10 +115,21 @@ WHERE rn = 1 AND CurrentStatus IS NOT NULL AND CurrentStatus <> 'Available'
 # --- current report (newest run) -------------------------------------------------
 
 
-def current_report(raw: DataFrame) -> DataFrame:
-    """Every line of the most recently enqueued run, one row per message, all
-    columns as stored."""
-    return distinct_messages(newest_run(raw.select(*INJURY_RAW_COLUMNS)))
+def current_report(raw: DataFrame, columns: Sequence[str] = INJURY_RAW_COLUMNS) -> DataFrame:
+    """Every line of the most recently enqueued run, one row per message, with
+    ``columns`` as stored.  Only those columns (plus the message key) are read
+    and carried through the de-duplication."""
+    needed = list(dict.fromkeys([*columns, *NEWEST_ORDER, PROCESSED]))
+    current = distinct_messages(newest_run(raw.select(*needed)))
+    return current.select(*columns)
+
+
+def newest_lines(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Lines of the newest run with ``columns``, the message order columns and the
+    landing time, NULL text as ``''``.  Copies of a message are not removed: the
+    per-player choice that follows keeps one line per player anyway."""
+    needed = list(dict.fromkeys([*columns, *NEWEST_ORDER, PROCESSED]))
+    return blank_text(newest_run(raw.select(*needed)))
 
 
 def latest_injury_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +156,7 @@ def injuries_by_game_rows(
     matchup: Sequence[str] | None = None,
     gamedate: Sequence[str] | None = None,
 ) -> DataFrame:
-    current = blank_text(current_report(raw))
+    current = blank_text(current_report(raw, DASHBOARD_COLUMNS))
     return facet_filter(current, team, matchup, gamedate).select(*DASHBOARD_COLUMNS)
 
 
@@ -173,19 +185,27 @@ FROM run
 """
 
 
-def one_line_per_player(df: DataFrame, order=None) -> DataFrame:
-    """Per ``PlayerName`` the line with the greatest ``GameDate`` (text order by
-    default), ties to the greatest ``seq``."""
-    order = order or [F.col("GameDate"), F.col("seq"), F.col("PartitionId")]
-    columns = [c for c in df.columns if c != "PlayerName"]
-    return latest_per_key(df, ["PlayerName"], order, columns)
+def text_date_order() -> list:
+    """Greatest game date as text first, ties to the greatest seq (then partition,
+    then the earliest landing of a message)."""
+    return [F.col("GameDate"), F.col("seq"), F.col("PartitionId"), first_landing()]
+
+
+def one_line_per_player(df: DataFrame, columns: Sequence[str], order=None) -> DataFrame:
+    """Per ``PlayerName`` the line chosen by ``order`` (default: greatest game date
+    as text, ties to the greatest seq), with ``columns`` of that line."""
+    return latest_per_key(df, ["PlayerName"], order or text_date_order(), columns)
 
 
 def status_counts_of(lines: DataFrame, order=None) -> DataFrame:
-    per_player = one_line_per_player(lines, order)
+    per_player = one_line_per_player(lines, ["CurrentStatus"], order)
     return count_by(per_player, "CurrentStatus").select("Count", "CurrentStatus")
 
 
+# Columns the count queries read: the player, the facets and the chosen status.
+COUNT_COLUMNS = ["PlayerName", "CurrentStatus", "Team", "Matchup", "GameDate"]
+
+
 def status_counts(
     spark: SparkSession,
     data_dir: str,
@@ -196,7 +216,7 @@ def status_counts(
     """Players per status in the current report.  Facets act first; then each
     player keeps the line with the greatest game date as text, ties to the
     greatest seq; the kept players are counted per exact status text."""
-    current = blank_text(current_report(read_raw(spark, data_dir)))
+    current = newest_lines(read_raw(spark, data_dir), COUNT_COLUMNS)
     return status_counts_of(facet_filter(current, team, matchup, gamedate))
 
 
@@ -228,8 +248,9 @@ def status_counts_calendar(
     """As :func:`status_counts`, but each player's line is chosen by the game date
     read as a calendar date (``MM/dd/yyyy``); text that is not such a date ranks
     below every date."""
-    current = blank_text(current_report(read_raw(spark, data_dir)))
-    order = [calendar_date(F.col("GameDate")), F.col("seq"), F.col("PartitionId")]
+    current = newest_lines(read_raw(spark, data_dir), COUNT_COLUMNS)
+    order = [calendar_date(F.col("GameDate")), F.col("seq"), F.col("PartitionId"),
+             first_landing()]
     return status_counts_of(facet_filter(current, team, matchup, gamedate), order)
 
 
@@ -252,7 +273,7 @@ SELECT count(*) AS "Count", CurrentStatus FROM pick WHERE rn = 1 GROUP BY Curren
 
 
 def top_injury_reasons_of(lines: DataFrame, k: int = TOP_REASONS) -> DataFrame:
-    per_player = one_line_per_player(lines)
+    per_player = one_line_per_player(lines, ["Reason"])
     kept = per_player.where(not_contains(F.col("Reason"), EXCLUDED_REASON))
     counts = count_by(kept, "Reason", "Injured Players")
     return top_k(counts, [F.col("Injured Players").desc(), F.col("Reason").asc()], k)
@@ -270,7 +291,7 @@ def top_injury_reasons(
     act first, then one line per player, then lines whose reason mentions the
     G League (any case) are left out, so such a player does not fall back to an
     earlier reason.  Ties go to the smaller reason text."""
-    current = blank_text(current_report(read_raw(spark, data_dir)))
+    current = newest_lines(read_raw(spark, data_dir), [*COUNT_COLUMNS, "Reason"])
     return top_injury_reasons_of(facet_filter(current, team, matchup, gamedate), k)
 
 
@@ -299,9 +320,9 @@ SELECT * FROM counts ORDER BY "Injured Players" DESC, Reason ASC LIMIT 3
 def facet_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choices of the three dashboard filters: distinct ``Team``, ``Matchup`` and
     ``GameDate`` values of the current report, as ``(facet, value)`` rows."""
-    current = blank_text(current_report(read_raw(spark, data_dir)))
-    return distinct_values(current.select("Team", "Matchup", "GameDate"),
-                           ["Team", "Matchup", "GameDate"])
+    columns = ["Team", "Matchup", "GameDate"]
+    current = newest_lines(read_raw(spark, data_dir), columns)
+    return distinct_values(current.select(*columns), columns)
 
 
 FACET_OPTIONS_SQL = """
@@ -322,7 +343,7 @@ SELECT DISTINCT 'GameDate', GameDate FROM run
 def injury_list_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Colour labels of every line of the current report: ``list_color`` for the
     injury list and ``count_color`` for the status-count tile."""
-    current = blank_text(current_report(read_raw(spark, data_dir)))
+    current = blank_text(current_report(read_raw(spark, data_dir), DASHBOARD_COLUMNS))
     return current.select(
         *DASHBOARD_COLUMNS,
         list_color("CurrentStatus").alias("list_color"),
@@ -383,12 +404,14 @@ WHERE rn = 1
 """
 
 
-def blank_keyed_report(raw: DataFrame) -> DataFrame:
+def blank_keyed_report(raw: DataFrame, columns: Sequence[str] = DASHBOARD_COLUMNS) -> DataFrame:
     """Keyed view after NULL text becomes ``''`` (so a NULL and an empty name are
-    one key)."""
-    rows = blank_text(raw.select(*REPORT_COLUMNS, *NEWEST_ORDER))
-    columns = [c for c in rows.columns if c not in ("PlayerName", "GameDate")]
-    return latest_per_key(rows, ["PlayerName", "GameDate"], NEWEST_ORDER, columns)
+    one key), with ``columns`` and the message order columns of each chosen line."""
+    needed = list(dict.fromkeys([*columns, "PlayerName", "GameDate", *NEWEST_ORDER, PROCESSED]))
+    rows = blank_text(raw.select(*needed))
+    payload = [c for c in needed if c not in ("PlayerName", "GameDate")]
+    order = [*NEWEST_ORDER, first_landing()]
+    return latest_per_key(rows, ["PlayerName", "GameDate"], order, payload)
 
 
 def injuries_by_game_keyed(
@@ -435,7 +458,7 @@ def status_counts_keyed(
 ) -> DataFrame:
     """Players per status over the keyed view: facets first, then each player's
     line with the greatest game date as text, ties to the greatest seq."""
-    keyed = blank_keyed_report(read_raw(spark, data_dir))
+    keyed = blank_keyed_report(read_raw(spark, data_dir), COUNT_COLUMNS)
     return status_counts_of(facet_filter(keyed, team, matchup, gamedate))
 
 
