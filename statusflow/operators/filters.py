@@ -43,15 +43,22 @@ def trailing_window(
     as_of: datetime | str,
     days: int = 7,
     include_upper: bool = False,
+    day: str | None = "EventEnqueuedDate",
 ) -> DataFrame:
     """Rows with ``ts`` strictly after ``as_of - days``; with ``include_upper``
     also at or before ``as_of``.  The bounds are constants, so they reach the
-    Parquet scan as pushed filters."""
+    Parquet scan as pushed filters.  When the table is partitioned by the UTC
+    date of ``ts`` (column ``day``), the same bounds on the date prune whole
+    partitions, which Spark does not derive from the timestamp by itself."""
     end = timestamp_literal(as_of)
     start = end - F.make_dt_interval(F.lit(days))
     cond = F.col(ts) > start
     if include_upper:
         cond = cond & (F.col(ts) <= end)
+    if day and day in df.columns:
+        cond = cond & (F.col(day) >= F.to_date(start))
+        if include_upper:
+            cond = cond & (F.col(day) <= F.to_date(end))
     return df.where(cond)
 
 

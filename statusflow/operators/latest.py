@@ -19,6 +19,8 @@ from statusflow.functions.columns import as_column
 
 ENQUEUED = "EventEnqueuedUtcTime"
 PROCESSED = "EventProcessedUtcTime"
+# Partition column of landed raw tables: the UTC date of the enqueue time.
+ENQUEUE_DATE = "EventEnqueuedDate"
 MESSAGE_KEY = ["PartitionId", "seq"]
 
 
@@ -46,12 +48,19 @@ def latest_per_key(
     return picked.select(*keys, *[F.col("__row")[c].alias(c) for c in columns])
 
 
-def newest_run(df: DataFrame, ts: str = ENQUEUED) -> DataFrame:
+def newest_run(df: DataFrame, ts: str = ENQUEUED, day: str | None = ENQUEUE_DATE) -> DataFrame:
     """Rows whose ``ts`` equals the greatest ``ts`` of the table: the newest run of
     an append-only stream table (a run sends its whole report with one enqueue
     time).  The maximum is a scalar subquery over the one column; its value is
     pushed into the Parquet scan as an equality filter, so row groups of older
-    runs are skipped and nothing is shuffled or joined."""
+    runs are skipped and nothing is shuffled or joined.
+
+    When the table is partitioned by enqueue date (column ``day``), the newest
+    date is found first and both the maximum and the rows are read from that
+    date's partition only."""
+    if day and day in df.columns:
+        newest_day = df.agg(F.max(day)).scalar()
+        df = df.where(F.col(day) == newest_day)
     newest = df.agg(F.max(ts)).scalar()
     return df.where(F.col(ts) == newest)
 

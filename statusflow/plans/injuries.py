@@ -33,6 +33,7 @@ from statusflow.functions.columns import (
 from statusflow.operators.changes import value_changes
 from statusflow.operators.filters import facet_filter, not_contains, trailing_window
 from statusflow.operators.latest import (
+    ENQUEUE_DATE,
     ENQUEUED,
     PROCESSED,
     distinct_messages,
@@ -60,6 +61,13 @@ def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RAW_TABLE)
 
 
+def with_day(raw: DataFrame, columns: Sequence[str]) -> list[str]:
+    """``columns`` plus the enqueue-date partition column when the raw table has
+    one (a table landed by the streaming job), so date bounds prune partitions."""
+    extra = [ENQUEUE_DATE] if ENQUEUE_DATE in raw.columns else []
+    return list(dict.fromkeys([*columns, *extra]))
+
+
 def blank_text(df: DataFrame) -> DataFrame:
     """Report text columns with NULL as ``''``; other columns unchanged."""
     text = [c for c in REPORT_COLUMNS if c in df.columns]
@@ -76,7 +84,7 @@ def injured_players(raw: DataFrame, as_of: datetime | str = DEFAULT_AS_OF) -> Da
     player whose newest line is ``Available`` is absent even if older lines say
     ``Out``.  NULL names form one group; a NULL status is dropped."""
     recent = trailing_window(
-        raw.select("PlayerName", "Team", "CurrentStatus", "Reason", *NEWEST_ORDER),
+        raw.select(*with_day(raw, ["PlayerName", "Team", "CurrentStatus", "Reason", *NEWEST_ORDER])),
         ENQUEUED,
         as_of,
         LOOKBACK_DAYS,
@@ -120,7 +128,7 @@ def current_report(raw: DataFrame, columns: Sequence[str] = INJURY_RAW_COLUMNS)
     ``columns`` as stored.  Only those columns (plus the message key) are read
     and carried through the de-duplication."""
     needed = list(dict.fromkeys([*columns, *NEWEST_ORDER, PROCESSED]))
-    current = distinct_messages(newest_run(raw.select(*needed)))
+    current = distinct_messages(newest_run(raw.select(*with_day(raw, needed))))
     return current.select(*columns)
 
 
@@ -129,7 +137,7 @@ def newest_lines(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     landing time, NULL text as ``''``.  Copies of a message are not removed: the
     per-player choice that follows keeps one line per player anyway."""
     needed = list(dict.fromkeys([*columns, *NEWEST_ORDER, PROCESSED]))
-    return blank_text(newest_run(raw.select(*needed)))
+    return blank_text(newest_run(raw.select(*with_day(raw, needed))))
 
 
 def latest_injury_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,12 +48,15 @@ def _rows(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def spark_rows(df: DataFrame) -> list[tuple]:
-    return _rows(pd.DataFrame([r.asDict() for r in df.collect()], columns=df.columns))
+    rows = [tuple(_norm(v) for v in r) for r in df.collect()]
+    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 def sql_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list[tuple]]:
-    pdf = con.execute(sql).df()
-    return list(pdf.columns), _rows(pdf)
+    cur = con.execute(sql)
+    columns = [d[0] for d in cur.description]
+    rows = [tuple(_norm(v) for v in rec) for rec in cur.fetchall()]
+    return columns, sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str,
