@@ -19,7 +19,7 @@ from statusflow.functions.columns import alert_headline, alert_subject, poll_tim
 from statusflow.operators.changes import value_changes
 from statusflow.operators.latest import ENQUEUED, latest_per_key
 from statusflow.plans.injuries import blank_text
-from statusflow.sinks.store import append_table, replace_table, table_location
+from statusflow.sinks.store import append_table, materialize, replace_table, table_location
 from statusflow.sources.tables import read_table
 
 WATCHLIST_TABLE = "players_to_track_injuries"
@@ -159,7 +159,8 @@ def watchlist_alerts(
     spark: SparkSession, data_dir: str, outbox: str | None = None
 ) -> DataFrame:
     """Alerts of the watchlist rule; new ones are appended to the outbox table."""
-    alerts = status_alerts(poll_snapshots(*read_inputs(spark, data_dir)))
+    # computed once: the same rows are appended and returned
+    alerts = materialize(status_alerts(poll_snapshots(*read_inputs(spark, data_dir))), spark)
     location = outbox or table_location(spark, OUTBOX_TABLE)
     append_to_outbox(spark, alerts, location)
     return alerts

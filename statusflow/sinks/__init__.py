@@ -7,6 +7,7 @@ from statusflow.sinks.store import (
     append_table,
     write_change_batch,
     export_csv,
+    materialize,
     new_run_folder,
 )
 
@@ -16,5 +17,6 @@ __all__ = [
     "append_table",
     "write_change_batch",
     "export_csv",
+    "materialize",
     "new_run_folder",
 ]

@@ -86,3 +86,15 @@ def export_csv(df: DataFrame, folder: str) -> None:
         .option("nullValue", "")
         .csv(folder)
     )
+
+
+def materialize(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for results that are both written
+    and returned.  Uses Spark's reliable checkpoint when the session names a
+    checkpoint folder (``spark.checkpoint.dir``, shared storage on a cluster);
+    otherwise writes the rows to a fresh folder under the store."""
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    location = new_run_folder(spark, "materialized")
+    df.write.parquet(location)
+    return spark.read.parquet(location)

@@ -66,6 +66,20 @@ def result_set_headers(df: DataFrame, keep: Sequence[str] = ("fetched_at",),
     return exploded.select(*keep, (F.col("__pos") + 1).cast("int").alias("position"), "header")
 
 
+def positional_rows(
+    df: DataFrame, column: str, names: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Rows written as a JSON array of positional arrays (``[["a", "b"], ...]``)
+    as a typed table: one row per inner array, value ``i`` under ``names[i]``
+    (NULL when an array is shorter).  Text that is not such an array gives no
+    rows."""
+    arrays = F.from_json(F.col(column), T.ArrayType(T.ArrayType(T.StringType())))
+    exploded = df.select(*keep, F.explode(arrays).alias("__row"))
+    return exploded.select(
+        *keep, *[F.get(F.col("__row"), i).alias(name) for i, name in enumerate(names)]
+    )
+
+
 # --- injury-report documents and stream messages ------------------------------------
 
 

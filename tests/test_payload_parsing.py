@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from statusflow.functions import integer_from_text, iso_timestamp, report_hour, strict_integer_from_text
 from statusflow.plans import catalog, ingest, stats_api
 from statusflow.schemas import GAME_LOG_COLUMNS, REPORT_FIELDS
-from statusflow.sources.payloads import feed_items, result_set_rows
+from statusflow.sources.payloads import feed_items, positional_rows, result_set_rows
 
 
 def python_message_ok(value: str) -> bool:
@@ -210,3 +210,10 @@ def test_publish_one_hour(spark, sf001):
     hours = {r[0] for r in out.select("report_hour").distinct().collect()}
     assert hours <= {hour}
     assert out.where(F.col("report_hour") == F.lit(hour)).count() == out.count()
+
+
+def test_positional_rows(spark):
+    # made-up list literal of names, one of them missing, and a broken literal
+    df = spark.createDataFrame([('[["Ames, Jo"], ["Bell, Al", "x"], []]',), ("[[",)], "t STRING")
+    out = [tuple(r) for r in positional_rows(df, "t", ["PlayerName"]).collect()]
+    assert out == [("Ames, Jo",), ("Bell, Al",), (None,)]
