@@ -115,15 +115,17 @@ def season_game_logs(
     season: str = DEFAULT_SEASON,
     player_id: int | str | None = None,
     as_of: datetime | str = DEFAULT_AS_OF,
+    season_type: str = REGULAR_SEASON,
 ) -> DataFrame:
-    """Regular-season game logs of ``season`` (optionally one player) from the
-    newest capture of each distinct request, stamped with ``INGESTED_AT``.
-    A fractional or non-numeric ``PLAYER_ID`` fails the job."""
+    """Game logs of ``season`` and ``season_type`` (optionally one player) from
+    the newest capture of each distinct request, stamped with ``INGESTED_AT``.
+    Rows of another season inside a response are dropped.  A fractional or
+    non-numeric ``PLAYER_ID`` fails the job."""
     params = F.col("params")
     wanted = (
         (F.col("endpoint") == "playergamelogs")
         & (params["Season"] == season)
-        & (params["SeasonType"] == REGULAR_SEASON)
+        & (params["SeasonType"] == season_type)
     )
     if player_id is not None:
         wanted = wanted & (params["PlayerID"] == str(player_id))

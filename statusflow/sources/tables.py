@@ -33,3 +33,10 @@ def register_tables(spark: SparkSession, data_dir: str, names: list[str]) -> Non
     """Expose tables under their names for Spark SQL (an external-table alias)."""
     for name in names:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
+def read_change_batches(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All numbered change batches of a table written as ``batch_id=N`` folders,
+    with ``batch_id`` taken from the folder name.  Files whose names start with
+    ``_`` or ``.`` (commit markers, unfinished uploads) are skipped by the reader."""
+    return spark.read.parquet(table_dir)
