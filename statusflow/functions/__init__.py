@@ -1,12 +1,15 @@
 """Column expressions (built-in Spark functions only)."""
 
 from statusflow.functions.columns import (
+    add_days,
     alert_headline,
     alert_subject,
     blank_nulls,
     calendar_date,
     count_color,
+    epoch_micros,
     integer_from_text,
+    iso_text,
     iso_timestamp,
     list_color,
     plain_timestamp_text,
@@ -16,15 +19,20 @@ from statusflow.functions.columns import (
     strict_integer_from_text,
     timestamp_literal,
     typed_from_text,
+    utc_date,
+    utc_day_start,
 )
 
 __all__ = [
+    "add_days",
     "alert_headline",
     "alert_subject",
     "blank_nulls",
     "calendar_date",
     "count_color",
+    "epoch_micros",
     "integer_from_text",
+    "iso_text",
     "iso_timestamp",
     "list_color",
     "plain_timestamp_text",
@@ -34,4 +42,6 @@ __all__ = [
     "strict_integer_from_text",
     "timestamp_literal",
     "typed_from_text",
+    "utc_date",
+    "utc_day_start",
 ]

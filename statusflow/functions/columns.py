@@ -4,7 +4,7 @@ they run inside whole-stage code generation on the executors."""
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,11 +21,85 @@ def as_column(value) -> Column:
     return F.col(value)
 
 
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+# Report hours are at fixed UTC-5 (no daylight saving).
+REPORT_OFFSET_MICROS = -5 * MICROS_PER_HOUR
+
+
+def as_utc_datetime(value: datetime | str) -> datetime:
+    """A ``datetime`` in UTC from a ``datetime`` or ISO text; naive values are UTC."""
+    if isinstance(value, str):
+        value = datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=timezone.utc)
+    return value.astimezone(timezone.utc)
+
+
+def epoch_micros(value: datetime | str) -> int:
+    """Microseconds since the Unix epoch of a UTC instant."""
+    delta = as_utc_datetime(value) - datetime(1970, 1, 1, tzinfo=timezone.utc)
+    return (delta.days * 86_400 + delta.seconds) * MICROS_PER_SECOND + delta.microseconds
+
+
 def timestamp_literal(value: datetime | str) -> Column:
-    """A UTC timestamp literal from a ``datetime`` or ISO text."""
-    if isinstance(value, datetime):
-        value = value.isoformat(sep=" ")
-    return F.lit(value).cast("timestamp")
+    """A timestamp literal for a UTC instant given as a ``datetime`` or ISO text
+    (naive means UTC).  Built from epoch microseconds, so it does not depend on
+    the session time zone; it folds to a constant that reaches Parquet scans."""
+    return F.timestamp_micros(F.lit(epoch_micros(value)))
+
+
+def iso_text(value: datetime | str) -> str:
+    """ISO-8601 text of a UTC instant without zone: ``yyyy-MM-ddTHH:mm:ss`` plus
+    ``.ffffff`` only when the fraction is not zero."""
+    return as_utc_datetime(value).replace(tzinfo=None).isoformat()
+
+
+def _floor_to(micros: Column, step: int) -> Column:
+    return micros - F.pmod(micros, F.lit(step))
+
+
+def utc_day_start(ts) -> Column:
+    """Midnight (UTC) of the day of instant ``ts``, whatever the session time zone."""
+    return F.timestamp_micros(_floor_to(F.unix_micros(as_column(ts)), MICROS_PER_DAY))
+
+
+def add_days(ts, days) -> Column:
+    """``ts`` plus ``days`` (a number or a column) of exactly 24 hours.  Spark's
+    interval arithmetic on timestamps follows calendar days of the session time
+    zone (23 or 25 hours across a daylight-saving change); this does not."""
+    n = days if isinstance(days, Column) else F.lit(int(days))
+    return F.timestamp_micros(F.unix_micros(as_column(ts)) + n.cast("bigint") * F.lit(MICROS_PER_DAY))
+
+
+def utc_date(ts) -> Column:
+    """UTC calendar date of instant ``ts``, whatever the session time zone."""
+    micros = F.unix_micros(as_column(ts))
+    days = (_floor_to(micros, MICROS_PER_DAY) / F.lit(MICROS_PER_DAY)).cast("int")
+    return F.date_from_unix_date(days)
+
+
+def _wall_clock_text(micros: Column, sep: str) -> Column:
+    """``yyyy-MM-dd<sep>HH:mm:ss[.ffffff]`` of a UTC wall clock given in epoch
+    microseconds, computed with integer arithmetic only."""
+    day = F.date_from_unix_date(
+        (_floor_to(micros, MICROS_PER_DAY) / F.lit(MICROS_PER_DAY)).cast("int")
+    )
+    in_day = F.pmod(micros, F.lit(MICROS_PER_DAY))
+    seconds = (in_day - F.pmod(in_day, F.lit(MICROS_PER_SECOND))) / F.lit(MICROS_PER_SECOND)
+    seconds = seconds.cast("bigint")
+    frac = F.pmod(in_day, F.lit(MICROS_PER_SECOND))
+    base = F.format_string(
+        f"%s{sep}%02d:%02d:%02d",
+        day.cast("string"),
+        (seconds / 3600).cast("int"),
+        (F.pmod(seconds, F.lit(3600)) / 60).cast("int"),
+        F.pmod(seconds, F.lit(60)).cast("int"),
+    )
+    return F.when(frac == 0, base).otherwise(
+        F.concat(base, F.format_string(".%06d", frac.cast("int")))
+    )
 
 
 def blank_nulls(columns: Iterable[str]) -> list[Column]:
@@ -36,32 +110,43 @@ def blank_nulls(columns: Iterable[str]) -> list[Column]:
 
 def report_hour(ts) -> Column:
     """Hour of a report for UTC instant ``ts``: moved to fixed UTC-5 (no daylight
-    saving), zone dropped, floored to the hour; a TIMESTAMP_NTZ."""
-    local = F.convert_timezone(F.lit("UTC"), F.lit("-05:00"), as_column(ts))
-    return F.date_trunc("hour", local).cast("timestamp_ntz")
+    saving), zone dropped, floored to the hour; a TIMESTAMP_NTZ.  Computed from
+    epoch microseconds, so the session time zone plays no part."""
+    local = F.unix_micros(as_column(ts)) + F.lit(REPORT_OFFSET_MICROS)
+    day = F.date_from_unix_date(
+        (_floor_to(local, MICROS_PER_DAY) / F.lit(MICROS_PER_DAY)).cast("int")
+    )
+    hour = (_floor_to(F.pmod(local, F.lit(MICROS_PER_DAY)), MICROS_PER_HOUR)
+            / F.lit(MICROS_PER_HOUR)).cast("int")
+    return F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day), hour, F.lit(0), F.lit(0)
+    )
 
 
 def report_hour_start_utc(hour) -> Column:
     """The UTC instant at which a report hour (TIMESTAMP_NTZ at UTC-5) begins."""
-    return F.to_utc_timestamp(as_column(hour).cast("timestamp"), "-05:00")
+    h = as_column(hour)
+    days = F.unix_date(F.to_date(h)).cast("bigint")
+    micros = (
+        days * F.lit(MICROS_PER_DAY)
+        + F.hour(h).cast("bigint") * F.lit(MICROS_PER_HOUR)
+        + F.minute(h).cast("bigint") * F.lit(60 * MICROS_PER_SECOND)
+        + F.second(h).cast("bigint") * F.lit(MICROS_PER_SECOND)
+        - F.lit(REPORT_OFFSET_MICROS)
+    )
+    return F.timestamp_micros(micros)
 
 
 def iso_timestamp(ts) -> Column:
     """ISO-8601 text of a UTC instant without zone: ``yyyy-MM-ddTHH:mm:ss`` plus
     ``.ffffff`` only when the fraction is not zero."""
-    c = as_column(ts)
-    base = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(c, "SSSSSS")
-    return F.when(frac == "000000", base).otherwise(F.concat(base, F.lit("."), frac))
+    return _wall_clock_text(F.unix_micros(as_column(ts)), "T")
 
 
 def plain_timestamp_text(ts) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text of a timestamp, plus ``.ffffff`` only when the
-    fraction is not zero."""
-    c = as_column(ts)
-    base = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    frac = F.date_format(c, "SSSSSS")
-    return F.when(frac == "000000", base).otherwise(F.concat(base, F.lit("."), frac))
+    """``yyyy-MM-dd HH:mm:ss`` text of a UTC instant, plus ``.ffffff`` only when
+    the fraction is not zero."""
+    return _wall_clock_text(F.unix_micros(as_column(ts)), " ")
 
 
 def integer_from_text(text) -> Column:
@@ -150,5 +235,7 @@ def alert_headline(player, reason, status) -> Column:
 
 
 def calendar_date(text, pattern: str = "MM/dd/yyyy") -> Column:
-    """Date of a text value in ``pattern``; NULL when the text is not such a date."""
+    """Date of a text value in ``pattern``; NULL when the text is not such a date.
+    (Parsing to a timestamp and back to a date uses one zone both ways, so the
+    date does not depend on the session time zone.)"""
     return F.try_to_timestamp(as_column(text), F.lit(pattern)).cast("date")

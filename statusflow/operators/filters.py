@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statusflow.functions.columns import as_column, timestamp_literal
+from statusflow.functions.columns import add_days, as_column, timestamp_literal, utc_date
 
 
 def membership(column: str, values: Sequence[str] | None) -> Column | None:
@@ -51,14 +51,14 @@ def trailing_window(
     date of ``ts`` (column ``day``), the same bounds on the date prune whole
     partitions, which Spark does not derive from the timestamp by itself."""
     end = timestamp_literal(as_of)
-    start = end - F.make_dt_interval(F.lit(days))
+    start = add_days(end, -days)
     cond = F.col(ts) > start
     if include_upper:
         cond = cond & (F.col(ts) <= end)
     if day and day in df.columns:
-        cond = cond & (F.col(day) >= F.to_date(start))
+        cond = cond & (F.col(day) >= utc_date(start))
         if include_upper:
-            cond = cond & (F.col(day) <= F.to_date(end))
+            cond = cond & (F.col(day) <= utc_date(end))
     return df.where(cond)
 
 

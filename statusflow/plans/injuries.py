@@ -27,8 +27,9 @@ from statusflow.functions.columns import (
     blank_nulls,
     calendar_date,
     count_color,
+    add_days,
     list_color,
-    timestamp_literal,
+    utc_day_start,
 )
 from statusflow.operators.changes import value_changes
 from statusflow.operators.filters import facet_filter, not_contains, trailing_window
@@ -570,20 +571,20 @@ def injured_players_by_day(raw: DataFrame) -> DataFrame:
     not with lines x days."""
     rows = raw.select("PlayerName", "Team", "CurrentStatus", "Reason", *NEWEST_ORDER)
     ts = F.col(ENQUEUED)
-    day = F.date_trunc("day", ts)
-    first_midnight = F.when(ts == day, day).otherwise(day + F.expr("INTERVAL 1 DAY"))
+    day = utc_day_start(ts)
+    first_midnight = F.when(ts == day, day).otherwise(add_days(day, 1))
     payload = ["Team", "CurrentStatus", "Reason", *NEWEST_ORDER]
     per_day = latest_per_key(
         rows.withColumn("as_of", first_midnight), ["PlayerName", "as_of"], NEWEST_ORDER, payload
     )
     last_day = raw.agg(F.max(ENQUEUED)).scalar()
-    last_midnight = F.date_trunc("day", last_day) + F.expr("INTERVAL 1 DAY")
+    last_midnight = add_days(utc_day_start(last_day), 1)
     offered = per_day.withColumn(
         "as_of",
         F.explode(
             F.transform(
                 F.sequence(F.lit(0), F.lit(LOOKBACK_DAYS - 1)),
-                lambda k: F.col("as_of") + F.make_dt_interval(k),
+                lambda k: add_days(F.col("as_of"), k),
             )
         ),
     ).where(F.col("as_of") <= last_midnight)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from statusflow.functions.columns import iso_timestamp, plain_timestamp_text, timestamp_literal
+from statusflow.functions.columns import iso_text, plain_timestamp_text
 from statusflow.operators.latest import latest_per_key
 from statusflow.schemas import (
     CAREER_COLUMNS,
@@ -136,7 +136,7 @@ def season_game_logs(
         selected, ["__request"], ["fetched_at", F.xxhash64("body")], ["body"]
     )
     rows = result_set_rows(newest, GAME_LOG_COLUMNS, keep=[], strict=["PLAYER_ID"])
-    stamp = iso_timestamp(timestamp_literal(as_of))
+    stamp = F.lit(iso_text(as_of))
     return rows.where(F.col("SEASON_YEAR") == season).withColumn("INGESTED_AT", stamp)
 
 
