@@ -8,6 +8,14 @@ newest run of the poll that lists the player, then the greatest game date as
 text, ties to the greatest seq); an observation whose status differs from the
 stored one raises an alert.  Alerts are appended to the outbox by the file sink.
 
+That choice is the greatest ``(enqueue time, game date, seq, partition)`` per
+player and poll, an associative maximum, so it is computed in two steps: each
+input partition first keeps its best line per player and poll (no shuffle), and
+only those candidates are shuffled to the player's state.  A player listed on
+several lines of every report therefore sends a handful of rows per partition
+and micro-batch to its task, not all of its lines; the state function also
+consumes its input chunk by chunk.
+
 State is one small row per watched player, so it is bounded by the watchlist
 and needs no timeout.  It lives in the checkpoint: a restarted job continues
 from the last committed micro-batch, so alerts are neither lost nor repeated.
@@ -40,23 +48,44 @@ OBSERVATION_SCHEMA = (
     "Team STRING, GameDate STRING"
 )
 STATE_SCHEMA = "last_poll TIMESTAMP, last_status STRING"
-ORDER = ["poll_time", "EventEnqueuedUtcTime", "GameDate", "seq", "PartitionId"]
+
+CANDIDATE_ORDER = ["PlayerName", "poll_time", "EventEnqueuedUtcTime", "GameDate", "seq",
+                   "PartitionId"]
+LINE_COLUMNS = ["PlayerName", "CurrentStatus", "Reason", "Team", "GameDate",
+                "EventEnqueuedUtcTime", "seq", "PartitionId", "poll_time"]
+LINE_SCHEMA = (
+    "PlayerName STRING, CurrentStatus STRING, Reason STRING, Team STRING, GameDate STRING, "
+    "EventEnqueuedUtcTime TIMESTAMP, seq BIGINT, PartitionId BIGINT, poll_time TIMESTAMP"
+)
+
+
+def best_line_per_poll(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Within each chunk of a partition, keep the greatest line per player and
+    poll by ``(enqueue time, game date, seq, partition)``."""
+    for lines in batches:
+        if lines.empty:
+            continue
+        ordered = lines.sort_values(CANDIDATE_ORDER, kind="stable")
+        yield ordered.groupby(["PlayerName", "poll_time"], sort=False).tail(1)[LINE_COLUMNS]
 
 
 def track_status(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Per player: reduce this micro-batch's lines to one observation per poll and
-    emit those whose status differs from the player's stored status."""
+    """Per player: reduce this micro-batch's candidate lines to one observation
+    per poll and emit those whose status differs from the stored status."""
     (player,) = key
-    lines = pd.concat(list(batches), ignore_index=True)
+    best: dict = {}
+    for chunk in batches:
+        for line in chunk.itertuples(index=False):
+            rank = (line.EventEnqueuedUtcTime, line.GameDate, line.seq, line.PartitionId)
+            kept = best.get(line.poll_time)
+            if kept is None or rank > kept[0]:
+                best[line.poll_time] = (rank, line)
     last_poll, last_status = state.get if state.exists else (None, None)
-    lines = lines.sort_values(ORDER, kind="stable")
-    newest = lines.groupby("poll_time")["EventEnqueuedUtcTime"].transform("max")
-    observed = lines[lines["EventEnqueuedUtcTime"] == newest].groupby("poll_time").tail(1)
     alerts = []
-    for obs in observed.itertuples(index=False):
-        poll = obs.poll_time
+    for poll in sorted(best):
+        obs = best[poll][1]
         if last_poll is not None and poll <= pd.Timestamp(last_poll):
             continue
         if last_status is not None and obs.CurrentStatus != last_status:
@@ -88,8 +117,9 @@ def watched_lines(raw_stream: DataFrame, watchlist: DataFrame, broadcast: bool)
 def alert_stream(raw_stream: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Streaming alerts of watched players' status changes."""
     small = watchlist.count() <= BROADCAST_WATCHLIST_ROWS
-    lines = watched_lines(raw_stream, watchlist, small)
-    changes = lines.groupBy("PlayerName").applyInPandasWithState(
+    lines = watched_lines(raw_stream, watchlist, small).select(*LINE_COLUMNS)
+    candidates = lines.mapInPandas(best_line_per_poll, LINE_SCHEMA)
+    changes = candidates.groupBy("PlayerName").applyInPandasWithState(
         track_status,
         outputStructType=OBSERVATION_SCHEMA,
         stateStructType=STATE_SCHEMA,
