@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -79,52 +79,113 @@ FROM gamelog_batches GROUP BY batch_id
 
 # --- incremental merge --------------------------------------------------------------
 
+# The stored keyed table is spread over buckets (folders) by a hash of the player,
+# so a batch rewrites only the buckets of the players it holds.  A new table gets
+# one bucket per this many rows of its largest batch (a full resend of the season
+# is about the size of the table); the count is kept in the log for later runs.
+ROWS_PER_BUCKET = 1_000_000
 
-def _applied_batches(spark: SparkSession, state_dir: str) -> list[int]:
+
+def player_bucket(buckets: int) -> Column:
+    """Bucket of a row: a hash of its player, or of its game when the player is
+    NULL (so rows without a player do not pile up in one bucket)."""
+    player, game = F.col("PLAYER_ID"), F.col("GAME_ID")
+    h = F.when(player.isNotNull(), F.xxhash64(player)).otherwise(F.xxhash64(game))
+    return F.pmod(h, F.lit(buckets)).cast("int")
+
+
+def read_merge_log(spark: SparkSession, state_dir: str) -> tuple[dict[int, int], int | None, int | None]:
+    """From the small ``applied`` log (one row per batch and bucket it rewrote):
+    for every bucket the batch that last rewrote it, the last applied batch and
+    the table's bucket count."""
     try:
-        rows = spark.read.parquet(f"{state_dir}/applied").select("batch_id").collect()
+        log_rows = spark.read.parquet(f"{state_dir}/applied")
     except AnalysisException:
-        return []
-    return sorted(int(r[0]) for r in rows)
+        return {}, None, None
+    latest = log_rows.groupBy("bucket").agg(
+        F.max("batch_id").alias("batch_id"), F.max("buckets").alias("buckets")
+    ).collect()
+    versions = {int(r["bucket"]): int(r["batch_id"]) for r in latest}
+    done = max(versions.values()) if versions else None
+    buckets = max(int(r["buckets"]) for r in latest) if latest else None
+    return versions, done, buckets
+
+
+def bucket_count(batches: DataFrame) -> int:
+    """Buckets for a new table, from the row count of its largest batch."""
+    largest = batches.groupBy("batch_id").count().agg(F.max("count")).first()[0] or 0
+    return max(1, -(-int(largest) // ROWS_PER_BUCKET))
+
+
+def read_buckets(
+    spark: SparkSession, state_dir: str, versions: dict[int, int], schema, only=None
+) -> DataFrame | None:
+    """Current rows of the stored table (optionally of the buckets in ``only``)."""
+    paths = [
+        f"{state_dir}/data/batch={batch}/bucket={bucket}"
+        for bucket, batch in sorted(versions.items())
+        if only is None or bucket in only
+    ]
+    if not paths:
+        return None
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def merge_batches_incrementally(
-    spark: SparkSession, batches: DataFrame, state_dir: str
+    spark: SparkSession, batches: DataFrame, state_dir: str, buckets: int | None = None
 ) -> DataFrame:
     """Merge change batches one at a time, in ascending batch number, into the
     keyed table kept under ``state_dir``, and return the table after the last.
 
-    Each merge writes a new version of the table (``versions/batch=N``), which
-    also cuts the lineage of the loop, and then records ``N`` in ``applied``.
-    A stopped run resumes after the last recorded batch; a batch whose version
-    was written but not recorded is simply merged and written again.  Batch
-    numbers are collected to the driver: one small row per batch, not data."""
-    applied = _applied_batches(spark, state_dir)
-    last = applied[-1] if applied else None
+    The table is stored copy-on-write by player bucket.  Merging batch ``N``
+    reads the current rows of the buckets the batch touches, folds them with the
+    batch (so the batch's rows replace those of the same key, and a batch with
+    two different rows for one key fails), writes those buckets anew under
+    ``data/batch=N`` and then records ``(N, bucket)`` in the ``applied`` log.
+    Untouched buckets are neither read nor written, and no file is ever
+    overwritten: a stop before the log is written leaves the previous version
+    intact, and the run resumes at the first batch not in the log.
+
+    Batch and bucket numbers are collected to the driver: at most one small row
+    per batch and bucket, not table data."""
+    versions, done, stored_buckets = read_merge_log(spark, state_dir)
+    buckets = stored_buckets or buckets or bucket_count(batches)
     pending_q = batches.select("batch_id").distinct()
-    if last is not None:
-        pending_q = pending_q.where(F.col("batch_id") > last)
+    if done is not None:
+        pending_q = pending_q.where(F.col("batch_id") > done)
     pending = sorted(int(r[0]) for r in pending_q.collect())
     columns = batches.columns
-    stored = (
-        spark.read.parquet(f"{state_dir}/versions/batch={last}") if last is not None else None
-    )
     for number in pending:
         batch = batches.where(F.col("batch_id") == number)
-        # The batch's rows carry the greatest batch number, so folding the stored
-        # table together with the batch replaces exactly the keys the batch holds
-        # (and checks the batch for conflicting rows) in one aggregation.
-        combined = batch if stored is None else stored.unionByName(batch)
+        if buckets == 1:
+            touched = [0]
+        else:
+            touched = sorted(
+                int(r[0]) for r in batch.select(player_bucket(buckets)).distinct().collect()
+            )
+        stored = read_buckets(spark, state_dir, versions, batches.schema, set(touched))
+        combined = batch if stored is None else stored.select(*columns).unionByName(batch)
         merged = fold_change_batches(combined, GAME_LOG_KEY)
-        version = f"{state_dir}/versions/batch={number}"
-        merged.select(*columns).write.mode("overwrite").parquet(version)
-        applied_row = spark.range(1).select(F.lit(number).cast("bigint").alias("batch_id"))
-        applied_row.write.mode("append").parquet(f"{state_dir}/applied")
-        stored = spark.read.parquet(version)
-        log.info("merged change batch %s", number)
-    if stored is None:
+        (
+            merged.select(*columns)
+            .withColumn("bucket", player_bucket(buckets))
+            # adaptive execution sizes the files: small buckets are coalesced and a
+            # large one is split over several files of its folder
+            .hint("rebalance", "bucket")
+            .write.mode("overwrite")
+            .partitionBy("bucket")
+            .parquet(f"{state_dir}/data/batch={number}")
+        )
+        record = spark.createDataFrame(
+            [(number, b, buckets) for b in touched], "batch_id BIGINT, bucket INT, buckets INT"
+        )
+        record.write.mode("append").parquet(f"{state_dir}/applied")
+        versions.update({b: number for b in touched})
+        log.info("merged change batch %s into %d of %d buckets", number, len(touched), buckets)
+    current = read_buckets(spark, state_dir, versions, batches.schema)
+    if current is None:
         return batches.where(F.lit(False))
-    return stored.select(*columns)
+    return current.select(*columns)
 
 
 def merge_game_log_batches_incremental(

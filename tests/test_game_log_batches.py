@@ -59,12 +59,26 @@ def test_incremental_merge_equals_fold_and_resumes(spark, tmp_path):
     assert first.count() == 2
     final = gamelogs.merge_batches_incrementally(spark, df, state)
     assert sorted_rows(final) == sorted_rows(fold_change_batches(df, KEY))
-    applied = sorted(r[0] for r in spark.read.parquet(f"{state}/applied").collect())
-    assert applied == [1, 2, 3]
+    applied = spark.read.parquet(f"{state}/applied").select("batch_id").distinct().collect()
+    assert sorted(r[0] for r in applied) == [1, 2, 3]
     # nothing left to apply: the table stays as it is
     assert sorted_rows(gamelogs.merge_batches_incrementally(spark, df, state)) == sorted_rows(final)
 
 
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    df = batches(spark, [
+        (1, 7, "001", 10, "a"), (1, 8, "002", 5, "b"), (1, 9, "003", 1, "c"),
+        (2, 7, "001", 11, "d"),  # one-player batch
+        (3, None, "004", 4, None), (3, 9, "003", 2, "e"),
+    ])
+    state = str(tmp_path / "bucketed")
+    final = gamelogs.merge_batches_incrementally(spark, df, state, buckets=16)
+    assert sorted_rows(final) == sorted_rows(fold_change_batches(df, KEY))
+    log_rows = spark.read.parquet(f"{state}/applied")
+    assert log_rows.where("batch_id = 2").count() == 1
+    assert {r[0] for r in log_rows.select("buckets").distinct().collect()} == {16}
+
+
 def test_apply_and_inventory_on_tables(spark, sf001, tmp_path):
     keyed = gamelogs.apply_game_log_batches(spark, sf001, str(tmp_path / "keyed"))
     inventory = gamelogs.change_batch_inventory(spark, sf001)
