@@ -166,15 +166,13 @@ def merge_batches_incrementally(
         stored = read_buckets(spark, state_dir, versions, batches.schema, set(touched))
         combined = batch if stored is None else stored.select(*columns).unionByName(batch)
         merged = fold_change_batches(combined, GAME_LOG_KEY)
-        (
-            merged.select(*columns)
-            .withColumn("bucket", player_bucket(buckets))
-            # adaptive execution sizes the files: small buckets are coalesced and a
-            # large one is split over several files of its folder
-            .hint("rebalance", "bucket")
-            .write.mode("overwrite")
-            .partitionBy("bucket")
-            .parquet(f"{state_dir}/data/batch={number}")
+        rows = merged.select(*columns).withColumn("bucket", player_bucket(buckets))
+        if buckets > 1:
+            # adaptive execution sizes the files: small buckets are coalesced and
+            # a large one is split over several files of its folder
+            rows = rows.hint("rebalance", "bucket")
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{state_dir}/data/batch={number}"
         )
         record = spark.createDataFrame(
             [(number, b, buckets) for b in touched], "batch_id BIGINT, bucket INT, buckets INT"
