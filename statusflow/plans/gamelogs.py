@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from statusflow.operators.upsert import fold_change_batches
 from statusflow.schemas import GAME_LOG_KEY
-from statusflow.sinks.store import new_run_folder, replace_table, table_location
+from statusflow.sinks.store import new_run_folder, replace_table
 from statusflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -193,7 +193,3 @@ def merge_game_log_batches_incremental(
     keyed table.  Without ``state_dir`` a fresh table is started under the store."""
     target = state_dir or new_run_folder(spark, "playergamelogs_incremental")
     return merge_batches_incrementally(spark, read_batches(spark, data_dir), target)
-
-
-def keyed_table_location(spark: SparkSession) -> str:
-    return table_location(spark, KEYED_TABLE)

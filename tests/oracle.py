@@ -8,7 +8,6 @@ import os
 from datetime import datetime, timezone
 
 import duckdb
-import pandas as pd
 from pyspark.sql import DataFrame
 
 
@@ -29,8 +28,6 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 9)
-    if isinstance(v, pd.Timestamp):
-        v = v.to_pydatetime()
     if isinstance(v, datetime):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
@@ -40,13 +37,6 @@ def _norm(v):
     return v
 
 
-def _rows(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.astype(object).itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
 def spark_rows(df: DataFrame) -> list[tuple]:
     rows = [tuple(_norm(v) for v in r) for r in df.collect()]
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
