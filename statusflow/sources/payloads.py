@@ -120,9 +120,25 @@ def decoded_message(value: Column, keys: Sequence[str]) -> Column:
     )
 
 
-def message_is_valid(decoded: Column) -> Column:
-    """True when a decoded message parsed as one object."""
-    return decoded.isNotNull() & decoded[CORRUPT_COLUMN].isNull()
+# A quoted string in either quote style, with backslash escapes.
+QUOTED_TEXT = r'"(?:[^"\\]|\\.)*"' + "|" + r"'(?:[^'\\]|\\.)*'"
+# What remains of a flat object of text values once its strings are removed:
+# braces, colons, commas, blanks and JSON nulls only.
+FLAT_OBJECT_SKELETON = r"^\s*\{[\s:,]*(?:null[\s:,]*)*\}\s*$"
+
+
+def message_is_valid(decoded: Column, value: Column) -> Column:
+    """True when a message body parsed as one object whose values are all text or
+    JSON null.  The parser turns numbers, booleans and nested values into text
+    and ignores what follows the object, so the body's skeleton (the body with
+    every quoted string removed) must also hold nothing but braces, colons,
+    commas, blanks and ``null``."""
+    skeleton = F.regexp_replace(value, QUOTED_TEXT, "")
+    return (
+        decoded.isNotNull()
+        & decoded[CORRUPT_COLUMN].isNull()
+        & skeleton.rlike(FLAT_OBJECT_SKELETON)
+    )
 
 
 # --- RSS feeds ----------------------------------------------------------------------

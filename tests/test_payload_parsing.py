@@ -217,3 +217,28 @@ def test_positional_rows(spark):
     df = spark.createDataFrame([('[["Ames, Jo"], ["Bell, Al", "x"], []]',), ("[[",)], "t STRING")
     out = [tuple(r) for r in positional_rows(df, "t", ["PlayerName"]).collect()]
     assert out == [("Ames, Jo",), ("Bell, Al",), (None,)]
+
+
+def test_message_values_must_be_text(spark):
+    from statusflow.sources.payloads import decoded_message, message_is_valid
+
+    # made-up message bodies
+    bodies = [
+        ("{'a': 'x', 'b': \"O'Neil\"}", True),
+        ('{"a": null, "b": "y"}', True),
+        ("{'a': 'it\\'s'}", True),
+        ('{"a": "{not: nested}"}', True),
+        ("{'a': None}", False),
+        ('{"a": 3}', False),
+        ('{"a": true}', False),
+        ('{"a": {"b": "c"}}', False),
+        ("{'a': 'x'} junk", False),
+        ("{'a': 'x', 'b", False),
+        ("[{'a': 'x'}]", False),
+    ]
+    df = spark.createDataFrame(bodies, "value STRING, expected BOOLEAN")
+    decoded = decoded_message(F.col("value"), ["a", "b"])
+    got = df.select("value", "expected", message_is_valid(decoded, F.col("value")).alias("ok"))
+    for row in got.collect():
+        assert row["ok"] == row["expected"], row["value"]
+        assert row["expected"] == python_message_ok(row["value"]), row["value"]
