@@ -56,3 +56,16 @@ def test_per_key_choice_aggregates_partially(spark, sf001):
     plan = plan_text(injuries.keyed_report(injuries.read_raw(spark, sf001)))
     # the newest-row choice runs as a partial aggregate before the shuffle
     assert "partial_max_by" in plan
+
+
+def test_landed_table_prunes_enqueue_dates(spark, sf001, tmp_path):
+    from statusflow.plans import ingest
+
+    landed_dir = str(tmp_path / "landed")
+    ingest.land_injury_events(spark, sf001, landed_dir)
+    raw = spark.read.parquet(f"{landed_dir}/raw")
+    lookback = plan_text(injuries.injured_players(raw, "2026-01-10 00:00:00"))
+    assert "PartitionFilters: [isnotnull(EventEnqueuedDate" in lookback
+    assert "EventEnqueuedDate" in lookback and ">= 2026-01-03" in lookback
+    newest = plan_text(injuries.current_report(raw))
+    assert "(EventEnqueuedDate" in newest and "= Subquery" in newest
