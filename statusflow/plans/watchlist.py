@@ -85,8 +85,8 @@ WITH r AS (
     SELECT coalesce(PlayerName, '') AS PlayerName, coalesce(CurrentStatus, '') AS CurrentStatus,
            coalesce(Reason, '') AS Reason, coalesce(Team, '') AS Team,
            coalesce(GameDate, '') AS GameDate, EventEnqueuedUtcTime AS ts, seq, PartitionId,
-           make_timestamp(((epoch_us(EventEnqueuedUtcTime) + 1799999999) // 1800000000)
-                          * 1800000000) AS poll_time
+           to_timestamp(((epoch_us(EventEnqueuedUtcTime) + 1799999999) // 1800000000)
+                        * 1800) AS poll_time
     FROM injury_reports_raw
 ), seen AS (
     SELECT poll_time, max(ts) AS ts FROM r GROUP BY poll_time
