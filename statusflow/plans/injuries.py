@@ -134,11 +134,10 @@ def current_report(raw: DataFrame, columns: Sequence[str] = INJURY_RAW_COLUMNS)
 
 
 def newest_lines(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Lines of the newest run with ``columns``, the message order columns and the
-    landing time, NULL text as ``''``.  Copies of a message are not removed: the
-    per-player choice that follows keeps one line per player anyway."""
+    """Lines of the newest run, one per message, with ``columns``, the message
+    order columns and the landing time; NULL text as ``''``."""
     needed = list(dict.fromkeys([*columns, *NEWEST_ORDER, PROCESSED]))
-    return blank_text(newest_run(raw.select(*with_day(raw, needed))))
+    return blank_text(current_report(raw, needed))
 
 
 def latest_injury_reports(spark: SparkSession, data_dir: str) -> DataFrame:
