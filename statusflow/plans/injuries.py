@@ -617,3 +617,37 @@ SELECT timezone('UTC', d) AS as_of, PlayerName, Team, CurrentStatus, Reason
 FROM win
 WHERE rn = 1 AND CurrentStatus IS NOT NULL AND CurrentStatus <> 'Available'
 """
+
+
+# --- landing inventory ------------------------------------------------------------
+
+
+def run_inventory(raw: DataFrame) -> DataFrame:
+    """One row per report run landed in the raw table: ``run_time`` (its enqueue
+    time), ``rows`` (landed rows, copies counted), ``messages`` (distinct
+    ``(PartitionId, seq)``), ``players`` (distinct non-NULL names) and
+    ``last_processed`` (the latest landing time, which shows runs landed late or
+    landed again)."""
+    return raw.groupBy(F.col(ENQUEUED).alias("run_time")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("PartitionId", "seq").alias("messages"),
+        F.count_distinct("PlayerName").alias("players"),
+        F.max(PROCESSED).alias("last_processed"),
+    )
+
+
+def injury_run_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventory of the report runs in the raw injury table, for watching the
+    landing: repeated deliveries show as rows above messages, late runs as a
+    landing time long after the run time."""
+    return run_inventory(read_raw(spark, data_dir))
+
+
+INJURY_RUN_INVENTORY_SQL = """
+SELECT EventEnqueuedUtcTime AS run_time, count(*) AS rows,
+       count(DISTINCT (PartitionId, seq)) AS messages,
+       count(DISTINCT PlayerName) AS players,
+       max(EventProcessedUtcTime) AS last_processed
+FROM injury_reports_raw
+GROUP BY EventEnqueuedUtcTime
+"""
