@@ -76,9 +76,9 @@ def newest_run_per_group(df: DataFrame, group: str, ts: str = ENQUEUED) -> DataF
 
 def distinct_messages(df: DataFrame, key: Sequence[str] = MESSAGE_KEY) -> DataFrame:
     """One row per message: rows sharing ``key`` are copies of one landed message
-    (their payload and enqueue time are equal; the processing time may differ).
-    When the rows carry a processing time, the earliest landing is kept, so the
-    result does not depend on storage order."""
+    (landed twice, they differ at least in their processing time).  When the rows
+    carry a processing time, the earliest landing is kept, so the result does not
+    depend on storage order."""
     if PROCESSED not in df.columns:
         return df.dropDuplicates(list(key))
     columns = df.columns
