@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from statusflow.operators.summaries import preview
 from statusflow.schemas import TABLE_STATUS_SCHEMA
+from statusflow.sinks.store import materialize
 from statusflow.sources.tables import read_table
 
 # Preview sizes of the two reference lists.
@@ -42,8 +43,9 @@ def dimension_scan(
     report: Callable[[dict[str, int]], None] | None = log_sizes,
 ) -> DataFrame:
     """Players and teams as one typed table, nothing filtered.  The size of each
-    list is counted in one pass (an observation on the scan) and handed to
-    ``report`` (logged by default; ``None`` skips the count)."""
+    list is counted while the rows are computed (an observation on the same pass,
+    whose result is kept) and handed to ``report`` (logged by default; ``None``
+    skips the count)."""
     players, teams = reference_lists(spark, data_dir)
     both = players.unionByName(teams)
     if report is None:
@@ -54,9 +56,9 @@ def dimension_scan(
         F.sum(F.when(F.col("kind") == "player", 1).otherwise(0)).alias("player"),
         F.sum(F.when(F.col("kind") == "team", 1).otherwise(0)).alias("team"),
     )
-    observed.write.format("noop").mode("overwrite").save()
+    rows = materialize(observed, spark)
     report({k: int(v or 0) for k, v in obs.get.items()})
-    return both
+    return rows
 
 
 def list_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ is deleted.  Two ways to apply batches are offered:
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,8 +22,8 @@ from pyspark.sql.utils import AnalysisException
 
 from statusflow.operators.upsert import fold_change_batches
 from statusflow.schemas import GAME_LOG_KEY
-from statusflow.sinks.store import new_run_folder, replace_table
-from statusflow.sources.tables import read_table
+from statusflow.sinks.store import replace_table, store_location
+from statusflow.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -190,6 +191,12 @@ def merge_game_log_batches_incremental(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Apply the game-log change batches one at a time as merges into a stored
-    keyed table.  Without ``state_dir`` a fresh table is started under the store."""
-    target = state_dir or new_run_folder(spark, "playergamelogs_incremental")
+    keyed table.  Without ``state_dir`` the table lives under the store in a
+    folder named after the batch table's location, so running the job again
+    resumes where the last run stopped and applies only batches added since."""
+    source = table_path(data_dir, BATCHES_TABLE)
+    target = state_dir or (
+        f"{store_location(spark)}/playergamelogs_incremental/"
+        f"{hashlib.sha1(source.encode('utf-8')).hexdigest()[:16]}"
+    )
     return merge_batches_incrementally(spark, read_batches(spark, data_dir), target)
