@@ -69,3 +69,11 @@ def test_landed_table_prunes_enqueue_dates(spark, sf001, tmp_path):
     assert "EventEnqueuedDate" in lookback and ">= 2026-01-03" in lookback
     newest = plan_text(injuries.current_report(raw))
     assert "(EventEnqueuedDate" in newest and "= Subquery" in newest
+
+
+def test_small_join_sides_are_broadcast_at_run_time(spark, sf001):
+    snapshots = watchlist.watchlist_poll_snapshots(spark, sf001)
+    snapshots.collect()
+    plan = plan_text(snapshots)
+    assert "isFinalPlan=true" in plan
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
