@@ -1,5 +1,4 @@
-"""Reference lists (players, teams) and the replication status of the mirrored
-store."""
+"""Player and team lists, and the replication status of the mirrored store."""
 
 from __future__ import annotations
 
@@ -14,12 +13,12 @@ from statusflow.schemas import TABLE_STATUS_SCHEMA
 from statusflow.sinks.store import materialize
 from statusflow.sources.tables import read_table
 
-# Preview sizes of the two reference lists.
+# Preview sizes of the player and team lists.
 PLAYER_PREVIEW = 5
 TEAM_PREVIEW = 3
 
 
-def reference_lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def player_and_team_lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Players and teams as ``(kind, id, full_name)`` rows."""
     players = read_table(spark, data_dir, "players").select(
         F.lit("player").alias("kind"), "id", "full_name"
@@ -34,7 +33,7 @@ log = logging.getLogger(__name__)
 
 
 def log_sizes(sizes: dict[str, int]) -> None:
-    log.info("reference list sizes: %s", sizes)
+    log.info("player and team list sizes: %s", sizes)
 
 
 def dimension_scan(
@@ -46,11 +45,11 @@ def dimension_scan(
     list is counted while the rows are computed (an observation on the same pass,
     whose result is kept) and handed to ``report`` (logged by default; ``None``
     skips the count)."""
-    players, teams = reference_lists(spark, data_dir)
+    players, teams = player_and_team_lists(spark, data_dir)
     both = players.unionByName(teams)
     if report is None:
         return both
-    obs = Observation("reference_list_sizes")
+    obs = Observation("player_and_team_list_sizes")
     observed = both.observe(
         obs,
         F.sum(F.when(F.col("kind") == "player", 1).otherwise(0)).alias("player"),
@@ -62,8 +61,8 @@ def dimension_scan(
 
 
 def list_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count of each reference list: ``(kind, rows)``."""
-    players, teams = reference_lists(spark, data_dir)
+    """Row count of each list: ``(kind, rows)``."""
+    players, teams = player_and_team_lists(spark, data_dir)
     return players.unionByName(teams).groupBy("kind").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -76,7 +75,7 @@ SELECT 'team' AS kind, id, full_name FROM teams
 
 def dimension_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five players and three teams with the smallest ids."""
-    players, teams = reference_lists(spark, data_dir)
+    players, teams = player_and_team_lists(spark, data_dir)
     return preview(players, "id", PLAYER_PREVIEW).unionByName(preview(teams, "id", TEAM_PREVIEW))
 
 

@@ -20,7 +20,7 @@ from statusflow.sources.payloads import feed_items, positional_rows, result_set_
 
 
 def python_message_ok(value: str) -> bool:
-    """Reference decision: a JSON object or Python dict whose values are text
+    """Plain-Python decision: a JSON object or Python dict whose values are text
     (or JSON null)."""
     try:
         obj = json.loads(value)
