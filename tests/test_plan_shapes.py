@@ -77,3 +77,14 @@ def test_small_join_sides_are_broadcast_at_run_time(spark, sf001):
     plan = plan_text(snapshots)
     assert "isFinalPlan=true" in plan
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf001, tmp_path, capsys):
+    from statusflow.__main__ import JOBS, main
+
+    assert main(["--list"]) == 0
+    assert "status_counts" in capsys.readouterr().out
+    out = str(tmp_path / "counts")
+    assert main(["status_counts", sf001, "--out", out]) == 0
+    assert spark.read.parquet(out).columns == ["Count", "CurrentStatus"]
+    assert len(JOBS) >= 45
