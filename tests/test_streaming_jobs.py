@@ -32,7 +32,12 @@ def test_landing_survives_restart(spark, sf001, tmp_path):
     one_pass = ingest.land_injury_events(spark, sf001, str(tmp_path / "one"))
     cols = [c for c in INJURY_RAW_COLUMNS if c != "EventProcessedUtcTime"]
     assert sorted_rows(landed.select(*cols)) == sorted_rows(one_pass.select(*cols))
-    assert sorted_rows(rejects) == sorted_rows(ingest.injury_event_rejects(spark, sf001))
+    message_columns = ["value", "timestamp", "partition", "seq"]
+    assert sorted_rows(rejects.select(*message_columns)) == sorted_rows(
+        ingest.injury_event_rejects(spark, sf001)
+    )
+    # three starts, two of them with new input: two micro-batches landed
+    assert landed.select("landing_batch").distinct().count() == 2
     late = landed.where(F.col("EventProcessedUtcTime") < F.col("EventEnqueuedUtcTime"))
     assert late.count() == 0
 
@@ -55,3 +60,17 @@ def test_alert_stream_equals_batch_across_restart(spark, sf001, tmp_path):
     streamed = spark.read.parquet(outbox)
     batch = watchlist.status_alerts(watchlist.poll_snapshots(raw, names))
     assert sorted_rows(streamed) == sorted_rows(batch)
+
+
+def test_replayed_micro_batch_lands_once(spark, sf001, tmp_path):
+    from statusflow.streaming.landing import micro_batch_writer
+
+    messages = spark.read.parquet(os.path.join(sf001, "injury_events.parquet"))
+    raw_dir, rejects_dir = str(tmp_path / "raw"), str(tmp_path / "rejects")
+    write = micro_batch_writer(REPORT_FIELDS, raw_dir, rejects_dir)
+    write(messages, 7)
+    write(messages, 7)  # the same micro-batch again, as after a restart
+    write(messages.limit(0), 8)
+    landed = spark.read.parquet(raw_dir)
+    rejects = spark.read.parquet(rejects_dir)
+    assert landed.count() + rejects.count() == messages.count()
