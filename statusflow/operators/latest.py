@@ -65,10 +65,19 @@ def newest_run(df: DataFrame, ts: str = ENQUEUED, day: str | None = ENQUEUE_DATE
     return df.where(F.col(ts) == newest)
 
 
-def newest_run_per_group(df: DataFrame, group: str, ts: str = ENQUEUED) -> DataFrame:
+def newest_run_per_group(
+    df: DataFrame, group: str, ts: str = ENQUEUED, day: str | None = ENQUEUE_DATE
+) -> DataFrame:
     """Rows whose ``ts`` equals the greatest ``ts`` of their ``group`` (NULL is its
     own group).  The per-group maxima are a partial aggregate joined back on
-    ``(group, ts)``; adaptive execution broadcasts them when they are small."""
+    ``(group, ts)``; adaptive execution broadcasts them when they are small.
+
+    When the table is partitioned by enqueue date (column ``day``), every group's
+    newest run lies on or after the oldest of the groups' newest dates; that date
+    is a scalar subquery in a partition filter, so older partitions are skipped."""
+    if day and day in df.columns:
+        newest_days = df.groupBy(F.col(group)).agg(F.max(day).alias("__day"))
+        df = df.where(F.col(day) >= newest_days.agg(F.min("__day")).scalar())
     tops = df.groupBy(F.col(group).alias("__g")).agg(F.max(ts).alias("__newest"))
     cond = F.col(group).eqNullSafe(F.col("__g")) & (F.col(ts) == F.col("__newest"))
     return df.join(tops, cond, "inner").drop("__g", "__newest")

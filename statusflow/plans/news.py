@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statusflow.operators.latest import (
+    ENQUEUE_DATE,
     ENQUEUED,
     distinct_messages,
     latest_per_key,
@@ -30,8 +31,9 @@ def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_articles(raw: DataFrame) -> DataFrame:
     """Rows of the newest run of each source (NULL is its own source), one row per
     message."""
-    newest = newest_run_per_group(raw.select(*NEWS_RAW_COLUMNS), "source")
-    return distinct_messages(newest)
+    columns = [*NEWS_RAW_COLUMNS, *([ENQUEUE_DATE] if ENQUEUE_DATE in raw.columns else [])]
+    newest = newest_run_per_group(raw.select(*columns), "source")
+    return distinct_messages(newest.select(*NEWS_RAW_COLUMNS))
 
 
 def latest_news(spark: SparkSession, data_dir: str) -> DataFrame:

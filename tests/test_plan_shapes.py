@@ -88,3 +88,21 @@ def test_command_line_lists_and_runs_jobs(spark, sf001, tmp_path, capsys):
     assert main(["status_counts", sf001, "--out", out]) == 0
     assert spark.read.parquet(out).columns == ["Count", "CurrentStatus"]
     assert len(JOBS) >= 45
+
+
+def test_landed_news_prunes_to_newest_dates(spark, sf001, tmp_path):
+    from statusflow.plans import ingest
+
+    ingest.land_news_events(spark, sf001, str(tmp_path / "news"))
+    landed = spark.read.parquet(str(tmp_path / "news" / "raw"))
+    current = news.current_articles(landed)
+    current.collect()
+    plan = plan_text(current)
+    assert "PartitionFilters: [isnotnull(EventEnqueuedDate" in plan
+    assert "(EventEnqueuedDate" in plan and ">= Subquery" in plan
+    # the same articles as without the date column
+    plain = news.current_articles(landed.drop("EventEnqueuedDate", "landing_batch"))
+    key = ["title", "url", "source", "PartitionId", "seq"]
+    assert sorted(map(tuple, current.select(*key).collect()), key=str) == sorted(
+        map(tuple, plain.select(*key).collect()), key=str
+    )
