@@ -147,3 +147,50 @@ def test_daily_backfill_matches_point_query(spark, golden_dir):
             raw.where(F.col("EventEnqueuedUtcTime") <= F.lit(day)), day.isoformat(sep=" ")
         )
         assert sorted_rows(at_day) == sorted_rows(bounded)
+
+
+def test_keyed_list_keeps_players_who_left(spark, golden_dir):
+    rows = injuries.injuries_by_game_keyed(spark, golden_dir).collect()
+    names = sorted((r["PlayerName"], r["GameDate"]) for r in rows)
+    # rows 5-10 of the newest run plus Edge (row 1) and Gone (row 4)
+    assert ("Edge", "12/25/2025") in names and ("Gone", "12/31/2025") in names
+    assert len(rows) == 8
+
+
+def alerts_for(spark, rows, names=("Ames",)):
+    data_dir = new_data_dir()
+    write_table(injury_rows(spark, rows), data_dir, "injury_reports_raw")
+    write_table(spark.createDataFrame([(n,) for n in names], "PlayerName STRING"),
+                data_dir, "watchlist")
+    snaps = watchlist.watchlist_poll_snapshots(spark, data_dir)
+    return watchlist.status_alerts(snaps).collect()
+
+
+def test_change_undone_within_one_poll_is_not_seen(spark):
+    # made-up runs: Out at 10:00, then Available at 10:40 and Out again at 10:50,
+    # the last two seen by the same 11:00 poll
+    rows = [
+        (1, "2025-12-31 10:00:00", "Ames", "Owls", "OWL-FOX", "12/31/2025", "Out", "Knee"),
+        (2, "2025-12-31 10:40:00", "Ames", "Owls", "OWL-FOX", "12/31/2025", "Available", "Knee"),
+        (3, "2025-12-31 10:50:00", "Ames", "Owls", "OWL-FOX", "12/31/2025", "Out", "Knee"),
+    ]
+    assert alerts_for(spark, rows) == []
+    # spread over three polls the same runs give two alerts
+    spread = [
+        (1, "2025-12-31 10:00:00", "Ames", "Owls", "OWL-FOX", "12/31/2025", "Out", "Knee"),
+        (2, "2025-12-31 11:10:00", "Ames", "Owls", "OWL-FOX", "12/31/2025", "Available", "Knee"),
+        (3, "2025-12-31 12:10:00", "Ames", "Owls", "OWL-FOX", "12/31/2025", "Out", "Knee"),
+    ]
+    assert [r["subject"] for r in sorted(alerts_for(spark, spread), key=lambda r: r["poll_time"])] == [
+        "Ames is Available", "Ames is Out"
+    ]
+
+
+def test_reason_change_and_replayed_poll_raise_nothing(spark):
+    # made-up runs: only the reason changes, and one run is landed twice
+    rows = [
+        (1, "2025-12-31 10:00:00", "Ames", "Owls", "OWL-FOX", "12/31/2025", "Out", "Knee"),
+        (2, "2025-12-31 11:00:00", "Ames", "Owls", "OWL-FOX", "12/31/2025", "Out", "Ankle"),
+        (2, "2025-12-31 11:00:00", "Ames", "Owls", "OWL-FOX", "12/31/2025", "Out", "Ankle"),
+    ]
+    assert alerts_for(spark, rows) == []
