@@ -74,3 +74,21 @@ def test_replayed_micro_batch_lands_once(spark, sf001, tmp_path):
     landed = spark.read.parquet(raw_dir)
     rejects = spark.read.parquet(rejects_dir)
     assert landed.count() + rejects.count() == messages.count()
+
+
+def test_alert_stream_over_landed_table(spark, sf001, tmp_path):
+    # landing feeds the alert rule: the stream over the landed, date-partitioned
+    # table gives the batch rule's alerts over the same rows
+    ingest.land_injury_events(spark, sf001, str(tmp_path / "land"))
+    landed_dir = str(tmp_path / "land" / "raw")
+    names = spark.read.parquet(os.path.join(sf001, "watchlist.parquet"))
+    query = alerts.start_alert_stream(
+        spark, landed_dir, names, str(tmp_path / "outbox"), str(tmp_path / "cp")
+    )
+    query.awaitTermination()
+    assert query.exception() is None
+    streamed = spark.read.parquet(str(tmp_path / "outbox"))
+    batch = watchlist.status_alerts(
+        watchlist.poll_snapshots(spark.read.parquet(landed_dir), names)
+    )
+    assert sorted_rows(streamed) == sorted_rows(batch)
