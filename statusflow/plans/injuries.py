@@ -58,6 +58,12 @@ EXCLUDED_REASON = "G League"
 TOP_REASONS = 3
 
 
+def landed_order() -> list:
+    """Newest first, then the earliest landing among copies of one message, so the
+    choice never depends on storage order."""
+    return [*NEWEST_ORDER, first_landing()]
+
+
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RAW_TABLE)
 
@@ -85,13 +91,14 @@ def injured_players(raw: DataFrame, as_of: datetime | str = DEFAULT_AS_OF) -> Da
     player whose newest line is ``Available`` is absent even if older lines say
     ``Out``.  NULL names form one group; a NULL status is dropped."""
     recent = trailing_window(
-        raw.select(*with_day(raw, ["PlayerName", "Team", "CurrentStatus", "Reason", *NEWEST_ORDER])),
+        raw.select(*with_day(raw, ["PlayerName", "Team", "CurrentStatus", "Reason",
+                                   *NEWEST_ORDER, PROCESSED])),
         ENQUEUED,
         as_of,
         LOOKBACK_DAYS,
     )
     newest = latest_per_key(
-        recent, ["PlayerName"], NEWEST_ORDER, ["Team", "CurrentStatus", "Reason"]
+        recent, ["PlayerName"], landed_order(), ["Team", "CurrentStatus", "Reason"]
     )
     status = F.col("CurrentStatus")
     return newest.where(status.isNotNull() & (status != "Available"))
@@ -388,8 +395,7 @@ def keyed_report(raw: DataFrame) -> DataFrame:
     own key value); pairs missing from later runs stay."""
     rows = raw.select(*INJURY_RAW_COLUMNS)
     columns = [c for c in INJURY_RAW_COLUMNS if c not in ("PlayerName", "GameDate")]
-    order = [*NEWEST_ORDER, first_landing()]
-    picked = latest_per_key(rows, ["PlayerName", "GameDate"], order, columns)
+    picked = latest_per_key(rows, ["PlayerName", "GameDate"], landed_order(), columns)
     return picked.select(*INJURY_RAW_COLUMNS)
 
 
@@ -418,8 +424,7 @@ def blank_keyed_report(raw: DataFrame, columns: Sequence[str] = DASHBOARD_COLUMN
     needed = list(dict.fromkeys([*columns, "PlayerName", "GameDate", *NEWEST_ORDER, PROCESSED]))
     rows = blank_text(raw.select(*needed))
     payload = [c for c in needed if c not in ("PlayerName", "GameDate")]
-    order = [*NEWEST_ORDER, first_landing()]
-    return latest_per_key(rows, ["PlayerName", "GameDate"], order, payload)
+    return latest_per_key(rows, ["PlayerName", "GameDate"], landed_order(), payload)
 
 
 def injuries_by_game_keyed(
@@ -489,12 +494,12 @@ def run_observations(raw: DataFrame) -> DataFrame:
     ``run_time, PlayerName, CurrentStatus, Reason, Team, GameDate``."""
     rows = blank_text(
         raw.select("PlayerName", "CurrentStatus", "Reason", "Team", "GameDate",
-                   ENQUEUED, "seq", "PartitionId")
+                   ENQUEUED, "seq", "PartitionId", PROCESSED)
     ).withColumnRenamed(ENQUEUED, "run_time")
     return latest_per_key(
         rows,
         ["run_time", "PlayerName"],
-        ["GameDate", "seq", "PartitionId"],
+        [F.col("GameDate"), F.col("seq"), F.col("PartitionId"), first_landing()],
         ["CurrentStatus", "Reason", "Team", "GameDate"],
     )
 
@@ -568,13 +573,13 @@ def injured_players_by_day(raw: DataFrame) -> DataFrame:
     newest per player and first such midnight, then each survivor is offered to
     its seven midnights and reduced again, so the work grows with players x days,
     not with lines x days."""
-    rows = raw.select("PlayerName", "Team", "CurrentStatus", "Reason", *NEWEST_ORDER)
+    rows = raw.select("PlayerName", "Team", "CurrentStatus", "Reason", *NEWEST_ORDER, PROCESSED)
     ts = F.col(ENQUEUED)
     day = utc_day_start(ts)
     first_midnight = F.when(ts == day, day).otherwise(add_days(day, 1))
-    payload = ["Team", "CurrentStatus", "Reason", *NEWEST_ORDER]
+    payload = ["Team", "CurrentStatus", "Reason", *NEWEST_ORDER, PROCESSED]
     per_day = latest_per_key(
-        rows.withColumn("as_of", first_midnight), ["PlayerName", "as_of"], NEWEST_ORDER, payload
+        rows.withColumn("as_of", first_midnight), ["PlayerName", "as_of"], landed_order(), payload
     )
     last_day = raw.agg(F.max(ENQUEUED)).scalar()
     last_midnight = add_days(utc_day_start(last_day), 1)
@@ -588,7 +593,7 @@ def injured_players_by_day(raw: DataFrame) -> DataFrame:
         ),
     ).where(F.col("as_of") <= last_midnight)
     newest = latest_per_key(
-        offered, ["as_of", "PlayerName"], NEWEST_ORDER, ["Team", "CurrentStatus", "Reason"]
+        offered, ["as_of", "PlayerName"], landed_order(), ["Team", "CurrentStatus", "Reason"]
     )
     status = F.col("CurrentStatus")
     return newest.where(status.isNotNull() & (status != "Available"))

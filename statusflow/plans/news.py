@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from statusflow.operators.latest import (
     ENQUEUE_DATE,
     ENQUEUED,
+    PROCESSED,
     distinct_messages,
+    first_landing,
     latest_per_key,
     newest_run_per_group,
 )
@@ -77,8 +79,11 @@ ORDER BY EventEnqueuedUtcTime DESC, seq DESC
 
 def keyed_articles(raw: DataFrame) -> DataFrame:
     """Newest landed row of every article link; rows without a link are left out."""
-    rows = raw.select("title", "url", "source", *NEWEST_ORDER).where(F.col("url").isNotNull())
-    picked = latest_per_key(rows, ["url"], NEWEST_ORDER, ["title", "source", ENQUEUED, "seq"])
+    rows = raw.select("title", "url", "source", *NEWEST_ORDER, PROCESSED).where(
+        F.col("url").isNotNull()
+    )
+    order = [*NEWEST_ORDER, first_landing()]
+    picked = latest_per_key(rows, ["url"], order, ["title", "source", ENQUEUED, "seq"])
     return picked.select("title", "url", "source", ENQUEUED, "seq")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from statusflow.functions.columns import alert_headline, alert_subject, poll_time
 from statusflow.operators.changes import value_changes
-from statusflow.operators.latest import ENQUEUED, latest_per_key
+from statusflow.operators.latest import ENQUEUED, PROCESSED, first_landing, latest_per_key
 from statusflow.plans.injuries import blank_text
 from statusflow.sinks.store import append_table, materialize, replace_table, table_location
 from statusflow.sources.tables import read_table
@@ -52,7 +52,7 @@ def poll_snapshots(raw: DataFrame, watchlist: DataFrame) -> DataFrame:
     """What each evaluated poll sees: one row per ``(poll_time, PlayerName)`` of a
     watched player listed in the poll's run."""
     rows = blank_text(
-        raw.select("PlayerName", *OBSERVED, ENQUEUED, "seq", "PartitionId")
+        raw.select("PlayerName", *OBSERVED, ENQUEUED, "seq", "PartitionId", PROCESSED)
     ).withColumn("poll_time", poll_time(F.col(ENQUEUED)))
     # The run each poll sees: the newest enqueue time that rounds up to it.
     seen = rows.groupBy("poll_time").agg(F.max(ENQUEUED).alias(ENQUEUED))
@@ -63,7 +63,7 @@ def poll_snapshots(raw: DataFrame, watchlist: DataFrame) -> DataFrame:
     observed = latest_per_key(
         matched,
         ["poll_time", "PlayerName"],
-        ["GameDate", "seq", "PartitionId"],
+        [F.col("GameDate"), F.col("seq"), F.col("PartitionId"), first_landing()],
         [*OBSERVED, "PlayerName1"],
     )
     return observed.select("poll_time", "PlayerName", *OBSERVED, "PlayerName1")

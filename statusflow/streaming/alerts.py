@@ -49,23 +49,27 @@ OBSERVATION_SCHEMA = (
 )
 STATE_SCHEMA = "last_poll TIMESTAMP, last_status STRING"
 
+# Best line last: enqueue time, game date, seq and partition ascending, then the
+# landing time descending (the earliest landing of a message copied twice wins).
 CANDIDATE_ORDER = ["PlayerName", "poll_time", "EventEnqueuedUtcTime", "GameDate", "seq",
-                   "PartitionId"]
+                   "PartitionId", "EventProcessedUtcTime"]
+CANDIDATE_ASCENDING = [True, True, True, True, True, True, False]
 LINE_COLUMNS = ["PlayerName", "CurrentStatus", "Reason", "Team", "GameDate",
-                "EventEnqueuedUtcTime", "seq", "PartitionId", "poll_time"]
+                "EventEnqueuedUtcTime", "seq", "PartitionId", "EventProcessedUtcTime", "poll_time"]
 LINE_SCHEMA = (
     "PlayerName STRING, CurrentStatus STRING, Reason STRING, Team STRING, GameDate STRING, "
-    "EventEnqueuedUtcTime TIMESTAMP, seq BIGINT, PartitionId BIGINT, poll_time TIMESTAMP"
+    "EventEnqueuedUtcTime TIMESTAMP, seq BIGINT, PartitionId BIGINT, "
+    "EventProcessedUtcTime TIMESTAMP, poll_time TIMESTAMP"
 )
 
 
 def best_line_per_poll(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Within each chunk of a partition, keep the greatest line per player and
-    poll by ``(enqueue time, game date, seq, partition)``."""
+    poll by ``(enqueue time, game date, seq, partition, earliest landing)``."""
     for lines in batches:
         if lines.empty:
             continue
-        ordered = lines.sort_values(CANDIDATE_ORDER, kind="stable")
+        ordered = lines.sort_values(CANDIDATE_ORDER, ascending=CANDIDATE_ASCENDING, kind="stable")
         yield ordered.groupby(["PlayerName", "poll_time"], sort=False).tail(1)[LINE_COLUMNS]
 
 
@@ -78,7 +82,8 @@ def track_status(
     best: dict = {}
     for chunk in batches:
         for line in chunk.itertuples(index=False):
-            rank = (line.EventEnqueuedUtcTime, line.GameDate, line.seq, line.PartitionId)
+            rank = (line.EventEnqueuedUtcTime, line.GameDate, line.seq, line.PartitionId,
+                    -pd.Timestamp(line.EventProcessedUtcTime).value)
             kept = best.get(line.poll_time)
             if kept is None or rank > kept[0]:
                 best[line.poll_time] = (rank, line)
@@ -106,7 +111,7 @@ def watched_lines(raw_stream: DataFrame, watchlist: DataFrame, broadcast: bool)
     rows = blank_text(
         raw_stream.select(
             "PlayerName", "CurrentStatus", "Reason", "Team", "GameDate",
-            "EventEnqueuedUtcTime", "seq", "PartitionId",
+            "EventEnqueuedUtcTime", "seq", "PartitionId", "EventProcessedUtcTime",
         )
     ).withColumn("poll_time", poll_time(F.col("EventEnqueuedUtcTime")))
     return rows.join(names, F.col("PlayerName") == F.col("PlayerName1"), "inner").drop(
