@@ -2,8 +2,8 @@
 
 The raw table holds one row per landed report line.  A report run sends its whole
 report in one batch, so the rows of a run share one ``EventEnqueuedUtcTime``;
-``(PartitionId, seq)`` identifies a message, and a message landed twice is two
-rows with equal payload.
+``(PartitionId, seq)`` identifies a message; a message landed twice is two rows,
+and its earliest landing stands for it wherever one row per message is chosen.
 
 * ``injured_players_latest``: players whose newest line of the last seven days is
   not ``Available``, stored as a named table on each refresh.
@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statusflow.functions.columns import (
+    add_days,
     blank_nulls,
     calendar_date,
     count_color,
-    add_days,
     list_color,
     utc_day_start,
 )
@@ -499,7 +499,7 @@ def run_observations(raw: DataFrame) -> DataFrame:
     return latest_per_key(
         rows,
         ["run_time", "PlayerName"],
-        [F.col("GameDate"), F.col("seq"), F.col("PartitionId"), first_landing()],
+        text_date_order(),
         ["CurrentStatus", "Reason", "Team", "GameDate"],
     )
 
