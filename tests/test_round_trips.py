@@ -159,3 +159,38 @@ def test_news_ingestion_lands_first_articles(spark, sf001, tmp_path):
     assert sorted_rows(landed.select(*NEWS_FIELDS)) == sorted_rows(published.select(*NEWS_FIELDS))
     everything = ingest.feed_items_table(spark, sf001)
     assert published.count() == everything.where(F.col("item") <= 15).count()
+
+
+def test_news_list_reverses_the_send_order(spark):
+    from datetime import datetime
+
+    from helpers import new_data_dir, write_table
+    from statusflow.plans import news
+    from statusflow.schemas import NEWS_RAW_SCHEMA
+
+    # made-up feed run: articles A, B, C sent in that order, plus an older run
+    sent = datetime(2025, 12, 31, 10, 0, 0)
+    older = datetime(2025, 12, 30, 10, 0, 0)
+    rows = [
+        ("A", "u/a", "wire", sent, 0, sent, 11),
+        ("B", "u/b", "wire", sent, 0, sent, 12),
+        ("C", "u/c", "wire", sent, 0, sent, 13),
+        ("Old", "u/o", "wire", older, 0, older, 5),
+    ]
+    data_dir = new_data_dir()
+    write_table(spark.createDataFrame(rows, NEWS_RAW_SCHEMA), data_dir, "news_raw")
+    listed = [r["Article"] for r in news.news_list(spark, data_dir).collect()]
+    assert listed == ["C", "B", "A"]
+
+
+def test_change_batch_reader_skips_underscore_files(spark, tmp_path):
+    from statusflow.sinks.store import write_change_batch
+    from statusflow.sources.tables import read_change_batches
+
+    table = str(tmp_path / "batches")
+    rows = spark.createDataFrame([(7, "001", 10)], "PLAYER_ID BIGINT, GAME_ID STRING, PTS BIGINT")
+    write_change_batch(rows, table, 1)
+    # an unfinished upload next to the batch folder
+    rows.write.parquet(str(tmp_path / "batches" / "batch_id=2" / "_upload"))
+    got = read_change_batches(spark, table)
+    assert [tuple(r) for r in got.select("batch_id", "PLAYER_ID").collect()] == [(1, 7)]
