@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from statusflow.operators.upsert import fold_change_batches
+from statusflow.operators.upsert import fold_change_batches, merge_batch
 from statusflow.schemas import GAME_LOG_KEY
 from statusflow.sinks.store import replace_table, store_location
 from statusflow.sources.tables import read_table, table_path
@@ -139,9 +139,10 @@ def merge_batches_incrementally(
     keyed table kept under ``state_dir``, and return the table after the last.
 
     The table is stored copy-on-write by player bucket.  Merging batch ``N``
-    reads the current rows of the buckets the batch touches, folds them with the
-    batch (so the batch's rows replace those of the same key, and a batch with
-    two different rows for one key fails), writes those buckets anew under
+    folds the batch to one row per key (a batch with two different rows for one
+    key fails), reads the current rows of the buckets the batch touches, keeps
+    those whose key the batch does not hold (an anti-join, broadcast when the
+    batch is small), adds the batch's rows, writes those buckets anew under
     ``data/batch=N`` and then records ``(N, bucket)`` in the ``applied`` log.
     Untouched buckets are neither read nor written, and no file is ever
     overwritten: a stop before the log is written leaves the previous version
@@ -165,8 +166,11 @@ def merge_batches_incrementally(
                 int(r[0]) for r in batch.select(player_bucket(buckets)).distinct().collect()
             )
         stored = read_buckets(spark, state_dir, versions, batches.schema, set(touched))
-        combined = batch if stored is None else stored.select(*columns).unionByName(batch)
-        merged = fold_change_batches(combined, GAME_LOG_KEY)
+        # fold the batch on its own (one row per key; fails on conflicting rows),
+        # then replace or insert its keys: stored rows pass through an anti-join
+        # that adaptive execution broadcasts when the batch is small
+        folded = fold_change_batches(batch, GAME_LOG_KEY)
+        merged = folded if stored is None else merge_batch(stored.select(*columns), folded, GAME_LOG_KEY)
         rows = merged.select(*columns).withColumn("bucket", player_bucket(buckets))
         if buckets > 1:
             # adaptive execution sizes the files: small buckets are coalesced and
