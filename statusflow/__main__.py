@@ -39,6 +39,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "latest_news": news.latest_news,
     "latest_news_keyed": news.latest_news_keyed,
     "news_list": news.news_list,
+    "news_run_inventory": news.news_run_inventory,
     "load_watchlist": watchlist.load_watchlist,
     "watchlist_poll_snapshots": watchlist.watchlist_poll_snapshots,
     "watched_player_states": watchlist.watched_player_states,

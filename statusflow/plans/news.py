@@ -99,3 +99,32 @@ SELECT title, url, source, EventEnqueuedUtcTime, seq FROM (
     FROM news_raw WHERE url IS NOT NULL
 ) AS k WHERE rn = 1
 """
+
+
+def run_inventory(raw: DataFrame) -> DataFrame:
+    """One row per feed run landed in the raw news table: ``source``,
+    ``run_time`` (its enqueue time), ``rows`` (landed rows, copies counted),
+    ``messages`` (distinct ``(PartitionId, seq)``), ``articles`` (distinct links)
+    and ``last_processed`` (the latest landing time)."""
+    return raw.groupBy("source", F.col(ENQUEUED).alias("run_time")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("PartitionId", "seq").alias("messages"),
+        F.count_distinct("url").alias("articles"),
+        F.max(PROCESSED).alias("last_processed"),
+    )
+
+
+def news_run_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventory of the feed runs in the raw news table, for watching the landing
+    of the news stream (repeated deliveries, late runs, runs with fewer articles)."""
+    return run_inventory(read_raw(spark, data_dir))
+
+
+NEWS_RUN_INVENTORY_SQL = """
+SELECT source, EventEnqueuedUtcTime AS run_time, count(*) AS rows,
+       count(DISTINCT (PartitionId, seq)) AS messages,
+       count(DISTINCT url) AS articles,
+       max(EventProcessedUtcTime) AS last_processed
+FROM news_raw
+GROUP BY source, EventEnqueuedUtcTime
+"""
