@@ -1,5 +1,11 @@
 """Readers of stored tables and parsers of captured payloads."""
 
-from statusflow.sources.tables import read_table, register_tables, table_path
+from statusflow.sources.tables import (
+    read_change_batches,
+    read_table,
+    register_tables,
+    stream_path,
+    table_path,
+)
 
-__all__ = ["read_table", "register_tables", "table_path"]
+__all__ = ["read_change_batches", "read_table", "register_tables", "stream_path", "table_path"]
