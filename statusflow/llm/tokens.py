@@ -3,14 +3,40 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 
-#: Words whose ids a worker keeps.
-KEPT_WORDS = 300_000
+#: Words of a generation of :class:`KeptWords`.
+GENERATION = 600_000
+
+
+#: In place of a word's ids: not known yet, and not to be told without its text.
+UNKNOWN, UNCLEAR = b"", b"?"
+
+
+class KeptWords(dict):
+    """Ids by word in two generations: when one is full, the one before it goes, and words
+    in use move on.  Unknown words are noted in ``unknown``."""
+
+    def __init__(self) -> None:
+        self.before: dict[str, bytes] = {}
+        self.unknown: set[str] = set()
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.before.get(word, UNKNOWN)
+        if ids is UNKNOWN:
+            self.unknown.add(word)
+        else:
+            self[word] = ids
+        return ids
+
+    def next_generation(self) -> None:
+        if len(self) > GENERATION:
+            self.before = dict(self)
+            self.clear()
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -35,34 +61,55 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.vocabulary = self.tokenizer.get_vocab_size()
-        self.kept: dict[str, bytes | None] = {}
+        self.kept = KeptWords()
+        (self.line_break,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
 
     def _encode(self, texts: Sequence[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in encoded]
+        return [array("I", x.ids).tobytes() for x in encoded]
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers; NULL has none."""
+        """Ids of each text as unsigned 32-bit integers; NULL has none."""
+        kept = self.kept
+        kept.next_generation()
         split = [("" if text is None else text).split(" ") for text in texts]
         heads = self._encode([words[0] for words in split])
-        missing = list(set(chain.from_iterable(words[1:] for words in split)) - self.kept.keys())
-        if len(self.kept) + len(missing) > KEPT_WORDS:
-            self.kept = {}
-            missing = list(set(chain.from_iterable(words[1:] for words in split)))
-        for word, ids in zip(missing, self._encode([f" {word}" for word in missing])):
-            # None: beside white space the cut may lie elsewhere
-            whole = not word or word[0].isspace() or word[-1].isspace()
-            self.kept[word] = None if whole else ids
+        found = [list(map(kept.__getitem__, words)) for words in split]
+        self._learn(list(kept.unknown))
+        kept.unknown.clear()
         out = []
-        for text, words, head in zip(texts, split, heads):
-            try:
-                if len(words) > 1 and (not words[0] or words[0][-1].isspace()):
-                    raise TypeError
-                out.append(head + b"".join(map(self.kept.__getitem__, words[1:])))
-            except TypeError:
+        for text, words, parts, head in zip(texts, split, found, heads):
+            at = -1
+            for _ in range(parts.count(UNKNOWN)):
+                at = parts.index(UNKNOWN, at + 1)
+                parts[at] = kept[words[at]]
+            if len(words) > 1 and UNCLEAR in parts:
                 out.append(self._encode([text])[0])
+            else:
+                parts[0] = head
+                out.append(b"".join(parts))
         return out
 
+    def _learn(self, words: list[str]) -> None:
+        """Keep the ids of ``words``.  Words without a line break are encoded as lines of
+        longer texts, since a line break is a token of its own before a space."""
+        lines, broken = [], []
+        for word in words:
+            if not word or word[0].isspace() or word[-1].isspace():
+                self.kept[word] = UNCLEAR  # beside white space the cut may lie elsewhere
+            elif "\n" in word:
+                broken.append(word)
+            else:
+                lines.append(word)
+        self.kept.update(zip(broken, self._encode([f" {word}" for word in broken])))
+        groups = [lines[i : i + 100] for i in range(0, len(lines), 100)]
+        for group, ids in zip(groups, self._encode([f" {'\n '.join(x)}\n" for x in groups])):
+            ends = np.flatnonzero(np.frombuffer(ids, np.uint32) == self.line_break) * 4
+            start = 0
+            for word, end in zip(group, ends.tolist(), strict=True):
+                self.kept[word] = ids[start:end]
+                start = end + 4
+
 
 @lru_cache(maxsize=1)
 def encoder(path: str) -> WordEncoder:
