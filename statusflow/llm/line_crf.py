@@ -230,6 +230,19 @@ def scored(docs: DataFrame, field: Field) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
 
 
+def good_documents(docs: DataFrame, field: Field, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores ``least`` or more."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["text"].to_pylist()
+            for first, last in groups_of(texts, 1_000_000):
+                good = pa.array(scores(field, texts[first:last]) >= least)
+                yield batch.slice(first, last - first).filter(good)
+
+    return docs.mapInArrow(choose, docs.schema)
+
+
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents by a field that never saw the third of them held out."""
     docs = read_table(spark, data_dir, "documents")
