@@ -2,9 +2,9 @@
 
 One permutation scrambles the shingles, a second one, shifted by one place for each
 coordinate, gives the whole signature.  Documents that agree on a band of coordinates meet
-in a bucket.  Buckets are settled by leaders: all members are compared with a leader, and
-only those that may have links the leader does not explain lead in a later turn, so large
-groups of copies need about one comparison per document and no link is lost.
+in a bucket, where their shingle sets are compared.  One document after the other leads: it
+is compared with all others, until those that have not led are linked with each other.  A
+group of close copies needs one leader, and no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statusflow.llm.components import connected_components
@@ -23,8 +23,8 @@ from statusflow.llm.tokens import groups_of
 
 SHINGLE = 5
 BANDS, ROWS = 20, 4
-#: Members compared with one copy of their leader's text.
-MEMBERS = 500
+#: Shingles of a block; the buckets of very large groups are compared block by block.
+BLOCK = 1_000_000
 SIGNATURES = "doc_id long, text_key long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 
@@ -85,42 +85,68 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by leader, the leader's own text first in each part."""
-    leader, own = None, np.empty(0, np.uint64)
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        columns = [batch[c].to_pylist() for c in ("leader", "part", "node", "text")]
-        for first, last in groups_of(columns[3], 1_000_000):
-            out = []
-            group = zip(*(c[first:last] for c in columns[:3]), sets_of(columns[3][first:last]))
-            for head, part, node, found in group:
-                if (head, part) != leader:
-                    leader, own = (head, part), found
-                    continue
-                both = len(np.intersect1d(own, found, assume_unique=True))
-                out.append((head, node, both, len(own) + len(found) - both))
-            if out:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, pa.int64()) for column in zip(*out)],
-                    ["leader", "node", "both", "either"],
-                )
-
-
-def compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Sizes of intersection (``both``) and union (``either``) of the shingle sets of each
-    pair ``leader``, ``node``, by the ``texts`` of the nodes.  A leader with many members
-    is sent along with every :data:`MEMBERS` of them."""
-    part = (F.pmod(F.xxhash64("node"), F.col("parts"))).cast("long")
-    parts = pairs.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / MEMBERS).alias("parts"))
-    members = pairs.join(parts, "leader").select("leader", part.alias("part"), "node", F.lit(1).alias("role"))
-    heads = members.select("leader", "part").distinct().select(
-        "leader", "part", F.col("leader").alias("node"), F.lit(0).alias("role")
-    )
-    rows = members.union(heads).join(texts, "node")
-    placed = rows.repartition("leader", "part").sortWithinPartitions("leader", "part", "role")
-    return placed.select("leader", "part", "node", "text").mapInArrow(
-        _similarities, "leader long, node long, both long, either long"
-    )
+        texts = batch["text"].to_pylist()
+        for first, last in groups_of(texts, 1_000_000):
+            found = [x.view(np.int64) for x in sets_of(texts[first:last])]
+            yield pa.RecordBatch.from_arrays(
+                [batch["node"].slice(first, last - first), pa.array(found, pa.list_(pa.int64()))],
+                ["node", "shingles"],
+            )
+
+
+def links(shingles: np.ndarray, starts: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between the sets that begin at ``starts``, enough to connect all sets whose
+    similarity is ``percent`` or more, directly or over others.
+
+    The next leader comes from outside the largest group of sets that have not led.  Once
+    these are all in one group, every pair of different groups has been compared.
+    """
+    n = len(starts)
+    sizes = np.diff(starts, append=len(shingles))
+    _, codes = np.unique(shingles, return_inverse=True)
+    marked = np.zeros(codes.max() + 1, bool)
+    group, waiting, out = np.arange(n), np.arange(n), []
+    leader = 0
+    while True:
+        own = codes[starts[leader] : starts[leader] + sizes[leader]]
+        marked[own] = True
+        both = np.add.reduceat(marked[codes], starts, dtype=np.int64)
+        marked[own] = False
+        near = np.flatnonzero(100 * both >= percent * (sizes + sizes[leader] - both))
+        new = near[group[near] != group[leader]]
+        out += [(leader, int(i)) for i in new]
+        group[np.isin(group, group[new])] = group[leader]
+        waiting = waiting[waiting != leader]
+        often = np.bincount(group[waiting], minlength=n)
+        others = waiting[group[waiting] != often.argmax()]
+        if not len(others):
+            return out
+        leader = others[0]
+
+
+def linked_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between the nodes of each ``bucket`` and ``block`` of ``members``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["members"]
+            nodes, shingles = (lists.flatten().field(c) for c in ("node", "shingles"))
+            nodes, values = nodes.to_numpy(), shingles.flatten().to_numpy()
+            starts = np.append(0, np.cumsum(shingles.value_lengths().to_numpy()))
+            first, found = 0, []
+            for n in lists.value_lengths().to_pylist():
+                own = starts[first : first + n + 1]
+                pairs = links(values[own[0] : own[-1]], own[:-1] - own[0], percent)
+                found += [(nodes[first + i], nodes[first + j]) for i, j in pairs]
+                first += n
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
+
+    together = members.join(sets, "node").groupBy("bucket", "block")
+    side = F.collect_list(F.struct("node", "shingles")).alias("members")
+    return together.agg(side).select("members").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -148,38 +174,54 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id()),
         f"{folder}/nodes",
     )
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = stored(members.join(shared, "bucket").drop("n"), f"{folder}/buckets")
-    wanted = members.select("node").distinct().join(nodes, "node").select(
+    members = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
+    code = F.xxhash64("node")
+    buckets = (
+        members.groupBy("bucket")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("n_shingles").alias("size"),
+            F.min("node").alias("leader"),
+            F.bit_xor(code).alias("code_a"),
+            F.bit_xor(F.xxhash64(code)).alias("code_b"),
+        )
+        .where("n > 1")
+        # copies meet in many buckets; one of those with the same members will do
+        .groupBy("n", "code_a", "code_b")
+        .agg(F.min(F.struct("bucket", "size", "leader")).alias("chosen"))
+        .select("chosen.*")
+        .withColumn("blocks", F.ceil(F.col("size") / BLOCK))
+    )
+    placed = stored(
+        members.select("bucket", "node")
+        .join(buckets.drop("size"), "bucket")
+        .withColumn("block", F.pmod(code, "blocks")),
+        f"{folder}/buckets",
+    )
+    wanted = placed.select("node").distinct().join(nodes, "node").select(
         "node", F.col("sample.doc_id").alias("sample_id"), F.col("sample.text_key").alias("sample_key")
     )
     same = F.col("doc_id").eqNullSafe(F.col("sample_id")) & (F.col("text_key") == F.col("sample_key"))
-    texts = stored(keyed.join(wanted, same).select("node", "text"), f"{folder}/texts")
-
-    turn, found, leaders = 0, None, None
-    new_leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"))
-    while turn == 0 or not new_leaders.isEmpty():
-        pairs = new_leaders.join(members, "bucket").where("leader != node")
-        pairs = pairs.select("leader", "node").distinct()
-        if found is not None:
-            pairs = pairs.join(found, ["leader", "node"], "left_anti")
-        new = stored(compared(pairs, texts), f"{folder}/compared-{turn}")
-        found = new if found is None else found.union(new)
-        leaders = new_leaders if leaders is None else leaders.union(new_leaders)
-        links = found.where(100 * F.col("both") >= percent * F.col("either"))
-        groups = connected_components(links.select(F.col("leader").alias("a"), F.col("node").alias("b")))
-        turn += 1
-        unsettled = stored(
-            _unsettled(members, leaders, found, groups, percent), f"{folder}/unsettled-{turn}"
-        )
-        in_order = Window.partitionBy("bucket").orderBy("node")
-        new_leaders = (
-            unsettled.withColumn("place", F.row_number().over(in_order))
-            .where(F.col("place") <= 2**turn)
-            .select("bucket", F.col("node").alias("leader"))
-        )
-        members = members.join(unsettled.select("bucket").distinct(), "bucket", "left_semi")
+    sets = stored(
+        keyed.join(wanted, same).select("node", "text").mapInArrow(_sets, "node long, shingles array<long>"),
+        f"{folder}/sets",
+    )
+    # the leader of a large bucket is compared in all its blocks, which joins close copies
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    leaders = placed.where("blocks > 1 and node = leader").select("bucket", "node", every_block)
+    first = linked_sets(placed.select("bucket", "node", "block").union(leaders).distinct(), sets, percent)
+    first = stored(first, f"{folder}/links")
+    groups = stored(connected_components(first), f"{folder}/groups")
+    # buckets of several blocks with more than one group: also between the blocks
+    large = placed.where("blocks > 1").join(groups, "node", "left")
+    component = F.coalesce("component", "node")
+    several = large.groupBy("bucket").agg(F.min(component).alias("low"), F.max(component).alias("high"))
+    apart = large.join(several.where("low != high"), "bucket", "left_semi")
+    if not apart.isEmpty():
+        crossed = apart.select("bucket", "node", F.col("block").alias("own"), every_block.alias("other"))
+        pair = F.struct(F.least("own", "other"), F.greatest("own", "other")).alias("block")
+        second = linked_sets(crossed.where("own != other").select("bucket", "node", pair), sets, percent)
+        groups = connected_components(first.union(second))
     grouped = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
     classes = grouped.join(least, "component").select(*key, "component_id")
@@ -192,36 +234,6 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
 
 
-def _unsettled(
-    members: DataFrame, leaders: DataFrame, found: DataFrame, groups: DataFrame, percent: int
-) -> DataFrame:
-    """The members that may still have links their buckets' leaders do not explain.
-
-    The distance ``1 - similarity`` obeys the triangle inequality.  So a member is settled
-    in its bucket once it has led, or once it is linked with a leader and every leader of
-    another component is more than twice the limit away: nothing linked with that leader
-    can then be linked with the member.
-    """
-    of_leader = groups.select(F.col("node").alias("leader"), F.col("component").alias("leader_component"))
-    near = F.col("both") * 100 >= (2 * percent - 100) * F.col("either")
-    linked = F.col("both") * 100 >= percent * F.col("either")
-    apart = ~F.coalesce(F.col("component") == F.col("leader_component"), F.lit(False))
-    return (
-        members.join(leaders, "bucket")
-        .join(found, ["leader", "node"], "left")
-        .join(groups, "node", "left")
-        .join(of_leader, "leader", "left")
-        .groupBy("bucket", "node")
-        .agg(
-            F.max(F.col("node") == F.col("leader")).alias("led"),
-            F.max(F.coalesce(linked, F.lit(False))).alias("linked"),
-            F.max(F.coalesce(near & apart, F.lit(False))).alias("threatened"),
-        )
-        .where("not led and (not linked or threatened)")
-        .select("bucket", "node")
-    )
-
-
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without near copies: one document of each group stays."""
     kept = near_duplicates(docs, percent).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
