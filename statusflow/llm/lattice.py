@@ -74,7 +74,7 @@ def cells(vectors: np.ndarray) -> np.ndarray:
         far = (around**2).sum(1) - 2 * (points - own) @ around.T
         close = np.argpartition(far, PROBES, axis=1)[:, :PROBES]
         found = np.concatenate([own[:, None], own[:, None] + around[close]], axis=1)
-        codes = np.full(found.shape[:2], table + 1, np.uint64)
+        codes = np.full(found.shape[:2], vectors.shape[1] * TABLES + table, np.uint64)
         for i in range(8):
             codes = mixed(codes + (2 * found[:, :, i]).astype(np.int64).view(np.uint64))
         out.append(codes)

@@ -104,15 +104,15 @@ def _shaken(
 def evolved(lengths: list[int], elites: list[Bins], seed: int, capacity: int = SEQUENCE) -> Bins:
     """The best individual after some generations from ``elites`` and best-fit starts."""
     rng = random.Random(seed)
+    least = -(-sum(lengths) // capacity)
     population = [[list(x) for x in elite] for elite in elites]
-    while len(population) < POPULATION:
+    while len(population) < POPULATION and not any(len(x) <= least for x in population):
         items = list(range(len(lengths)))
         start: Bins = []
         if population:
             items = _shaken(lengths, items, start, capacity, rng)
         population.append(best_fit(lengths, items, start, capacity))
     score = lambda bins: fitness(lengths, bins, capacity)
-    least = -(-sum(lengths) // capacity)
     population.sort(key=score, reverse=True)
     for _ in range(GENERATIONS):
         if len(population[0]) <= least:
