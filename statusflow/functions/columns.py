@@ -149,12 +149,18 @@ def plain_timestamp_text(ts) -> Column:
     return _wall_clock_text(F.unix_micros(as_column(ts)), " ")
 
 
+def _is_whole(value: Column, dec: Column) -> Column:
+    """Whether the number in ``value``, read as ``dec``, has no fraction; digits behind
+    those that ``dec`` keeps count too."""
+    return (dec == F.floor(dec)) & ~value.rlike(r"^[^eE]*\.[0-9]*[1-9][^eE]*$")
+
+
 def integer_from_text(text) -> Column:
     """Integer value of a number written as text: ``'12'``, ``'12.0'`` and
     ``'1600004.0'`` read as integers; fractions and junk give NULL."""
     value = as_column(text)
     dec = value.try_cast("decimal(38,9)")
-    return F.when(dec == F.floor(dec), dec.cast("bigint"))
+    return F.when(_is_whole(value, dec), dec.cast("bigint"))
 
 
 def strict_integer_from_text(text, what: str) -> Column:
@@ -162,7 +168,7 @@ def strict_integer_from_text(text, what: str) -> Column:
     a number fails the job with an error naming ``what``."""
     value = as_column(text)
     dec = value.try_cast("decimal(38,9)")
-    ok = dec.isNotNull() & (dec == F.floor(dec))
+    ok = dec.isNotNull() & _is_whole(value, dec)
     return (
         F.when(value.isNull(), F.lit(None).cast("bigint"))
         .when(ok, dec.cast("bigint"))

@@ -18,11 +18,14 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from statusflow.operators.upsert import fold_change_batches, merge_batch
+from statusflow.operators.upsert import fold_change_batches, merge_batch, without_newer
 from statusflow.schemas import GAME_LOG_KEY
-from statusflow.sinks.store import replace_table, store_location
+from statusflow.sinks.store import (
+    read_if_exists,
+    replace_table,
+    store_location,
+)
 from statusflow.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -95,21 +98,19 @@ def player_bucket(buckets: int) -> Column:
     return F.pmod(h, F.lit(buckets)).cast("int")
 
 
-def read_merge_log(spark: SparkSession, state_dir: str) -> tuple[dict[int, int], int | None, int | None]:
+def read_merge_log(spark: SparkSession, state_dir: str) -> tuple[dict[int, int], set[int], int | None]:
     """From the small ``applied`` log (one row per batch and bucket it rewrote):
-    for every bucket the batch that last rewrote it, the last applied batch and
-    the table's bucket count."""
-    try:
-        log_rows = spark.read.parquet(f"{state_dir}/applied")
-    except AnalysisException:
-        return {}, None, None
+    the current version of every bucket, the applied batches and the table's bucket
+    count."""
+    log_rows = read_if_exists(spark, f"{state_dir}/applied")
+    if log_rows is None:
+        return {}, set(), None
     latest = log_rows.groupBy("bucket").agg(
-        F.max("batch_id").alias("batch_id"), F.max("buckets").alias("buckets")
+        F.max("version").alias("version"), F.max("buckets").alias("buckets")
     ).collect()
-    versions = {int(r["bucket"]): int(r["batch_id"]) for r in latest}
-    done = max(versions.values()) if versions else None
-    buckets = max(int(r["buckets"]) for r in latest) if latest else None
-    return versions, done, buckets
+    versions = {int(r["bucket"]): int(r["version"]) for r in latest}
+    applied = {int(r[0]) for r in log_rows.select("batch_id").distinct().collect()}
+    return versions, applied, max(int(r["buckets"]) for r in latest)
 
 
 def bucket_count(batches: DataFrame) -> int:
@@ -123,8 +124,8 @@ def read_buckets(
 ) -> DataFrame | None:
     """Current rows of the stored table (optionally of the buckets in ``only``)."""
     paths = [
-        f"{state_dir}/data/batch={batch}/bucket={bucket}"
-        for bucket, batch in sorted(versions.items())
+        f"{state_dir}/data/version={version}/bucket={bucket}"
+        for bucket, version in sorted(versions.items())
         if only is None or bucket in only
     ]
     if not paths:
@@ -143,21 +144,21 @@ def merge_batches_incrementally(
     key fails), reads the current rows of the buckets the batch touches, keeps
     those whose key the batch does not hold (an anti-join, broadcast when the
     batch is small), adds the batch's rows, writes those buckets anew under
-    ``data/batch=N`` and then records ``(N, bucket)`` in the ``applied`` log.
+    ``data/version=V`` and then records batch, bucket and version in the ``applied`` log.
     Untouched buckets are neither read nor written, and no file is ever
     overwritten: a stop before the log is written leaves the previous version
-    intact, and the run resumes at the first batch not in the log.
+    intact, and the run takes up every batch not in the log, also one that comes after a later one.
 
     Batch and bucket numbers are collected to the driver: at most one small row
     per batch and bucket, not table data."""
-    versions, done, stored_buckets = read_merge_log(spark, state_dir)
+    versions, applied, stored_buckets = read_merge_log(spark, state_dir)
     buckets = stored_buckets or buckets or bucket_count(batches)
-    pending_q = batches.select("batch_id").distinct()
-    if done is not None:
-        pending_q = pending_q.where(F.col("batch_id") > done)
-    pending = sorted(int(r[0]) for r in pending_q.collect())
+    present = {int(r[0]) for r in batches.select("batch_id").distinct().collect()}
+    pending = sorted(present - applied)
+    version = max(versions.values(), default=0)
     columns = batches.columns
     for number in pending:
+        version += 1
         batch = batches.where(F.col("batch_id") == number)
         if buckets == 1:
             touched = [0]
@@ -170,6 +171,9 @@ def merge_batches_incrementally(
         # then replace or insert its keys: stored rows pass through an anti-join
         # that adaptive execution broadcasts when the batch is small
         folded = fold_change_batches(batch, GAME_LOG_KEY)
+        if stored is not None and number < max(applied):
+            # a batch that comes late changes no row of a later one
+            folded = without_newer(folded, stored, GAME_LOG_KEY)
         merged = folded if stored is None else merge_batch(stored.select(*columns), folded, GAME_LOG_KEY)
         rows = merged.select(*columns).withColumn("bucket", player_bucket(buckets))
         if buckets > 1:
@@ -177,13 +181,15 @@ def merge_batches_incrementally(
             # a large one is split over several files of its folder
             rows = rows.hint("rebalance", "bucket")
         rows.write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{state_dir}/data/batch={number}"
+            f"{state_dir}/data/version={version}"
         )
         record = spark.createDataFrame(
-            [(number, b, buckets) for b in touched], "batch_id BIGINT, bucket INT, buckets INT"
+            [(number, b, buckets, version) for b in touched],
+            "batch_id BIGINT, bucket INT, buckets INT, version BIGINT",
         )
         record.write.mode("append").parquet(f"{state_dir}/applied")
-        versions.update({b: number for b in touched})
+        versions.update({b: version for b in touched})
+        applied.add(number)
         log.info("merged change batch %s into %d of %d buckets", number, len(touched), buckets)
     current = read_buckets(spark, state_dir, versions, batches.schema)
     if current is None:

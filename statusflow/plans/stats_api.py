@@ -14,7 +14,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from statusflow.functions.columns import iso_text, plain_timestamp_text
 from statusflow.operators.latest import latest_per_key
@@ -24,7 +23,12 @@ from statusflow.schemas import (
     PLAYER_GAME_LOG_COLUMNS,
     ROSTER_COLUMNS,
 )
-from statusflow.sinks.store import export_csv, table_location, write_change_batch
+from statusflow.sinks.store import (
+    export_csv,
+    read_if_exists,
+    table_location,
+    write_change_batch,
+)
 from statusflow.sources.payloads import result_set_headers, result_set_rows
 from statusflow.sources.tables import read_table
 
@@ -95,6 +99,8 @@ def export_player_game_logs_csv(
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
+        # no field can be this, so a quoted empty field stays apart from NULL
+        .option("nullValue", "\0")
         .csv(target)
     )
 
@@ -143,10 +149,8 @@ def season_game_logs(
 def next_batch_id(spark: SparkSession, table_dir: str) -> int:
     """One more than the greatest batch number stored under ``table_dir`` (1 for
     a new table)."""
-    try:
-        top = spark.read.parquet(table_dir).agg(F.max("batch_id")).first()[0]
-    except AnalysisException:
-        top = None
+    stored = read_if_exists(spark, table_dir)
+    top = stored.agg(F.max("batch_id")).first()[0] if stored is not None else 0
     return int(top or 0) + 1
 
 

@@ -13,13 +13,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from statusflow.functions.columns import alert_headline, alert_subject, poll_time
 from statusflow.operators.changes import value_changes
 from statusflow.operators.latest import ENQUEUED, PROCESSED, first_landing, latest_per_key
 from statusflow.plans.injuries import blank_text
-from statusflow.sinks.store import append_table, materialize, replace_table, table_location
+from statusflow.sinks.store import (
+    append_table,
+    materialize,
+    read_if_exists,
+    replace_table,
+    table_location,
+)
 from statusflow.sources.tables import read_table
 
 WATCHLIST_TABLE = "players_to_track_injuries"
@@ -147,12 +152,10 @@ def status_alerts(snapshots: DataFrame) -> DataFrame:
 def append_to_outbox(spark: SparkSession, alerts: DataFrame, location: str) -> None:
     """Append alerts not yet in the outbox (unique on ``(PlayerName, poll_time)``),
     so re-running the rule never sends an alert twice."""
-    try:
-        sent = spark.read.parquet(location).select("PlayerName", "poll_time")
-        new = alerts.join(sent, ["PlayerName", "poll_time"], "left_anti")
-    except AnalysisException:
-        new = alerts
-    append_table(new, location)
+    sent = read_if_exists(spark, location)
+    if sent is not None:
+        alerts = alerts.join(sent.select("PlayerName", "poll_time"), ["PlayerName", "poll_time"], "left_anti")
+    append_table(alerts, location)
 
 
 def watchlist_alerts(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,14 +40,40 @@ def replace_table(
     df: DataFrame, spark: SparkSession, name: str, location: str | None = None
 ) -> DataFrame:
     """Replace stored table ``name`` as a whole with ``df`` and return the stored
-    rows.  Reading back the written files cuts the lineage of ``df``."""
+    rows.  Reading back the written files cuts the lineage of ``df``.
+
+    The rows go to a folder of their own, which then becomes the current version, so a
+    refresh that fails leaves the table as it was, and rows read before stay readable."""
     loc = location or table_location(spark, name)
-    df.write.mode("overwrite").option("compression", "snappy").parquet(loc)
-    stored = spark.read.parquet(loc)
+    known = read_if_exists(spark, f"{loc}/versions")
+    last = known.agg(F.max("version")).first()[0] if known is not None else 0
+    folder = f"rows-{uuid.uuid4().hex}"
+    df.write.option("compression", "snappy").parquet(f"{loc}/{folder}")
+    entry = spark.createDataFrame([(last + 1, folder)], "version BIGINT, folder STRING")
+    entry.write.mode("append").parquet(f"{loc}/versions")
+    stored = current_table(spark, loc)
     stored.createOrReplaceTempView(name)
     return stored
 
 
+def read_if_exists(spark: SparkSession, location: str) -> DataFrame | None:
+    """The Parquet table at ``location``, or None where there is none yet.  Any other
+    failure to read it is raised."""
+    try:
+        return spark.read.parquet(location)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def current_table(spark: SparkSession, location: str) -> DataFrame:
+    """The current rows of a table that :func:`replace_table` keeps at ``location``."""
+    versions = spark.read.parquet(f"{location}/versions")
+    folder = versions.agg(F.max_by("folder", "version")).first()[0]
+    return spark.read.parquet(f"{location}/{folder}")
+
+
 def append_table(
     df: DataFrame, location: str, partition_by: list[str] | None = None
 ) -> None:
@@ -84,6 +111,8 @@ def export_csv(df: DataFrame, folder: str) -> None:
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(folder)
     )
 

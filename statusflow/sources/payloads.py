@@ -97,8 +97,13 @@ def report_records(body: Column) -> Column:
     """The records of a report document (a JSON array of objects) as an array of
     structs keyed by the report's field names; NULL when the body is not such an
     array (truncated or other JSON)."""
-    schema = T.ArrayType(_record_schema(REPORT_KEYS, False))
-    return F.from_json(body, schema, {"mode": "PERMISSIVE"})
+    records = T.ArrayType(_record_schema(REPORT_KEYS, False))
+    schema = T.StructType([T.StructField("records", records), T.StructField(CORRUPT_COLUMN, T.StringType())])
+    # as a member of an object, the body must be one array with nothing behind it
+    whole = F.concat(F.lit('{"records":'), body, F.lit("}"))
+    parsed = F.from_json(whole, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    is_array = body.rlike(r"(?s)^\s*\[.*\]\s*$")
+    return F.when(is_array & parsed[CORRUPT_COLUMN].isNull(), parsed["records"])
 
 
 def decoded_message(value: Column, keys: Sequence[str]) -> Column:
@@ -109,7 +114,7 @@ def decoded_message(value: Column, keys: Sequence[str]) -> Column:
     ``False`` or ``nan``)."""
     schema = _record_schema(keys, True)
     return F.from_json(
-        value,
+        F.regexp_replace(value, BYTE_ESCAPE, r"$1\\u00$2"),
         schema,
         {
             "mode": "PERMISSIVE",
@@ -120,8 +125,13 @@ def decoded_message(value: Column, keys: Sequence[str]) -> Column:
     )
 
 
-# A quoted string in either quote style, with backslash escapes.
-QUOTED_TEXT = r'"(?:[^"\\]|\\.)*"' + "|" + r"'(?:[^'\\]|\\.)*'"
+# A Python escape such as \xa0, behind any number of escaped backslashes; JSON has
+# only the \u00a0 form.
+BYTE_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x([0-9A-Fa-f]{2})"
+# An escaped character, and a quoted string that holds none.  Neither pattern
+# recurses, so texts may have any length.
+ESCAPED = r"(?s)\\."
+QUOTED_TEXT = r"""\"[^\"]*\"|'[^']*'"""
 # What remains of a flat object of text values once its strings are removed:
 # braces, colons, commas, blanks and JSON nulls only.
 FLAT_OBJECT_SKELETON = r"^\s*\{[\s:,]*(?:null[\s:,]*)*\}\s*$"
@@ -133,7 +143,7 @@ def message_is_valid(decoded: Column, value: Column) -> Column:
     and ignores what follows the object, so the body's skeleton (the body with
     every quoted string removed) must also hold nothing but braces, colons,
     commas, blanks and ``null``."""
-    skeleton = F.regexp_replace(value, QUOTED_TEXT, "")
+    skeleton = F.regexp_replace(F.regexp_replace(value, ESCAPED, ""), QUOTED_TEXT, "")
     return (
         decoded.isNotNull()
         & decoded[CORRUPT_COLUMN].isNull()

@@ -38,5 +38,6 @@ def register_tables(spark: SparkSession, data_dir: str, names: list[str]) -> Non
 def read_change_batches(spark: SparkSession, table_dir: str) -> DataFrame:
     """All numbered change batches of a table written as ``batch_id=N`` folders,
     with ``batch_id`` taken from the folder name.  Files whose names start with
-    ``_`` or ``.`` (commit markers, unfinished uploads) are skipped by the reader."""
-    return spark.read.parquet(table_dir)
+    ``_`` or ``.`` (commit markers, unfinished uploads) are skipped by the reader.  A
+    column that a later batch added is NULL in earlier ones."""
+    return spark.read.option("mergeSchema", True).parquet(table_dir)
