@@ -13,6 +13,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,7 @@ def best_fit(lengths: list[int], items: list[int], bins: Bins, capacity: int) ->
     open_: dict[int, list[int]] = {}
     mask = 0
     for at, members in enumerate(bins):
-        if free := capacity - sum([lengths[i] for i in members]):
+        if free := capacity - sum(map(lengths.__getitem__, members)):
             open_.setdefault(free, []).append(at)
             mask |= 1 << free
     for item in sorted(items, key=lengths.__getitem__, reverse=True):
@@ -64,18 +65,18 @@ def best_fit(lengths: list[int], items: list[int], bins: Bins, capacity: int) ->
 
 def fitness(lengths: list[int], bins: Bins, capacity: int) -> tuple[int, float]:
     """Fewer sequences are better, then more of them nearly full."""
-    return -len(bins), sum((sum([lengths[i] for i in x]) / capacity) ** 2 for x in bins)
+    return -len(bins), sum((sum(map(lengths.__getitem__, x)) / capacity) ** 2 for x in bins)
 
 
 def crossover(lengths: list[int], a: Bins, b: Bins, capacity: int, rng: random.Random) -> Bins:
     """A child of ``a`` with a random half of the full sequences of ``b``, and with some of
     the emptier sequences of ``a`` opened again."""
-    full = [x for x in b if sum([lengths[i] for i in x]) == capacity]
+    full = [x for x in b if sum(map(lengths.__getitem__, x)) == capacity]
     injected = [list(x) for x in full if rng.random() < 0.5]
     present = {i for x in injected for i in x}
     kept, displaced = injected, []
     for x in a:
-        fill = sum([lengths[i] for i in x])
+        fill = sum(map(lengths.__getitem__, x))
         if present.isdisjoint(x) and (fill == capacity or rng.random() < 0.3):
             kept.append(list(x))
         else:
@@ -113,15 +114,18 @@ def evolved(lengths: list[int], elites: list[Bins], seed: int, capacity: int = S
             items = _shaken(lengths, items, start, capacity, rng)
         population.append(best_fit(lengths, items, start, capacity))
     score = lambda bins: fitness(lengths, bins, capacity)
-    population.sort(key=score, reverse=True)
+    ranked = [(score(x), x) for x in population]
+    before = 0
     for _ in range(GENERATIONS):
-        if len(population[0]) <= least:
-            break
-        children = [
-            crossover(lengths, *rng.sample(population, 2), capacity, rng) for _ in population
-        ]
-        population = sorted(population + children, key=score, reverse=True)[:POPULATION]
-    return population[0]
+        ranked = sorted(ranked, key=itemgetter(0), reverse=True)[:POPULATION]
+        if len(ranked[0][1]) <= least or len(ranked[0][1]) == before:
+            break  # as few as there can be, or no fewer than a generation ago
+        before = len(ranked[0][1])
+        for _ in range(len(ranked)):
+            (_, a), (_, b) = rng.sample(ranked[:POPULATION], 2)
+            child = crossover(lengths, a, b, capacity, rng)
+            ranked.append((score(child), child))
+    return max(ranked, key=itemgetter(0))[1]
 
 
 def token_pieces(
