@@ -117,7 +117,7 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def groups_of(texts: list[str | None], characters: int = 2_000_000):
+def groups_of(texts: list[str | None], characters: int = 300_000):
     """Slices of ``texts`` of about ``characters`` each, whole texts only."""
     start, size = 0, 0
     for at, text in enumerate(texts):
