@@ -17,7 +17,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statusflow.plans import catalog, gamelogs, ingest, injuries, news, stats_api, watchlist
+from statusflow.plans import (
+    catalog,
+    flows,
+    gamelogs,
+    history,
+    ingest,
+    injuries,
+    news,
+    stats_api,
+    watchlist,
+)
 from statusflow.streaming import alerts
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -67,6 +77,13 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "ingest_news": ingest.ingest_news,
     "land_news_events": ingest.land_news_events,
     "news_event_rejects": ingest.news_event_rejects,
+    "injury_spells": history.injury_spells,
+    "played_by_status": history.played_by_status,
+    "player_season_totals": gamelogs.player_season_totals,
+    "mirror_game_logs": flows.mirror_game_logs,
+    "refresh_injuries_from_messages": flows.refresh_injuries_from_messages,
+    "refresh_news_board": flows.refresh_news_board,
+    "unlanded_report_lines": flows.unlanded_report_lines,
 }
 
 

@@ -192,6 +192,13 @@ def typed_from_text(text, type_name: str) -> Column:
     raise ValueError(f"unsupported type {type_name}")
 
 
+def descending_text(text) -> Column:
+    """Text that sorts the other way round than ``text`` does by code point, for use in the
+    order of :func:`~statusflow.operators.latest.latest_per_key`; NULL stays NULL."""
+    mirrored = F.translate(F.hex(as_column(text)), "0123456789ABCDEF", "FEDCBA9876543210")
+    return F.concat(mirrored, F.lit("G"))  # a text comes after its continuations
+
+
 def poll_time(ts) -> Column:
     """The first poll that sees an instant: ``ts`` rounded up to the epoch-aligned
     1,800-second grid, a time on the grid being its own poll."""

@@ -81,6 +81,38 @@ FROM gamelog_batches GROUP BY batch_id
 """
 
 
+def season_totals(batches: DataFrame) -> DataFrame:
+    """Totals and shooting rates per player and season, from the newest line of each game.
+    Lines without a player or a game are left out.  A sum skips NULLs and is NULL when all
+    values are; a rate is NULL when either sum is NULL or nothing was attempted."""
+    games = keyed_game_logs(batches).dropna(subset=GAME_LOG_KEY)
+    summed = ["MIN", "PTS", "REB", "AST", "FGM", "FGA", "FTM", "FTA"]
+    totals = games.groupBy("PLAYER_ID", "SEASON_YEAR").agg(
+        F.count(F.lit(1)).alias("GP"), *[F.sum(c).alias(c) for c in summed]
+    )
+    return totals.select(
+        "PLAYER_ID", "SEASON_YEAR", "GP", "MIN", "PTS", "REB", "AST",
+        "FGM", "FGA", F.try_divide("FGM", "FGA").alias("FG_PCT"),
+        "FTM", "FTA", F.try_divide("FTM", "FTA").alias("FT_PCT"),
+    )
+
+
+def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season totals of every player, with later corrections of a game applied."""
+    return season_totals(read_batches(spark, data_dir))
+
+
+PLAYER_SEASON_TOTALS_SQL = f"""
+WITH games AS ({APPLY_GAME_LOG_BATCHES_SQL})
+SELECT PLAYER_ID, SEASON_YEAR, count(*) AS GP, sum(MIN) AS MIN, sum(PTS)::BIGINT AS PTS,
+       sum(REB)::BIGINT AS REB, sum(AST)::BIGINT AS AST, sum(FGM)::BIGINT AS FGM,
+       sum(FGA)::BIGINT AS FGA, sum(FGM) / nullif(sum(FGA), 0) AS FG_PCT,
+       sum(FTM)::BIGINT AS FTM, sum(FTA)::BIGINT AS FTA, sum(FTM) / nullif(sum(FTA), 0) AS FT_PCT
+FROM games WHERE PLAYER_ID IS NOT NULL AND GAME_ID IS NOT NULL
+GROUP BY PLAYER_ID, SEASON_YEAR
+"""
+
+
 # --- incremental merge --------------------------------------------------------------
 
 # The stored keyed table is spread over buckets (folders) by a hash of the player,

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statusflow.functions.columns import iso_text, plain_timestamp_text
-from statusflow.operators.latest import latest_per_key
 from statusflow.schemas import (
     CAREER_COLUMNS,
     GAME_LOG_COLUMNS,
@@ -25,6 +24,7 @@ from statusflow.schemas import (
 )
 from statusflow.sinks.store import (
     export_csv,
+    materialize,
     read_if_exists,
     table_location,
     write_change_batch,
@@ -138,9 +138,9 @@ def season_game_logs(
     selected = responses.where(wanted).withColumn(
         "__request", F.array_sort(F.map_entries(params))
     )
-    newest = latest_per_key(
-        selected, ["__request"], ["fetched_at", F.xxhash64("body")], ["body"]
-    )
+    # found without the bodies, which are large
+    tops = selected.groupBy("__request").agg(F.max("fetched_at").alias("fetched_at"))
+    newest = selected.join(tops, ["__request", "fetched_at"], "left_semi")
     rows = result_set_rows(newest, GAME_LOG_COLUMNS, keep=[], strict=["PLAYER_ID"])
     stamp = F.lit(iso_text(as_of))
     return rows.where(F.col("SEASON_YEAR") == season).withColumn("INGESTED_AT", stamp)
@@ -166,7 +166,9 @@ def load_season_batch(
     """Load one season as a new numbered change batch of the game-log table at
     ``table_dir``.  An empty season writes nothing and reports ``no_data``.  A
     retry with the same ``batch_id`` replaces that batch only."""
-    rows = season_game_logs(read_table(spark, data_dir, "api_responses"), season, player_id, as_of)
+    responses = read_table(spark, data_dir, "api_responses")
+    # the responses are parsed once, for the test for rows and for the batch
+    rows = materialize(season_game_logs(responses, season, player_id, as_of), spark)
     if rows.isEmpty():
         report = LoadReport("no_data", season, 0, None)
         log.info("game-log load: %s", report)

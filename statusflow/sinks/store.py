@@ -84,6 +84,16 @@ def append_table(
     writer.parquet(location)
 
 
+def replace_partitions(df: DataFrame, partition_by: list[str], location: str) -> None:
+    """Write ``df`` replacing only the partitions it holds."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(location)
+    )
+
+
 def write_change_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     """Write ``df`` as numbered change batch ``batch_id`` of the table at
     ``table_dir`` (Snappy Parquet, folder ``batch_id=N``).

@@ -1,141 +1,66 @@
 """The watchlist alert rule as a continuous streaming job.
 
-The job reads the raw injury table as a stream, keeps the lines of watched
-players (a stream-static join with the watchlist), and tracks each player's
-last observed status in keyed state (``applyInPandasWithState``).  Within a
-micro-batch a player's lines are reduced to one observation per poll (the
-newest run of the poll that lists the player, then the greatest game date as
-text, ties to the greatest seq); an observation whose status differs from the
-stored one raises an alert.  Alerts are appended to the outbox by the file sink.
-
-That choice is the greatest ``(enqueue time, game date, seq, partition)`` per
-player and poll, an associative maximum, so it is computed in two steps: each
-input partition first keeps its best line per player and poll (no shuffle), and
-only those candidates are shuffled to the player's state.  A player listed on
-several lines of every report therefore sends a handful of rows per partition
-and micro-batch to its task, not all of its lines; the state function also
-consumes its input chunk by chunk.
-
-State is one small row per watched player, so it is bounded by the watchlist
-and needs no timeout.  It lives in the checkpoint: a restarted job continues
-from the last committed micro-batch, so alerts are neither lost nor repeated.
-Observations no newer than a player's stored poll (rows landed late) are
-ignored here; the batch job replays them from the raw table.
+The job reads the raw injury table as a stream.  Of each micro-batch it keeps what the
+rule can still need: the best line of every watched player in every report run, and one
+row per run.  It then evaluates the batch rule (:mod:`statusflow.plans.watchlist`) over
+all lines kept so far and appends the alerts that the outbox does not hold yet.  So a run
+that arrives in several files, late lines and restarts lead to the batch rule's alerts; only
+an alert that a later line of the same poll would have changed stays as it was sent.
+
+The kept lines live in the checkpoint folder, one partition per micro-batch, and a
+micro-batch that is replayed replaces its own.  They grow by one row per watched player and
+run, a small part of the raw table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from statusflow.functions.columns import alert_headline, alert_subject, poll_time
+from statusflow.operators.latest import ENQUEUED, PROCESSED, first_landing, latest_per_key
 from statusflow.plans.injuries import blank_text
-from statusflow.plans.watchlist import watched_names
+from statusflow.plans.watchlist import (
+    OBSERVED,
+    append_to_outbox,
+    poll_snapshots,
+    status_alerts,
+    watched_names,
+)
 from statusflow.schemas import INJURY_RAW_SCHEMA
-from statusflow.sinks.store import new_run_folder
+from statusflow.sinks.store import new_run_folder, replace_partitions
 from statusflow.sources.tables import read_table, stream_path
 
-# A watchlist at most this long is broadcast to the stream; a longer one is joined
-# by shuffle.
-BROADCAST_WATCHLIST_ROWS = 100_000
-
-OBSERVATION_SCHEMA = (
-    "PlayerName STRING, poll_time TIMESTAMP, CurrentStatus STRING, Reason STRING, "
-    "Team STRING, GameDate STRING"
-)
-STATE_SCHEMA = "last_poll TIMESTAMP, last_status STRING"
-
-# Best line last: enqueue time, game date, seq and partition ascending, then the
-# landing time descending (the earliest landing of a message copied twice wins).
-CANDIDATE_ORDER = ["PlayerName", "poll_time", "EventEnqueuedUtcTime", "GameDate", "seq",
-                   "PartitionId", "EventProcessedUtcTime"]
-CANDIDATE_ASCENDING = [True, True, True, True, True, True, False]
-LINE_COLUMNS = ["PlayerName", "CurrentStatus", "Reason", "Team", "GameDate",
-                "EventEnqueuedUtcTime", "seq", "PartitionId", "EventProcessedUtcTime", "poll_time"]
-LINE_SCHEMA = (
-    "PlayerName STRING, CurrentStatus STRING, Reason STRING, Team STRING, GameDate STRING, "
-    "EventEnqueuedUtcTime TIMESTAMP, seq BIGINT, PartitionId BIGINT, "
-    "EventProcessedUtcTime TIMESTAMP, poll_time TIMESTAMP"
-)
+RULE_BATCH = "rule_batch"
+LINE_COLUMNS = ["PlayerName", *OBSERVED, ENQUEUED, "seq", "PartitionId", PROCESSED]
 
 
-def best_line_per_poll(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Within each chunk of a partition, keep the greatest line per player and
-    poll by ``(enqueue time, game date, seq, partition, earliest landing)``."""
-    for lines in batches:
-        if lines.empty:
-            continue
-        ordered = lines.sort_values(CANDIDATE_ORDER, ascending=CANDIDATE_ASCENDING, kind="stable")
-        yield ordered.groupby(["PlayerName", "poll_time"], sort=False).tail(1)[LINE_COLUMNS]
-
-
-def track_status(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per player: reduce this micro-batch's candidate lines to one observation
-    per poll and emit those whose status differs from the stored status."""
-    (player,) = key
-    best: dict = {}
-    for chunk in batches:
-        for line in chunk.itertuples(index=False):
-            rank = (line.EventEnqueuedUtcTime, line.GameDate, line.seq, line.PartitionId,
-                    -pd.Timestamp(line.EventProcessedUtcTime).value)
-            kept = best.get(line.poll_time)
-            if kept is None or rank > kept[0]:
-                best[line.poll_time] = (rank, line)
-    last_poll, last_status = state.get if state.exists else (None, None)
-    alerts = []
-    for poll in sorted(best):
-        obs = best[poll][1]
-        if last_poll is not None and poll <= pd.Timestamp(last_poll):
-            continue
-        if last_status is not None and obs.CurrentStatus != last_status:
-            alerts.append((player, poll, obs.CurrentStatus, obs.Reason, obs.Team, obs.GameDate))
-        last_poll, last_status = poll, obs.CurrentStatus
-    if last_poll is not None:
-        state.update((pd.Timestamp(last_poll).to_pydatetime(), last_status))
-    yield pd.DataFrame(
-        alerts,
-        columns=["PlayerName", "poll_time", "CurrentStatus", "Reason", "Team", "GameDate"],
+def needed_lines(raw: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The part of the raw table that decides the alerts: per run, the best line of each
+    watched player and a row without a player, which tells that there was a run."""
+    rows = blank_text(raw.select(*LINE_COLUMNS))
+    watched = rows.join(
+        watched_names(watchlist), F.col("PlayerName") == F.col("PlayerName1"), "left_semi"
     )
+    best = latest_per_key(
+        watched,
+        ["PlayerName", ENQUEUED],
+        ["GameDate", "seq", "PartitionId", first_landing()],
+    )
+    runs = rows.select(ENQUEUED).distinct()
+    return best.unionByName(runs, allowMissingColumns=True).select(*LINE_COLUMNS)
 
 
-def watched_lines(raw_stream: DataFrame, watchlist: DataFrame, broadcast: bool) -> DataFrame:
-    names = watched_names(watchlist)
-    if broadcast:
-        names = F.broadcast(names)
-    rows = blank_text(
-        raw_stream.select(
-            "PlayerName", "CurrentStatus", "Reason", "Team", "GameDate",
-            "EventEnqueuedUtcTime", "seq", "PartitionId", "EventProcessedUtcTime",
-        )
-    ).withColumn("poll_time", poll_time(F.col("EventEnqueuedUtcTime")))
-    return rows.join(names, F.col("PlayerName") == F.col("PlayerName1"), "inner").drop(
-        "PlayerName1"
-    )
+def rule_writer(watchlist: DataFrame, outbox: str, lines_dir: str):
+    """The function that takes up one micro-batch and sends the alerts it leads to."""
 
+    def write(raw: DataFrame, batch_id: int) -> None:
+        lines = needed_lines(raw, watchlist).withColumn(RULE_BATCH, F.lit(batch_id))
+        replace_partitions(lines, [RULE_BATCH], lines_dir)
+        spark = raw.sparkSession
+        kept = spark.read.schema(lines.schema).parquet(lines_dir)
+        append_to_outbox(spark, status_alerts(poll_snapshots(kept, watchlist)), outbox)
 
-def alert_stream(raw_stream: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Streaming alerts of watched players' status changes."""
-    small = watchlist.count() <= BROADCAST_WATCHLIST_ROWS
-    lines = watched_lines(raw_stream, watchlist, small).select(*LINE_COLUMNS)
-    candidates = lines.mapInPandas(best_line_per_poll, LINE_SCHEMA)
-    changes = candidates.groupBy("PlayerName").applyInPandasWithState(
-        track_status,
-        outputStructType=OBSERVATION_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return changes.select(
-        "PlayerName", "poll_time", "CurrentStatus", "Reason", "Team", "GameDate",
-        alert_subject("PlayerName", "CurrentStatus").alias("subject"),
-        alert_headline("PlayerName", "Reason", "CurrentStatus").alias("headline"),
-    )
+    return write
 
 
 def start_alert_stream(
@@ -145,22 +70,23 @@ def start_alert_stream(
     outbox: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 1000,
     processing_time: str = "30 minutes",
 ):
     """Start the alert rule over the raw table at ``raw_source``; alerts are
     appended to the Parquet outbox at ``outbox``."""
-    reader = spark.readStream.schema(INJURY_RAW_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    alerts = alert_stream(reader.parquet(raw_source), watchlist)
+    raw = (
+        spark.readStream.schema(INJURY_RAW_SCHEMA)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(raw_source)
+    )
     trigger = {"availableNow": True} if available_now else {"processingTime": processing_time}
     return (
-        alerts.writeStream.format("parquet")
-        .outputMode("append")
+        raw.select(*LINE_COLUMNS)
+        .writeStream.foreachBatch(rule_writer(watchlist, outbox, f"{checkpoint}/lines"))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
-        .start(outbox)
+        .start()
     )
 
 

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from helpers import sorted_rows
+from helpers import injury_rows, sorted_rows
 from statusflow.plans import ingest, watchlist
 from statusflow.schemas import INJURY_RAW_COLUMNS, REPORT_FIELDS
 from statusflow.streaming import alerts
@@ -92,3 +92,29 @@ def test_alert_stream_over_landed_table(spark, sf001, tmp_path):
         watchlist.poll_snapshots(spark.read.parquet(landed_dir), names)
     )
     assert sorted_rows(streamed) == sorted_rows(batch)
+
+
+def test_alert_for_a_run_that_arrives_in_two_files(spark, tmp_path):
+    def line(seq, at, date, status):
+        return (seq, at, "Doe, Jo", "T", "M", date, status, "Rest")
+
+    before = line(1, "2025-11-02T05:20:00", "11/02/2025", "Available")
+    first = line(2, "2025-11-02T06:20:00", "11/02/2025", "Available")
+    second = line(3, "2025-11-02T06:20:00", "11/03/2025", "Out")
+    late = line(4, "2025-11-02T05:50:00", "11/02/2025", "Doubtful")
+    names = spark.createDataFrame([("Doe, Jo",)], "PlayerName STRING")
+    source, outbox = str(tmp_path / "raw"), str(tmp_path / "outbox")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # the clock goes back at 06:00 UTC
+    try:
+        for rows in ([before, first], [second], [late]):
+            injury_rows(spark, rows).write.mode("append").parquet(source)
+            query = alerts.start_alert_stream(spark, source, names, outbox, str(tmp_path / "cp"))
+            query.awaitTermination()
+            assert query.exception() is None
+        streamed = sorted_rows(spark.read.parquet(outbox))
+        raw = spark.read.parquet(source)
+        assert streamed == sorted_rows(watchlist.status_alerts(watchlist.poll_snapshots(raw, names)))
+        assert [row[2] for row in streamed] == ["Doubtful", "Out"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
