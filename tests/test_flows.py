@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import json
+import os
+from datetime import timedelta
 
+import duckdb
 from pyspark.sql import functions as F
 
 from helpers import injury_rows, new_data_dir, sorted_rows, ts, write_table
+from statusflow.functions.columns import report_hour_start_utc
 from statusflow.plans import flows, history
-from statusflow.schemas import GAME_LOG_COLUMNS
+from statusflow.plans.ingest import land_injury_events
+from statusflow.plans.injuries import injured_players, read_raw
+from statusflow.schemas import GAME_LOG_COLUMNS, REPORT_COLUMNS, REPORT_FIELDS
+from statusflow.sinks.store import current_table
 
 HEADERS = ["SEASON_YEAR", "PLAYER_ID", "GAME_ID", "PTS"]
 
@@ -44,8 +51,6 @@ def test_mirror_keeps_newest_load_and_fails_alone(spark):
     assert [r.status for r in reports.collect()] == [
         "success", "success", "failed", "failed", "no_data", "no_data"
     ]
-    from statusflow.sinks.store import current_table
-
     assert sorted_rows(current_table(spark, stored).select("PLAYER_ID", "ADDED")) == [(1, "x"), (2, None)]
 
 
@@ -81,9 +86,6 @@ def test_news_board_lists_newest_feed_backwards_and_lands_once(spark):
 
 
 def test_refreshed_view_equals_view_of_landed_messages(spark, sf0001, tmp_path):
-    from statusflow.plans.ingest import land_injury_events
-    from statusflow.plans.injuries import injured_players
-
     run = str(tmp_path / "run")
     views = [
         flows.refresh_injuries_from_messages(spark, sf0001, run_dir=run, location=str(tmp_path / "view"))
@@ -121,3 +123,32 @@ def test_spells_end_with_available_or_absent(spark):
     assert sorted_rows(found) == [
         ("A", 1, 2, 2, False), ("A", 4, 4, 1, True), ("B", 1, 1, 1, False), ("B", 3, 3, 1, False),
     ]
+
+
+def test_missing_lines_equal_a_plain_search(spark, sf001):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    docs = con.execute(f"SELECT report_hour, body FROM '{os.path.join(sf001, 'report_docs.parquet')}'").fetchall()
+    raw = con.execute(
+        f"SELECT epoch_us(EventEnqueuedUtcTime), {', '.join(REPORT_COLUMNS)} "
+        f"FROM '{os.path.join(sf001, 'injury_reports_raw.parquet')}'"
+    ).fetchall()
+    start = ts("1970-01-01T00:00:00") - timedelta(hours=5)
+    landed = {(start + timedelta(hours=at // 3_600_000_000), *line) for at, *line in raw}
+    fetched = set()
+    for hour, body in docs:
+        try:
+            records = json.loads(body)
+        except ValueError:
+            continue
+        fetched |= {(hour, *[r.get(key) for key, _ in REPORT_FIELDS]) for r in records}
+    found = flows.unlanded_report_lines(spark, sf001).collect()
+    assert len(found) == len(fetched - landed) and {tuple(r) for r in found} == fetched - landed
+    # once a third of them has landed in its hours, the others are missing still
+    missing = flows.unlanded_report_lines(spark, sf001)
+    third = F.pmod(F.xxhash64(*missing.columns), F.lit(3)) == 0
+    sent = missing.where(third).withColumn("EventEnqueuedUtcTime", report_hour_start_utc("report_hour"))
+    columns = [*REPORT_COLUMNS, "EventEnqueuedUtcTime"]
+    table = read_raw(spark, sf001).select(*columns).unionByName(sent.select(*columns))
+    left = flows.missing_lines(spark.read.parquet(os.path.join(sf001, "report_docs.parquet")), table)
+    assert sorted_rows(left) == sorted_rows(missing.where(~third)) and 0 < left.count() < len(found)
