@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from helpers import injury_rows, new_data_dir, sorted_rows, write_table
 from statusflow.plans import injuries, watchlist
+from statusflow.sinks.store import current_table
 
 AS_OF = "2026-01-01 12:00:00"
 
@@ -61,7 +62,7 @@ def test_injured_players_latest_is_stored(spark, golden_dir, tmp_path):
     location = str(tmp_path / "injured")
     stored = injuries.injured_players_latest(spark, golden_dir, AS_OF, location)
     assert stored.count() == 4
-    assert spark.read.parquet(location).count() == 4
+    assert current_table(spark, location).count() == 4
 
 
 def test_current_report_and_list(spark, golden_dir):
