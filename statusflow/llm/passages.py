@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statusflow.llm.rolling import Rolling, mixed
@@ -24,8 +25,11 @@ from statusflow.llm.tokens import groups_of
 #: Bytes of a passage, and of the stretches of which the smallest names its file.
 PASSAGE, STRETCH = 200, 50
 WIDTH = PASSAGE - STRETCH + 1
-#: Segments sorted together, at least; a file is never divided.
+#: Segments sorted together, about; files with more are split first.
 TOGETHER = 4000
+#: Distances at which the passages of large files are filed anew: the second time each alone.
+SPLITS = (25, 1)
+FILED = "file long, whole long, text_key long, place long"
 
 
 def smallest(codes: np.ndarray, width: int) -> np.ndarray:
@@ -208,39 +212,87 @@ def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield spans(pa.Table.from_batches(waiting))
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def _refile(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.RecordBatch]:
+    """Split the wanted segments of each text and file them anew, under the hash of a stretch
+    of ``PASSAGE + 1 - step`` bytes that lies a whole number of ``step`` before the shared one.
+    Twins lie at the same distance from the shared stretch, so they meet again."""
+    for batch in batches:
+        for key, text, wanted in zip(*(batch[c].to_pylist() for c in ("text_key", "text", "wanted"))):
+            rolling = Rolling(np.frombuffer(text.encode(), np.uint8))
+            place = np.array([segment["place"] for segment in wanted])
+            n = place >> 8 & 255
+            owner = np.repeat(np.arange(len(n)), n)
+            at = ((place >> 16) + (place & 255))[owner]
+            passage = (place >> 16)[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+            steps = (at - passage) // step
+            first = np.flatnonzero(np.diff(owner * 256 + steps, prepend=-1))
+            n = np.diff(first, append=len(owner))
+            start, at = passage[first], at[first]
+            stretch = at - steps[first] * step
+            file = mixed(rolling.of(stretch, stretch + PASSAGE + 1 - step) + np.uint64(step))
+            whole = mixed(rolling.of(start, start + n - 1 + PASSAGE) + n.astype(np.uint64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(file.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(np.full(len(n), key)), pa.array(start << 16 | n << 8 | at - start)],
+                ["file", "whole", "text_key", "place"],
+            )
+
+
+def judged_segments(filed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Segments with an equal one elsewhere (``text_key``, ``place``), and one of each kind
+    from the files that hold several ``kinds``.
+
+    Files and kinds are counted before rows meet, and the counts are stored, so that Spark
+    can split the join of a file that holds a large part of all segments.
+    """
+    filed = stored(filed, f"{folder}/filed")
+    files = stored(filed.groupBy("file").count().where("count > 1").select("file"), f"{folder}/files")
+    shared = stored(filed.join(files, "file", "left_semi"), f"{folder}/shared")
+    kinds = stored(
+        shared.groupBy("file", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "place")).alias("one")),
+        f"{folder}/kinds",
+    )
+    equal = shared.join(kinds.where("n > 1"), ["file", "whole"], "left_semi").select("text_key", "place").distinct()
+    several = stored(kinds.groupBy("file").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), f"{folder}/several")
+    return equal, kinds.join(several, "file").select("file", "one.*", "kinds")
+
+
+def repeated_spans(docs: DataFrame, most: int = TOGETHER) -> DataFrame:
     """``text_key`` and ``spans`` (start and end in bytes, maybe overlapping) of all repeated
-    passages of the texts in ``docs``, which has ``text_key``, a hash of ``text``."""
+    passages of the texts in ``docs``, which has ``text_key``, a hash of ``text``.
+
+    Equal segments cover each other; in files with different ones, one of each kind is
+    sorted.  A file of more than ``most`` kinds, as a very common line makes, is split by
+    longer stretches, in the end by whole passages, which leaves nothing to sort.
+    """
     folder = shared_folder(docs.sparkSession, "passages")
-    filed = docs.select("text_key", "text").mapInArrow(_file, "file long, whole long, text_key long, place long")
-    file = Window.partitionBy("file")
-    in_order = file.orderBy("whole")
-    marked = filed.select(
-        "*",
-        F.coalesce(F.lag("whole").over(in_order) == F.col("whole"), F.lit(False)).alias("again"),
-        F.coalesce(F.lead("whole").over(in_order) == F.col("whole"), F.lit(False)).alias("more"),
-        (F.min("whole").over(file) != F.max("whole").over(file)).alias("mixed"),
-    )
-    # equal segments cover each other; in files with different ones, one of each is sorted
-    hits = stored(
-        marked.where("again or more or mixed")
-        .select("file", "text_key", "place", (F.col("again") | F.col("more")).alias("covered"), (F.col("mixed") & ~F.col("again")).alias("sorted"))
-        .distinct(),
-        f"{folder}/hits",
-    )
-    wanted = hits.where("sorted").groupBy("text_key").agg(F.collect_list(F.struct("file", "place")).alias("wanted"))
     texts = docs.groupBy("text_key").agg(F.first("text").alias("text"))
-    cut = texts.join(wanted, "text_key").select("text_key", "text", "wanted")
+
+    def with_texts(segments_: DataFrame) -> DataFrame:
+        wanted = segments_.groupBy("text_key").agg(F.collect_list(F.struct("file", "place")).alias("wanted"))
+        return texts.join(wanted, "text_key").select("text_key", "text", "wanted")
+
+    filed = docs.select("text_key", "text").mapInArrow(_file, FILED)
+    equal, different = judged_segments(filed, f"{folder}/{STRETCH}")
+    covered, sortable = [equal], [different.where(F.col("kinds") <= most)]
+    for step in SPLITS:
+        large = different.where(F.col("kinds") > most)
+        if large.isEmpty():
+            break
+        filed = with_texts(large).mapInArrow(partial(_refile, step=step), FILED)
+        equal, different = judged_segments(filed, f"{folder}/{PASSAGE + 1 - step}")
+        covered.append(equal)
+        sortable.append(different.where(F.col("kinds") <= most))
     sorted_ = (
-        cut.mapInArrow(_cut, "file long, text_key long, place long, bytes binary")
+        with_texts(reduce(DataFrame.union, sortable))
+        .mapInArrow(_cut, "file long, text_key long, place long, bytes binary")
         .repartition("file")
         .sortWithinPartitions("file")
         .mapInArrow(_sort, "text_key long, start long, end long")
     )
     start = F.shiftright("place", 16)
     length = F.shiftright("place", 8).bitwiseAND(F.lit(255)) - 1 + PASSAGE
-    covered = hits.where("covered").select("text_key", start.alias("start"), (start + length).alias("end"))
-    every = stored(covered.union(sorted_), f"{folder}/spans")
+    equal = reduce(DataFrame.union, covered).select("text_key", start.alias("start"), (start + length).alias("end"))
+    every = stored(equal.union(sorted_), f"{folder}/spans")
     return every.groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
@@ -269,16 +321,17 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, most: int = TOGETHER) -> DataFrame:
     """Take every byte that lies in a passage of :data:`PASSAGE` bytes found elsewhere, all
     occurrences alike, judged on the texts as they are given.
 
     Returns ``row`` (the row of ``docs`` as it was), ``n_bytes``, ``n_removed``,
     ``n_spans``, ``kept_sha256`` and ``kept_text``.  A NULL text is empty and stays NULL.
+    At most about ``most`` segments are sorted together.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     keyed = docs.select(row.alias("row"), F.xxhash64("text").alias("text_key"), F.col("text"))
-    spans = repeated_spans(keyed)
+    spans = repeated_spans(keyed, most)
     kind = docs.select(row.alias("row")).schema["row"].dataType.simpleString()
     return (
         keyed.join(spans, "text_key", "left")

@@ -102,11 +102,29 @@ def test_passages_are_removed_as_by_brute_force(spark, docs, rows):
         rest = bytes(b for b, g in zip(x, gone) if not g)
         runs = int(np.count_nonzero(np.diff(gone.astype(int)) == 1) + gone[0])
         want[doc_id, len(x), int(gone.sum()), runs, hashlib.sha256(rest).hexdigest()] += 1
-    got = passages.without_repeats(docs)
     names = ["row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
-    assert Counter(map(tuple, got.select(*names).collect())) == want
-    assert passages.remove_passages(docs).columns == docs.columns
-    assert passages.without_repeats(docs.limit(0)).count() == 0
+    for most in (passages.TOGETHER, 1):  # with 1, every file is split to the end
+        got = passages.without_repeats(docs, most)
+        assert Counter(map(tuple, got.select(*names).collect())) == want
+
+
+def test_a_common_line_between_different_texts(spark):
+    """Made-up texts that share a line of 120 or 190 bytes, and some of them more."""
+    rng = random.Random(5)
+    lines = [prose(rng, 60)[:n] for n in (120, 190)]
+    sides = [prose(rng, 60) for _ in range(12)]
+    texts = [f"{rng.choice(sides)}\n{rng.choice(lines)}\n{rng.choice(sides)}" for _ in range(60)]
+    often = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    want = {}
+    for doc_id, t in enumerate(texts):
+        gone = {j for i in range(len(t) - 199) if often[t[i : i + 200]] > 1 for j in range(i, i + 200)}
+        want[doc_id] = len(gone)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for most in (passages.TOGETHER, 20, 2):
+        got = passages.without_repeats(df, most).select("row.doc_id", "n_removed").collect()
+        assert {r.doc_id: r.n_removed for r in got} == want
+    assert passages.remove_passages(df).columns == df.columns
+    assert passages.without_repeats(df.limit(0)).count() == 0
 
 
 def test_near_duplicates_as_by_brute_force(spark, docs, rows):
