@@ -149,14 +149,9 @@ def linked_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return together.agg(side).select("members").mapInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Groups of documents linked by a Jaccard similarity of ``percent`` or more.
-
-    ``docs`` has ``doc_id`` and ``text``.  Returns for each row ``doc_id``,
-    ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable over links) and
-    ``kept`` (true for that document).  Texts without words are alone.  Rows that repeat a
-    ``doc_id`` are nodes of their own.
-    """
+def classified(docs: DataFrame, percent: int) -> DataFrame:
+    """The columns of :func:`near_duplicates` for each row, with ``text_key`` (a hash of the
+    text) and ``component``, a number for each group; NULL for texts without words."""
     spark = docs.sparkSession
     folder = shared_folder(spark, "near-duplicates")
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
@@ -224,9 +219,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         groups = connected_components(first.union(second))
     grouped = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    classes = grouped.join(least, "component").select(*key, "component_id")
+    classes = grouped.join(least, "component").select(*key, "component_id", "component")
     component = F.coalesce("component_id", "doc_id")
     return signed.join(classes, key, "left").select(
+        "text_key",
+        "component",
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -234,10 +231,30 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
 
 
+def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of ``percent`` or more.
+
+    ``docs`` has ``doc_id`` and ``text``.  Returns for each row ``doc_id``,
+    ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable over links) and
+    ``kept`` (true for that document).  Texts without words are alone.  Rows that repeat a
+    ``doc_id`` are nodes of their own.
+    """
+    return classified(docs, percent).drop("text_key", "component")
+
+
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without near copies: one document of each group stays."""
-    kept = near_duplicates(docs, percent).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].cast("long").eqNullSafe(kept["kept_id"]), "left_semi")
+    """The rows of ``docs`` without near copies: one row of each group stays, and so does
+    every text without words.  Rows that repeat both ``doc_id`` and ``text`` are one row."""
+    doc_id = F.col("doc_id").cast("long")
+    key = [F.coalesce(doc_id, F.lit(0)).alias("id"), F.xxhash64("text_key", doc_id.isNull()).alias("code")]
+    kept = classified(docs, percent).where("kept").select("component", *key)
+    grouped = kept.where("component is not null").groupBy("component")
+    stay = grouped.agg(F.min(F.struct("id", "code")).alias("row")).select("row.*")
+    stay = stay.union(kept.where("component is null").select("id", "code"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = docs.select(row, "doc_id", F.xxhash64("text").alias("text_key")).select("row", *key)
+    once = rows.groupBy("id", "code").agg(F.first("row").alias("row"))
+    return once.join(stay, ["id", "code"], "left_semi").select("row.*")
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

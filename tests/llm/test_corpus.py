@@ -147,6 +147,17 @@ def test_near_duplicates_as_by_brute_force(spark, docs, rows):
     assert minhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Made-up rows: copies, a repeated row, one id with two texts, and texts without words."""
+    a, b = "one two three four five six", "other words stand in this text"
+    rows = [(1, a), (1, a), (2, a.upper()), (1, b), (3, b), (4, None), (5, ""), (None, "x y"), (None, "x y")]
+    df = spark.createDataFrame([(*r, "s", 0) for r in rows], "doc_id int, text string, id string, code int")
+    got = minhash.drop_near_duplicates(df)
+    assert got.schema == df.schema
+    want = [(1, a), (1, b), (4, None), (5, ""), (None, "x y")]
+    assert Counter((r.doc_id, r.text) for r in got.collect()) == Counter(want)
+
+
 def test_links_connect_what_all_pairs_connect():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 12, 9)) for _ in range(60)]
