@@ -11,9 +11,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: The host in an address: after ``//`` and user info, up to a port, path, query or fragment.
+HOST = (
+    r"(?i)^[\x00-\x20]*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#\\]*@)?"
+    r"(\[[^\]/?#\\]*\]|[^:/?#\\\x00-\x20]*)"
+)
+
+
 def host_of(url: Column) -> Column:
-    """Host of ``url`` in lower case without a final dot; NULL where there is none."""
-    host = F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"\.+$", "")
+    """Host of ``url`` in lower case without a final dot; NULL where there is none.
+
+    Crawled addresses often break the rules for URLs, such as by a space or ``|`` in the
+    path or ``_`` in the host; their hosts are found too.
+    """
+    host = F.regexp_replace(F.lower(F.regexp_extract(url, HOST, 1)), r"\.+$", "")
     return F.when(host != "", host)
 
 

@@ -258,6 +258,33 @@ def test_lists_in_force_at_the_fetch(spark):
     assert {r.id: r.lists for r in got.collect()} == want
 
 
+def test_hosts_of_irregular_urls_are_listed(spark):
+    """Made-up addresses of listed hosts, many of them against the rules for URLs."""
+    urls = {
+        "http://my_site.example.com/x": "my_site.example.com",
+        "http://ads.example.com/a|b": "ads.example.com",
+        "http://ads.example.com/a b": "ads.example.com",
+        " http://ads.example.com ": "ads.example.com",
+        "http://ads.example.com/100%": "ads.example.com",
+        "http://ads.example.com?a[]={x}": "ads.example.com",
+        "http://ads.example.com#a@b.org": "ads.example.com",
+        "HTTPS://me:p@ss@Ads.Example.com.:8080/@x": "ads.example.com",
+        "//ads.example.com\\x": "ads.example.com",
+        "http://münchen.de/": "münchen.de",
+        "http://[2001:DB8::1]:80/|": "[2001:db8::1]",
+        "http:///x": None,
+        "ads.example.com/x": None,
+    }
+    at = datetime(2025, 1, 1)
+    domains = ["example.com", "münchen.de", "[2001:db8::1]"]
+    got = url_filters.filtered_captures(
+        spark.createDataFrame([(u, at) for u in urls], "url string, fetched_at timestamp"),
+        spark.createDataFrame([("ads", d, True, at) for d in domains], "list string, domain string, listed boolean, at timestamp"),
+    ).collect()
+    assert {r.url: r.host for r in got} == urls
+    assert all(r.blocked == (r.host is not None) for r in got)
+
+
 def test_quality_on_documents_held_out(spark, sf01):
     scores = line_crf.score_quality(spark, sf01)
     labels = spark.read.parquet(f"{sf01}/labels.parquet").select("doc_id", "quality")
