@@ -53,15 +53,12 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def host_spells(hosts: DataFrame, intervals: DataFrame) -> DataFrame:
     """Consecutive spells of each host in ``hosts`` (column ``host``) with the ``lists``
     that name it or a domain above it; times under no list are left out."""
-    labels = F.split("host", r"\.")
-    above = F.transform(
-        F.sequence(F.lit(1), F.size(labels)),
-        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."),
-    )
-    # host names have at most 253 characters
+    labels = lambda name: F.size(F.split(name, r"\."))
+    # only as many last labels as some listed domain has, since malformed hosts can be very long
+    depths = intervals.select(labels("domain").alias("depth")).distinct()
     named = (
-        hosts.where(F.length("host") <= 253)
-        .select("host", F.explode(above).alias("domain"))
+        hosts.join(F.broadcast(depths), labels("host") >= F.col("depth"))
+        .select("host", F.expr("substring_index(host, '.', -depth)").alias("domain"))
         .join(intervals, "domain")
         .select("host", "list", "since", "until")
     )

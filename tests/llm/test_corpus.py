@@ -285,6 +285,17 @@ def test_hosts_of_irregular_urls_are_listed(spark):
     assert all(r.blocked == (r.host is not None) for r in got)
 
 
+def test_very_long_hosts_are_listed(spark):
+    """Made-up hosts longer than any valid name, under a listed domain, listed themselves or not listed."""
+    at = datetime(2025, 1, 1)
+    hosts = {"a" * 300 + ".b.com": ["ads"], "a." * 100_000 + "b.com": ["ads"], "c" * 300: ["spam"], "a." * 200 + "xb.com": [], "com": []}
+    got = url_filters.filtered_captures(
+        spark.createDataFrame([(f"http://{h}/", at) for h in hosts], "url string, fetched_at timestamp"),
+        spark.createDataFrame([("ads", "b.com", True, at), ("spam", "c" * 300, True, at)], "list string, domain string, listed boolean, at timestamp"),
+    )
+    assert {r.host: r.lists for r in got.collect()} == hosts
+
+
 def test_quality_on_documents_held_out(spark, sf01):
     scores = line_crf.score_quality(spark, sf01)
     labels = spark.read.parquet(f"{sf01}/labels.parquet").select("doc_id", "quality")
