@@ -28,7 +28,8 @@ SEQUENCE = 1024
 GROUP = 4096
 ISLANDS = 3
 POPULATION = 4
-GENERATIONS = 6
+#: Generations without a better individual after which evolution stops.
+PATIENCE = 3
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 Bins = list[list[int]]
@@ -65,19 +66,24 @@ def best_fit(lengths: list[int], items: list[int], bins: Bins, capacity: int) ->
 
 def fitness(lengths: list[int], bins: Bins, capacity: int) -> tuple[int, float]:
     """Fewer sequences are better, then more of them nearly full."""
-    return -len(bins), sum((sum(map(lengths.__getitem__, x)) / capacity) ** 2 for x in bins)
+    return -len(bins), sum(sum(map(lengths.__getitem__, x)) ** 2 for x in bins) / capacity**2
+
+
+def well_filled(lengths: list[int], bins: Bins) -> list[bool]:
+    """Which of ``bins`` are filled at least as well as the middle one."""
+    fills = [sum(map(lengths.__getitem__, x)) for x in bins]
+    middle = sorted(fills)[len(fills) // 2]
+    return [fill >= middle for fill in fills]
 
 
 def crossover(lengths: list[int], a: Bins, b: Bins, capacity: int, rng: random.Random) -> Bins:
-    """A child of ``a`` with a random half of the full sequences of ``b``, and with some of
-    the emptier sequences of ``a`` opened again."""
-    full = [x for x in b if sum(map(lengths.__getitem__, x)) == capacity]
-    injected = [list(x) for x in full if rng.random() < 0.5]
+    """A child of ``a`` with a random half of the well-filled sequences of ``b``, and with
+    some of the emptier sequences of ``a`` opened again."""
+    injected = [list(x) for x, well in zip(b, well_filled(lengths, b)) if well and rng.random() < 0.5]
     present = {i for x in injected for i in x}
     kept, displaced = injected, []
-    for x in a:
-        fill = sum(map(lengths.__getitem__, x))
-        if present.isdisjoint(x) and (fill == capacity or rng.random() < 0.3):
+    for x, well in zip(a, well_filled(lengths, a)):
+        if present.isdisjoint(x) and (well or rng.random() < 0.3):
             kept.append(list(x))
         else:
             displaced += [i for i in x if i not in present]
@@ -115,17 +121,17 @@ def evolved(lengths: list[int], elites: list[Bins], seed: int, capacity: int = S
         population.append(best_fit(lengths, items, start, capacity))
     score = lambda bins: fitness(lengths, bins, capacity)
     ranked = [(score(x), x) for x in population]
-    before = 0
-    for _ in range(GENERATIONS):
+    best, idle = None, 0
+    while True:
         ranked = sorted(ranked, key=itemgetter(0), reverse=True)[:POPULATION]
-        if len(ranked[0][1]) <= least or len(ranked[0][1]) == before:
-            break  # as few as there can be, or no fewer than a generation ago
-        before = len(ranked[0][1])
+        idle = idle + 1 if ranked[0][0] == best else 0
+        if len(ranked[0][1]) <= least or idle == PATIENCE:
+            return ranked[0][1]
+        best = ranked[0][0]
         for _ in range(len(ranked)):
             (_, a), (_, b) = rng.sample(ranked[:POPULATION], 2)
             child = crossover(lengths, a, b, capacity, rng)
             ranked.append((score(child), child))
-    return max(ranked, key=itemgetter(0))[1]
 
 
 def token_pieces(

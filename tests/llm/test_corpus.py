@@ -232,6 +232,23 @@ def test_packing_places_every_piece_once(spark, docs):
     assert packing.packed_documents(docs.limit(0), tokenizer_file()).count() == 0
 
 
+@pytest.mark.parametrize("unit", [1, 7])
+def test_evolution_saves_sequences_over_best_fit(unit):
+    """Three pieces fill a sequence; with lengths of a multiple of 7, none is exactly full."""
+    rng = random.Random(60)
+    capacity = 1024 // unit
+    lengths = []
+    for _ in range(20):
+        a, b = (rng.randint(capacity // 4 + 1, capacity * 3 // 8) for _ in range(2))
+        lengths += [unit * a, unit * b, unit * (capacity - a - b)]
+    start = packing.best_fit(lengths, list(range(60)), [], 1024)
+    for seed in range(5):
+        bins = packing.evolved(lengths, [], seed, 1024)
+        assert sorted(i for x in bins for i in x) == list(range(60))
+        assert all(sum(lengths[i] for i in x) <= 1024 for x in bins)
+        assert len(bins) < len(start)
+
+
 def test_archives_give_pages_back(spark, tmp_path):
     page = "<p>é</p>" * 200
     rows = [(1, "http://a/ b", page), (2, None, page), (3, "u", None), (4, "u", ""), (None, "u", "x"), (5, "u", page)]
