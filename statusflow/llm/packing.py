@@ -13,7 +13,8 @@ from __future__ import annotations
 import random
 import zlib
 from collections.abc import Iterator
-from operator import itemgetter
+from itertools import chain
+from operator import itemgetter, mul
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,26 @@ POPULATION = 4
 PATIENCE = 3
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
-Bins = list[list[int]]
+class Bins:
+    """Sequences being filled: the ``members`` of each and how full it is."""
+
+    def __init__(self, members: list[tuple[int, ...]] = (), fills: list[int] = ()) -> None:
+        self.members, self.fills = list(members), list(fills)
+
+    def __len__(self) -> int:
+        return len(self.fills)
+
+    def add(self, members: tuple[int, ...], fill: int) -> None:
+        self.members.append(members)
+        self.fills.append(fill)
+
+    def fitness(self) -> tuple[int, int]:
+        """Fewer sequences are better, then more of them nearly full."""
+        return -len(self.fills), sum(map(mul, self.fills, self.fills))
+
+    def well_filled(self) -> int:
+        """How full a sequence is at least that is among the fuller half."""
+        return sorted(self.fills)[len(self.fills) // 2]
 
 
 def best_fit(lengths: list[int], items: list[int], bins: Bins, capacity: int) -> Bins:
@@ -41,12 +61,13 @@ def best_fit(lengths: list[int], items: list[int], bins: Bins, capacity: int) ->
     ``open_`` has the bins by free space and ``mask`` a bit for each space that has one,
     so the tightest is found at once.
     """
+    members, fills = bins.members, bins.fills
     open_: dict[int, list[int]] = {}
     mask = 0
-    for at, members in enumerate(bins):
-        if free := capacity - sum(map(lengths.__getitem__, members)):
-            open_.setdefault(free, []).append(at)
-            mask |= 1 << free
+    for at, fill in enumerate(fills):
+        if fill < capacity:
+            open_.setdefault(capacity - fill, []).append(at)
+            mask |= 1 << (capacity - fill)
     for item in sorted(items, key=lengths.__getitem__, reverse=True):
         length = lengths[item]
         if fits := mask >> length:
@@ -54,39 +75,35 @@ def best_fit(lengths: list[int], items: list[int], bins: Bins, capacity: int) ->
             at = open_[free].pop()
             if not open_[free]:
                 mask ^= 1 << free
-            bins[at].append(item)
+            members[at] += (item,)
+            fills[at] += length
         else:
-            free, at = capacity, len(bins)
-            bins.append([item])
+            free, at = capacity, len(fills)
+            bins.add((item,), length)
         if free > length:
             open_.setdefault(free - length, []).append(at)
             mask |= 1 << (free - length)
     return bins
 
 
-def fitness(lengths: list[int], bins: Bins, capacity: int) -> tuple[int, float]:
-    """Fewer sequences are better, then more of them nearly full."""
-    return -len(bins), sum(sum(map(lengths.__getitem__, x)) ** 2 for x in bins) / capacity**2
-
-
-def well_filled(lengths: list[int], bins: Bins) -> list[bool]:
-    """Which of ``bins`` are filled at least as well as the middle one."""
-    fills = [sum(map(lengths.__getitem__, x)) for x in bins]
-    middle = sorted(fills)[len(fills) // 2]
-    return [fill >= middle for fill in fills]
-
-
 def crossover(lengths: list[int], a: Bins, b: Bins, capacity: int, rng: random.Random) -> Bins:
     """A child of ``a`` with a random half of the well-filled sequences of ``b``, and with
     some of the emptier sequences of ``a`` opened again."""
-    injected = [list(x) for x, well in zip(b, well_filled(lengths, b)) if well and rng.random() < 0.5]
-    present = {i for x in injected for i in x}
-    kept, displaced = injected, []
-    for x, well in zip(a, well_filled(lengths, a)):
-        if present.isdisjoint(x) and (well or rng.random() < 0.3):
-            kept.append(list(x))
+    kept, displaced = Bins(), []
+    least = b.well_filled()
+    for members, fill in zip(b.members, b.fills):
+        if fill >= least and rng.random() < 0.5:
+            kept.add(members, fill)
+    present = set(chain.from_iterable(kept.members))
+    least = a.well_filled()
+    for members, fill in zip(a.members, a.fills):
+        if present.isdisjoint(members):
+            if fill >= least or rng.random() < 0.3:
+                kept.add(members, fill)
+            else:
+                displaced += members
         else:
-            displaced += [i for i in x if i not in present]
+            displaced += [i for i in members if i not in present]
     return best_fit(lengths, _shaken(lengths, displaced, kept, capacity, rng), kept, capacity)
 
 
@@ -102,25 +119,25 @@ def _shaken(
     rest = []
     for i in items[cut:]:
         if partners := by_length.get(capacity - lengths[i]):
-            kept.append([i, partners.pop()])
+            kept.add((i, partners.pop()), capacity)
         else:
             rest.append(i)
     return rest + [i for x in by_length.values() for i in x]
 
 
-def evolved(lengths: list[int], elites: list[Bins], seed: int, capacity: int = SEQUENCE) -> Bins:
+def evolved(lengths: list[int], elites: list[list[list[int]]], seed: int, capacity: int = SEQUENCE) -> Bins:
     """The best individual after some generations from ``elites`` and best-fit starts."""
     rng = random.Random(seed)
     least = -(-sum(lengths) // capacity)
-    population = [[list(x) for x in elite] for elite in elites]
+    population = [
+        Bins(map(tuple, elite), [sum(map(lengths.__getitem__, x)) for x in elite]) for elite in elites
+    ]
     while len(population) < POPULATION and not any(len(x) <= least for x in population):
-        items = list(range(len(lengths)))
-        start: Bins = []
+        items, start = list(range(len(lengths))), Bins()
         if population:
             items = _shaken(lengths, items, start, capacity, rng)
         population.append(best_fit(lengths, items, start, capacity))
-    score = lambda bins: fitness(lengths, bins, capacity)
-    ranked = [(score(x), x) for x in population]
+    ranked = [(x.fitness(), x) for x in population]
     best, idle = None, 0
     while True:
         ranked = sorted(ranked, key=itemgetter(0), reverse=True)[:POPULATION]
@@ -131,7 +148,7 @@ def evolved(lengths: list[int], elites: list[Bins], seed: int, capacity: int = S
         for _ in range(len(ranked)):
             (_, a), (_, b) = rng.sample(ranked[:POPULATION], 2)
             child = crossover(lengths, a, b, capacity, rng)
-            ranked.append((score(child), child))
+            ranked.append((child.fitness(), child))
 
 
 def token_pieces(
@@ -189,15 +206,14 @@ def packed(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
                 elites = [x for x in (row["own"], row["guest"]) if x]
                 seed = row["group"] * ISLANDS + row["island"] + len(elites)
                 bins = evolved(row["lengths"], elites, seed, capacity)
-                score = fitness(row["lengths"], bins, capacity)
-                row |= {"own": bins, "n": len(bins), "fill": score[1]}
+                row |= {"own": bins.members, "n": len(bins), "fill": bins.fitness()[1]}
                 yield pa.RecordBatch.from_pylist([row], schema=out)
 
     many = pa.list_(pa.list_(pa.int64()))
     out = pa.schema(
-        {"group": pa.int64(), "island": pa.int32(), "items": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()), "own": many, "n": pa.int64(), "fill": pa.float64()}
+        {"group": pa.int64(), "island": pa.int32(), "items": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()), "own": many, "n": pa.int64(), "fill": pa.int64()}
     )
-    schema = "group long, island int, items array<long>, lengths array<long>, own array<array<long>>, n long, fill double"
+    schema = "group long, island int, items array<long>, lengths array<long>, own array<array<long>>, n long, fill long"
     nobody = F.lit(None).cast("array<array<long>>")
     tasks = min(groups * ISLANDS, 4 * spark.sparkContext.defaultParallelism + groups // 8)
     apart = stored(

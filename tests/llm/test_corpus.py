@@ -241,9 +241,9 @@ def test_evolution_saves_sequences_over_best_fit(unit):
     for _ in range(20):
         a, b = (rng.randint(capacity // 4 + 1, capacity * 3 // 8) for _ in range(2))
         lengths += [unit * a, unit * b, unit * (capacity - a - b)]
-    start = packing.best_fit(lengths, list(range(60)), [], 1024)
+    start = packing.best_fit(lengths, list(range(60)), packing.Bins(), 1024)
     for seed in range(5):
-        bins = packing.evolved(lengths, [], seed, 1024)
+        bins = packing.evolved(lengths, [], seed, 1024).members
         assert sorted(i for x in bins for i in x) == list(range(60))
         assert all(sum(lengths[i] for i in x) <= 1024 for x in bins)
         assert len(bins) < len(start)
