@@ -325,14 +325,15 @@ def without_repeats(docs: DataFrame, most: int = TOGETHER) -> DataFrame:
     """Take every byte that lies in a passage of :data:`PASSAGE` bytes found elsewhere, all
     occurrences alike, judged on the texts as they are given.
 
-    Returns ``row`` (the row of ``docs`` as it was), ``n_bytes``, ``n_removed``,
+    Returns ``row`` (the other columns of ``docs``), ``n_bytes``, ``n_removed``,
     ``n_spans``, ``kept_sha256`` and ``kept_text``.  A NULL text is empty and stays NULL.
     At most about ``most`` segments are sorted together.
     """
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    keyed = docs.select(row.alias("row"), F.xxhash64("text").alias("text_key"), F.col("text"))
+    # texts are large: none travels twice
+    others = [F.lit(None).cast("int").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]
+    keyed = docs.select(F.struct(*others).alias("row"), F.xxhash64("text").alias("text_key"), F.col("text"))
     spans = repeated_spans(keyed, most)
-    kind = docs.select(row.alias("row")).schema["row"].dataType.simpleString()
+    kind = keyed.schema["row"].dataType.simpleString()
     return (
         keyed.join(spans, "text_key", "left")
         .select("row", "text", "spans")

@@ -10,7 +10,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Words of a generation of :class:`KeptWords`.
-GENERATION = 600_000
+GENERATION = 300_000
 
 
 #: In place of a word's ids: not known yet, and not to be told without its text.
