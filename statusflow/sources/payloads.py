@@ -99,10 +99,10 @@ def report_records(body: Column) -> Column:
     array (truncated or other JSON)."""
     records = T.ArrayType(_record_schema(REPORT_KEYS, False))
     schema = T.StructType([T.StructField("records", records), T.StructField(CORRUPT_COLUMN, T.StringType())])
-    # as a member of an object, the body must be one array with nothing behind it
+    # as the only member of an object, the body must be one array with nothing behind it
     whole = F.concat(F.lit('{"records":'), body, F.lit("}"))
     parsed = F.from_json(whole, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    is_array = body.rlike(r"(?s)^\s*\[.*\]\s*$")
+    is_array = body.rlike(r"(?s)^\s*\[.*\]\s*$") & (F.size(F.json_object_keys(whole)) == 1)
     return F.when(is_array & parsed[CORRUPT_COLUMN].isNull(), parsed["records"])
 
 
