@@ -25,6 +25,8 @@ from statusflow.plans import (
     ingest,
     injuries,
     news,
+    outlook,
+    replication,
     stats_api,
     watchlist,
 )
@@ -84,6 +86,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "refresh_injuries_from_messages": flows.refresh_injuries_from_messages,
     "refresh_news_board": flows.refresh_news_board,
     "unlanded_report_lines": flows.unlanded_report_lines,
+    "replicate_landing_zone": replication.replicate_landing_zone,
+    "game_outlook": outlook.game_outlook,
+    "results_without_player": gamelogs.results_without_player,
+    "watchlist_name_matches": watchlist.watchlist_name_matches,
 }
 
 

@@ -61,25 +61,3 @@ def fold_change_batches(
         else:
             out.append(F.col(f"__row.{c}").alias(c))
     return agg.select(*out)
-
-
-def without_newer(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose key ``stored`` does not hold from a later batch."""
-    newer = stored.select(F.col("batch_id").alias("__batch"), *[F.col(k).alias(f"__key{i}") for i, k in enumerate(key)])
-    same = F.col("__batch") > F.col("batch_id")
-    for i, k in enumerate(key):
-        same = same & F.col(k).eqNullSafe(F.col(f"__key{i}"))
-    return batch.join(newer, same, "left_anti")
-
-
-def merge_batch(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Merge one folded batch into the stored keyed table: the batch's rows replace
-    stored rows of the same key or are inserted; other stored rows stay."""
-    key = list(key)
-    incoming = batch.select(*[F.col(k).alias(f"__key{i}") for i, k in enumerate(key)])
-    cond = None
-    for i, k in enumerate(key):
-        term = F.col(k).eqNullSafe(F.col(f"__key{i}"))
-        cond = term if cond is None else cond & term
-    kept = stored.join(incoming, cond, "left_anti")
-    return kept.unionByName(batch.select(*stored.columns))

@@ -16,16 +16,13 @@ from __future__ import annotations
 import hashlib
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statusflow.operators.upsert import fold_change_batches, merge_batch, without_newer
+from statusflow.operators.upsert import fold_change_batches
 from statusflow.schemas import GAME_LOG_KEY
-from statusflow.sinks.store import (
-    read_if_exists,
-    replace_table,
-    store_location,
-)
+from statusflow.sinks.keyed import KeyedTable
+from statusflow.sinks.store import replace_table, store_location
 from statusflow.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -113,120 +110,70 @@ GROUP BY PLAYER_ID, SEASON_YEAR
 """
 
 
-# --- incremental merge --------------------------------------------------------------
+def team_results(batches: DataFrame) -> DataFrame:
+    """Games and wins of each team and season with and without each player.
+
+    A game is won if a line of its newest batch says so.  A player of whom any batch has a
+    line took part.  Lines without season, team, game or player are left out."""
+    team = ["SEASON_YEAR", "TEAM_ID"]
+    won = F.coalesce(F.col("WL") == "W", F.lit(False)).alias("won")
+    lines = batches.dropna(subset=[*team, *GAME_LOG_KEY])
+    # resent lines become one before anything else
+    lines = lines.groupBy(*team, *GAME_LOG_KEY).agg(F.max(F.struct("batch_id", won)).alias("last"))
+    games = lines.groupBy(*team, "GAME_ID").agg(F.max("last")["won"].cast("long").alias("win"))
+    totals = games.groupBy(*team).agg(F.count(F.lit(1)).alias("games"), F.sum("win").alias("wins"))
+    played = lines.join(games, [*team, "GAME_ID"]).groupBy(*team, "PLAYER_ID").agg(
+        F.count(F.lit(1)).alias("games_with"), F.sum("win").alias("wins_with")
+    )
+    return played.join(totals, team).select(
+        *team, "PLAYER_ID", "games_with", "wins_with",
+        (F.col("games") - F.col("games_with")).alias("games_without"),
+        (F.col("wins") - F.col("wins_with")).alias("wins_without"),
+    )
+
+
+def results_without_player(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How teams fare with and without each of their players."""
+    return team_results(read_batches(spark, data_dir))
+
+
+RESULTS_WITHOUT_PLAYER_SQL = """
+WITH r AS (
+    SELECT * FROM gamelog_batches WHERE SEASON_YEAR IS NOT NULL AND TEAM_ID IS NOT NULL
+       AND GAME_ID IS NOT NULL AND PLAYER_ID IS NOT NULL
+), g AS (
+    SELECT SEASON_YEAR, TEAM_ID, GAME_ID, max(coalesce(WL = 'W', false)::INT) AS win
+    FROM (SELECT *, rank() OVER (PARTITION BY SEASON_YEAR, TEAM_ID, GAME_ID ORDER BY batch_id DESC) AS k FROM r)
+    WHERE k = 1 GROUP BY ALL
+), p AS (SELECT DISTINCT SEASON_YEAR, TEAM_ID, PLAYER_ID FROM r)
+SELECT p.*, count(*) FILTER (t.PLAYER_ID IS NOT NULL) AS games_with,
+       coalesce(sum(win) FILTER (t.PLAYER_ID IS NOT NULL), 0)::BIGINT AS wins_with,
+       count(*) FILTER (t.PLAYER_ID IS NULL) AS games_without,
+       coalesce(sum(win) FILTER (t.PLAYER_ID IS NULL), 0)::BIGINT AS wins_without
+FROM p JOIN g USING (SEASON_YEAR, TEAM_ID)
+LEFT JOIN (SELECT DISTINCT SEASON_YEAR, TEAM_ID, GAME_ID, PLAYER_ID FROM r) AS t
+  ON t.SEASON_YEAR = p.SEASON_YEAR AND t.TEAM_ID = p.TEAM_ID AND t.PLAYER_ID = p.PLAYER_ID AND t.GAME_ID = g.GAME_ID
+GROUP BY ALL
+"""
 
-# The stored keyed table is spread over buckets (folders) by a hash of the player,
-# so a batch rewrites only the buckets of the players it holds.  A new table gets
-# one bucket per this many rows of its largest batch (a full resend of the season
-# is about the size of the table); the count is kept in the log for later runs.
-ROWS_PER_BUCKET = 1_000_000
-
-
-def player_bucket(buckets: int) -> Column:
-    """Bucket of a row: a hash of its player, or of its game when the player is
-    NULL (so rows without a player do not pile up in one bucket)."""
-    player, game = F.col("PLAYER_ID"), F.col("GAME_ID")
-    h = F.when(player.isNotNull(), F.xxhash64(player)).otherwise(F.xxhash64(game))
-    return F.pmod(h, F.lit(buckets)).cast("int")
-
-
-def read_merge_log(spark: SparkSession, state_dir: str) -> tuple[dict[int, int], set[int], int | None]:
-    """From the small ``applied`` log (one row per batch and bucket it rewrote):
-    the current version of every bucket, the applied batches and the table's bucket
-    count."""
-    log_rows = read_if_exists(spark, f"{state_dir}/applied")
-    if log_rows is None:
-        return {}, set(), None
-    latest = log_rows.groupBy("bucket").agg(
-        F.max("version").alias("version"), F.max("buckets").alias("buckets")
-    ).collect()
-    versions = {int(r["bucket"]): int(r["version"]) for r in latest}
-    applied = {int(r[0]) for r in log_rows.select("batch_id").distinct().collect()}
-    return versions, applied, max(int(r["buckets"]) for r in latest)
-
-
-def bucket_count(batches: DataFrame) -> int:
-    """Buckets for a new table, from the row count of its largest batch."""
-    largest = batches.groupBy("batch_id").count().agg(F.max("count")).first()[0] or 0
-    return max(1, -(-int(largest) // ROWS_PER_BUCKET))
-
-
-def read_buckets(
-    spark: SparkSession, state_dir: str, versions: dict[int, int], schema, only=None
-) -> DataFrame | None:
-    """Current rows of the stored table (optionally of the buckets in ``only``)."""
-    paths = [
-        f"{state_dir}/data/version={version}/bucket={bucket}"
-        for bucket, version in sorted(versions.items())
-        if only is None or bucket in only
-    ]
-    if not paths:
-        return None
-    return spark.read.schema(schema).parquet(*paths)
 
+# --- incremental merge --------------------------------------------------------------
 
 def merge_batches_incrementally(
-    spark: SparkSession, batches: DataFrame, state_dir: str, buckets: int | None = None
+    spark: SparkSession, batches: DataFrame, state_dir: str, buckets: int = 1
 ) -> DataFrame:
-    """Merge change batches one at a time, in ascending batch number, into the
-    keyed table kept under ``state_dir``, and return the table after the last.
-
-    The table is stored copy-on-write by player bucket.  Merging batch ``N``
-    folds the batch to one row per key (a batch with two different rows for one
-    key fails), reads the current rows of the buckets the batch touches, keeps
-    those whose key the batch does not hold (an anti-join, broadcast when the
-    batch is small), adds the batch's rows, writes those buckets anew under
-    ``data/version=V`` and then records batch, bucket and version in the ``applied`` log.
-    Untouched buckets are neither read nor written, and no file is ever
-    overwritten: a stop before the log is written leaves the previous version
-    intact, and the run takes up every batch not in the log, also one that comes after a later one.
-
-    Batch and bucket numbers are collected to the driver: at most one small row
-    per batch and bucket, not table data."""
-    versions, applied, stored_buckets = read_merge_log(spark, state_dir)
-    buckets = stored_buckets or buckets or bucket_count(batches)
+    """Merge the change batches that the keyed table at ``state_dir`` does not hold yet, one
+    at a time in ascending number, and return the table after the last.
+
+    A batch with two different rows for a key fails; what was merged before it stays, and the
+    next run goes on from there.  A batch that comes late changes no row of a later one.  The
+    batch numbers are collected to the driver: one per batch, not table data."""
+    table = KeyedTable(spark, state_dir, batches.schema, GAME_LOG_KEY, buckets)
     present = {int(r[0]) for r in batches.select("batch_id").distinct().collect()}
-    pending = sorted(present - applied)
-    version = max(versions.values(), default=0)
-    columns = batches.columns
-    for number in pending:
-        version += 1
-        batch = batches.where(F.col("batch_id") == number)
-        if buckets == 1:
-            touched = [0]
-        else:
-            touched = sorted(
-                int(r[0]) for r in batch.select(player_bucket(buckets)).distinct().collect()
-            )
-        stored = read_buckets(spark, state_dir, versions, batches.schema, set(touched))
-        # fold the batch on its own (one row per key; fails on conflicting rows),
-        # then replace or insert its keys: stored rows pass through an anti-join
-        # that adaptive execution broadcasts when the batch is small
-        folded = fold_change_batches(batch, GAME_LOG_KEY)
-        if stored is not None and number < max(applied):
-            # a batch that comes late changes no row of a later one
-            folded = without_newer(folded, stored, GAME_LOG_KEY)
-        merged = folded if stored is None else merge_batch(stored.select(*columns), folded, GAME_LOG_KEY)
-        rows = merged.select(*columns).withColumn("bucket", player_bucket(buckets))
-        if buckets > 1:
-            # adaptive execution sizes the files: small buckets are coalesced and
-            # a large one is split over several files of its folder
-            rows = rows.hint("rebalance", "bucket")
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{state_dir}/data/version={version}"
-        )
-        record = spark.createDataFrame(
-            [(number, b, buckets, version) for b in touched],
-            "batch_id BIGINT, bucket INT, buckets INT, version BIGINT",
-        )
-        record.write.mode("append").parquet(f"{state_dir}/applied")
-        versions.update({b: version for b in touched})
-        applied.add(number)
-        log.info("merged change batch %s into %d of %d buckets", number, len(touched), buckets)
-    current = read_buckets(spark, state_dir, versions, batches.schema)
-    if current is None:
-        return batches.where(F.lit(False))
-    return current.select(*columns)
+    for number in sorted(present - table.batches):
+        table.merge(batches.where(F.col("batch_id") == number), number)
+        log.info("merged change batch %s into a table of %d buckets", number, len(table.buckets))
+    return table.rows()
 
 
 def merge_game_log_batches_incremental(

@@ -11,8 +11,10 @@ whenever a player's status differs from that player's previous observation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from statusflow.functions.columns import alert_headline, alert_subject, poll_time
 from statusflow.operators.changes import value_changes
@@ -179,3 +181,37 @@ SELECT PlayerName, poll_time, CurrentStatus, Reason, Team, GameDate,
        PlayerName || '''s ' || Reason || ' injury status changed to ' || CurrentStatus AS headline
 FROM prev WHERE p IS NOT NULL AND p <> CurrentStatus
 """
+
+
+@F.pandas_udf(StringType())
+def caseless(names: pd.Series) -> pd.Series:
+    """Names without case, composed and decomposed accents written alike."""
+    apart = names.str.normalize("NFD").str.casefold()
+    return apart.str.normalize("NFD")
+
+
+def written_alike(name: Column) -> Column:
+    """``Lee, Ann`` and ``ann  lee`` as the same text: given name first, single spaces."""
+    comma = F.instr(name, ",")
+    behind = F.substring(name, comma + 1, F.length(name))
+    turned = F.when(comma > 0, F.concat(behind, F.lit(" "), F.substring(name, F.lit(1), comma - 1))).otherwise(name)
+    return caseless(F.trim(F.regexp_replace(turned, r"\p{IsWhite_Space}+", " ")))
+
+
+def name_matches(watchlist: DataFrame, reports: DataFrame) -> DataFrame:
+    """The report names that each distinct watchlist entry means, whichever way it is spelt;
+    one row without a report name for an entry that means none.  Blank names are left out."""
+
+    def names(rows: DataFrame, name: str) -> DataFrame:
+        found = rows.select(F.col("PlayerName").alias(name)).where(F.col(name).rlike(r"\P{IsWhite_Space}"))
+        return found.distinct().withColumn("alike", written_alike(F.col(name)))
+
+    entries, reported = names(watchlist, "PlayerName"), names(reports, "report_name")
+    exact = F.coalesce(F.col("PlayerName") == F.col("report_name"), F.lit(False))
+    return entries.join(reported, "alike", "left").select("PlayerName", "report_name", exact.alias("exact"))
+
+
+def watchlist_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which report names the user's watchlist entries mean, also in another spelling."""
+    raw, names = read_inputs(spark, data_dir)
+    return name_matches(names, raw)

@@ -10,20 +10,17 @@ The log lies beside the stream's folder, where no reader of the stream looks.
 
 from __future__ import annotations
 
-import json
-import threading
 import time
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from statusflow.sinks.journal import add_record, newest_record
 from statusflow.sinks.store import read_if_exists
 
 #: Seconds that a publisher waits for another one's clock, or for its entry to be finished.
 PATIENCE = 60
-_one_at_a_time = threading.Lock()  # local file systems only check before they create
 
 
 class Send(NamedTuple):
@@ -40,25 +37,6 @@ def log_location(events_dir: str) -> str:
     return f"{events_dir.rstrip('/')}_sends"
 
 
-def _entries(spark: SparkSession, folder: str):
-    """The file system of the log and the path of its newest entry."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files.mkdirs(path)
-    names = [str(f.getPath().getName()) for f in files.listStatus(path)]
-    return files, max((int(name) for name in names if name.isdecimal()), default=0)
-
-
-def _read(files, path) -> Send | None:
-    """An entry, or None while it is being written."""
-    stream = files.open(path)
-    try:
-        text = bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-    return Send(**json.loads(text)) if text.endswith("}") else None
-
-
 def _first_free_number(spark: SparkSession, events_dir: str) -> int:
     """Where numbers begin in a stream that has no log yet."""
     sent = read_if_exists(spark, events_dir)
@@ -71,11 +49,10 @@ def claim_send(spark: SparkSession, events_dir: str, times: int, numbers: int) -
     ``events_dir``.  All are later and greater than those of earlier sends; the moments have
     passed when this returns."""
     folder = log_location(events_dir)
-    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     give_up = time.monotonic() + PATIENCE
     while True:
-        files, newest = _entries(spark, folder)
-        last = _read(files, new_path(f"{folder}/{newest:020d}")) if newest else None
+        newest, content = newest_record(spark, folder)
+        last = Send(**content) if content else None
         now = time.time_ns() // 1000
         if newest and (last is None or last.end_time > now):
             if time.monotonic() > give_up:
@@ -85,14 +62,7 @@ def claim_send(spark: SparkSession, events_dir: str, times: int, numbers: int) -
             continue
         first_seq = last.end_seq if last else _first_free_number(spark, events_dir)
         send = Send(now, now + max(1, times), first_seq, first_seq + max(1, numbers))
-        with _one_at_a_time:
-            try:
-                stream = files.create(new_path(f"{folder}/{newest + 1:020d}"), False)
-            except Py4JJavaError as error:
-                if "AlreadyExists" not in error.java_exception.getClass().getName():
-                    raise
-                continue  # another publisher was faster
-            stream.write(bytearray(json.dumps(send._asdict()).encode()))
-            stream.close()
+        if not add_record(spark, folder, newest + 1, send._asdict()):
+            continue  # another publisher was faster
         time.sleep(max(0, send.end_time - time.time_ns() // 1000) / 1e6)
         return send

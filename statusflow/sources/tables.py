@@ -8,6 +8,8 @@ filters of the calling plan reach the Parquet scan.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,10 +31,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def register_tables(spark: SparkSession, data_dir: str, names: list[str]) -> None:
-    """Expose tables under their names for Spark SQL (an external-table alias)."""
-    for name in names:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+class Shortcut(NamedTuple):
+    """A table that another store owns: its ``name`` in the catalog of this session, and the
+    ``target``, the location of its Parquet files."""
+
+    name: str
+    target: str
+
+
+def add_shortcuts(spark: SparkSession, shortcuts: Sequence[Shortcut]) -> None:
+    """Make tables of other stores readable by name.  A name that points elsewhere is moved;
+    the files belong to their store and stay when a name is dropped."""
+    for name, target in shortcuts:
+        if spark.catalog.tableExists(name):
+            spark.sql(f"DROP TABLE {name}")  # the name only: the table is external
+        spark.catalog.createTable(name, path=target, source="parquet")
 
 
 def read_change_batches(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from helpers import new_data_dir, sorted_rows, write_table
 from statusflow.operators.upsert import fold_change_batches
 from statusflow.plans import gamelogs, stats_api
+from statusflow.sinks import keyed
+from statusflow.sinks.journal import newest_record
 
 SCHEMA = "batch_id BIGINT, PLAYER_ID BIGINT, GAME_ID STRING, PTS BIGINT, NOTE STRING"
 KEY = ["PLAYER_ID", "GAME_ID"]
@@ -59,24 +61,64 @@ def test_incremental_merge_equals_fold_and_resumes(spark, tmp_path):
     assert first.count() == 2
     final = gamelogs.merge_batches_incrementally(spark, df, state)
     assert sorted_rows(final) == sorted_rows(fold_change_batches(df, KEY))
-    applied = spark.read.parquet(f"{state}/applied").select("batch_id").distinct().collect()
-    assert sorted(r[0] for r in applied) == [1, 2, 3]
+    assert newest_record(spark, f"{state}/journal")[1]["batches"] == [1, 2, 3]
     # nothing left to apply: the table stays as it is
     assert sorted_rows(gamelogs.merge_batches_incrementally(spark, df, state)) == sorted_rows(final)
 
 
-def test_bucketed_merge_rewrites_only_touched_buckets(spark, tmp_path):
+def parts_of(spark, state):
+    """The parts of each bucket, by the hash bits that the bucket stands for."""
+    record = newest_record(spark, f"{state}/journal")[1]
+    return {(b["depth"], b["code"]): set(b["parts"]) for b in record["buckets"]}
+
+
+def test_merge_touches_only_the_buckets_of_a_batch(spark, tmp_path):
     df = batches(spark, [
         (1, 7, "001", 10, "a"), (1, 8, "002", 5, "b"), (1, 9, "003", 1, "c"),
         (2, 7, "001", 11, "d"),  # one-player batch
         (3, None, "004", 4, None), (3, 9, "003", 2, "e"),
     ])
     state = str(tmp_path / "bucketed")
-    final = gamelogs.merge_batches_incrementally(spark, df, state, buckets=16)
+    gamelogs.merge_batches_incrementally(spark, df.where("batch_id = 1"), state, buckets=16)
+    before = parts_of(spark, state)
+    gamelogs.merge_batches_incrementally(spark, df.where("batch_id <= 2"), state)
+    after = parts_of(spark, state)
+    assert len(before) == len(after) == 16
+    assert sum(before[b] != after[b] for b in before) == 1
+    final = gamelogs.merge_batches_incrementally(spark, df, state)
     assert sorted_rows(final) == sorted_rows(fold_change_batches(df, KEY))
-    log_rows = spark.read.parquet(f"{state}/applied")
-    assert log_rows.where("batch_id = 2").count() == 1
-    assert {r[0] for r in log_rows.select("buckets").distinct().collect()} == {16}
+
+
+def test_buckets_split_as_the_table_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "BUCKET_BYTES", 3000)
+    state = str(tmp_path / "growing")
+    small = [(1, 7, "001", 10, "a")]
+    large = [(2, p, f"{g:03}", p * g, str(p * 31 + g)) for p in range(100) for g in range(20)]
+    gamelogs.merge_batches_incrementally(spark, batches(spark, small), state)
+    assert len(parts_of(spark, state)) == 1
+    gamelogs.merge_batches_incrementally(spark, batches(spark, small + large), state)
+    before = parts_of(spark, state)
+    assert len(before) >= 4
+    # a later small batch leaves the other buckets alone
+    more = small + large + [(3, 7, "001", 12, "late")]
+    final = gamelogs.merge_batches_incrementally(spark, batches(spark, more), state)
+    assert sorted_rows(final) == sorted_rows(fold_change_batches(batches(spark, more), KEY))
+    after = parts_of(spark, state)
+    assert len([b for b in before if after.get(b) != before[b]]) == 1 and len(after) >= len(before)
+
+
+def test_additions_are_tidied_and_a_failed_batch_changes_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "ADDITIONS", 2)
+    state = str(tmp_path / "tidied")
+    rows = [(n, p, "001", n, None) for n in range(1, 8) for p in (n % 3, None)]
+    final = gamelogs.merge_batches_incrementally(spark, batches(spark, rows), state)
+    assert max(map(len, parts_of(spark, state).values())) <= 2
+    want = sorted_rows(fold_change_batches(batches(spark, rows), KEY))
+    assert sorted_rows(final) == want
+    bad = rows + [(8, 1, "001", 1, None), (8, 1, "001", 2, None), (9, 1, "001", 3, None)]
+    with pytest.raises(Exception, match="two different rows"):
+        gamelogs.merge_batches_incrementally(spark, batches(spark, bad), state)
+    assert sorted_rows(gamelogs.merge_batches_incrementally(spark, batches(spark, rows), state)) == want
 
 
 def test_apply_and_inventory_on_tables(spark, sf001, tmp_path):
