@@ -151,10 +151,16 @@ def status_alerts(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def append_to_outbox(spark: SparkSession, alerts: DataFrame, location: str) -> None:
+def append_to_outbox(
+    spark: SparkSession, alerts: DataFrame, location: str, closed: int | None = None
+) -> None:
     """Append alerts not yet in the outbox (unique on ``(PlayerName, poll_time)``),
-    so re-running the rule never sends an alert twice."""
+    so re-running the rule never sends an alert twice.  Polls up to ``closed``
+    (microseconds since 1970) are over: they raise no alerts and are not looked up."""
     sent = read_if_exists(spark, location)
+    if closed is not None:
+        after = F.col("poll_time") > F.timestamp_micros(F.lit(closed))
+        alerts, sent = alerts.where(after), sent.where(after) if sent is not None else None
     if sent is not None:
         alerts = alerts.join(sent.select("PlayerName", "poll_time"), ["PlayerName", "poll_time"], "left_anti")
     append_table(alerts, location)

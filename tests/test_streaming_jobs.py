@@ -118,3 +118,40 @@ def test_alert_for_a_run_that_arrives_in_two_files(spark, tmp_path):
         assert [row[2] for row in streamed] == ["Doubtful", "Out"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_alert_rule_keeps_a_few_days_of_lines(spark, tmp_path):
+    """Thirty days of half-hourly runs of a made-up player, a day in each micro-batch."""
+    days = []
+    for day in range(1, 31):
+        runs = [
+            (day * 100 + h, f"2025-11-{day:02}T{h:02}:10:00", "Doe, Jo", "T", "M", "11/30/2025", "Out" if (day + h) % 7 else "Probable", "Rest")
+            for h in range(0, 24, 2)
+        ]
+        quiet = (day * 100 + 50, f"2025-11-{day:02}T01:10:00", "Roe, Al", "T", "M", "11/30/2025", "Out" if day < 20 else "Available", "Rest")
+        days.append([*runs, quiet] if day in (1, 25) else runs)
+    # of two days a run comes a day late, of one a run comes after its poll is over
+    late = [days[7].pop(3), days[12].pop(5)]
+    days[8].append(late[0])
+    days[13].append(late[1])
+    names = spark.createDataFrame([("Doe, Jo",), ("Roe, Al",)], "PlayerName STRING")
+    outbox, lines_dir = str(tmp_path / "outbox"), str(tmp_path / "lines")
+    write = alerts.rule_writer(names, outbox, lines_dir)
+    sizes = []
+    for number, rows in enumerate(days):
+        if number in (10, 20):  # a restart, which replays the last micro-batch
+            write = alerts.rule_writer(names, outbox, lines_dir)
+            write(injury_rows(spark, days[number - 1]), number - 1)
+        write(injury_rows(spark, rows), number)
+        sizes.append(spark.read.parquet(alerts.lines_before(spark, lines_dir, number + 1)).count())
+    write(injury_rows(spark, [(9999, "2025-11-02T05:40:00", "Doe, Jo", "T", "M", "11/30/2025", "Doubtful", "Rest")]), 30)
+    assert max(sizes[6:]) <= max(sizes[:6]) + 5
+    assert len(os.listdir(lines_dir)) <= 8
+    raw = injury_rows(spark, [row for rows in days for row in rows])
+    want = watchlist.status_alerts(watchlist.poll_snapshots(raw, names))
+    sent = {(r.PlayerName, r.poll_time): r.CurrentStatus for r in spark.read.parquet(outbox).collect()}
+    assert spark.read.parquet(outbox).count() == len(sent)
+    # what a late run takes back was sent before
+    expected = {(r.PlayerName, r.poll_time): r.CurrentStatus for r in want.collect()}
+    assert expected.items() <= sent.items() and len(sent) <= len(expected) + len(late)
+    assert ("Roe, Al", "Available") in {(name, status) for (name, _), status in sent.items()}
