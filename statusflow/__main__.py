@@ -27,6 +27,7 @@ from statusflow.plans import (
     news,
     outlook,
     replication,
+    retention,
     stats_api,
     watchlist,
 )
@@ -87,6 +88,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "refresh_news_board": flows.refresh_news_board,
     "unlanded_report_lines": flows.unlanded_report_lines,
     "replicate_landing_zone": replication.replicate_landing_zone,
+    "apply_retention": retention.apply_retention,
     "game_outlook": outlook.game_outlook,
     "results_without_player": gamelogs.results_without_player,
     "watchlist_name_matches": watchlist.watchlist_name_matches,

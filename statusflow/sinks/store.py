@@ -9,11 +9,14 @@ restarted driver see the same tables.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statusflow.sinks.journal import path_and_files
+
 STORE_SETTING = "spark.statusflow.store.dir"
 
 
@@ -74,6 +77,23 @@ def current_table(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{folder}")
 
 
+def replaced_folders(spark: SparkSession, location: str, before: datetime) -> list[str]:
+    """Folders of versions that were replaced earlier than ``before`` (a time with a zone),
+    for the store's own clean-up.  The current version is never among them; a version is
+    read until the next one is there, so that one's time counts."""
+    versions = read_if_exists(spark, f"{location}/versions")
+    if versions is None:
+        return []
+    folders = [r.folder for r in versions.orderBy("version").collect()]  # one row per refresh
+    out = []
+    for folder, successor in zip(folders, folders[1:]):
+        path, files = path_and_files(spark, f"{location}/{successor}")
+        there = files.exists(path_and_files(spark, f"{location}/{folder}")[0])
+        if there and files.getFileStatus(path).getModificationTime() < before.timestamp() * 1000:
+            out.append(f"{location}/{folder}")
+    return out
+
+
 def append_table(
     df: DataFrame, location: str, partition_by: list[str] | None = None
 ) -> None:
