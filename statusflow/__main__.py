@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statusflow.plans import (
     catalog,
+    chances,
     flows,
     gamelogs,
     history,
@@ -90,6 +91,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "replicate_landing_zone": replication.replicate_landing_zone,
     "apply_retention": retention.apply_retention,
     "game_outlook": outlook.game_outlook,
+    "play_chance": chances.play_chance,
     "results_without_player": gamelogs.results_without_player,
     "watchlist_name_matches": watchlist.watchlist_name_matches,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statusflow.functions.columns import calendar_date, descending_text
@@ -71,6 +71,35 @@ FROM injured GROUP BY PlayerName, spell
 """
 
 
+def report_day() -> Column:
+    """The day that ``GameDate`` (MM/dd/yyyy) names, or NULL."""
+    return F.when(
+        F.col("GameDate").rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), calendar_date("GameDate")
+    )
+
+
+def game_day() -> Column:
+    """The day of a game log's ``GAME_DATE``, or NULL."""
+    return F.when(
+        F.col("GAME_DATE").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T00:00:00$"),
+        F.substring("GAME_DATE", 1, 10).try_cast("date"),
+    )
+
+
+def known_names(players: DataFrame) -> DataFrame:
+    """``id`` and ``PlayerName`` as reports write it, ``Last, First``."""
+    return players.select(
+        "id", F.concat("last_name", F.lit(", "), "first_name").alias("PlayerName")
+    )
+
+
+def played_days(players: DataFrame, games: DataFrame) -> DataFrame:
+    """``PlayerName`` and ``day`` of every game day with a line of a player of that name."""
+    days = games.select(F.col("PLAYER_ID").alias("id"), game_day().alias("day")).distinct()
+    played = known_names(players).join(days, "id").select("PlayerName", "day").distinct()
+    return played.withColumn("played", F.lit(1))
+
+
 def listed_and_played(raw: DataFrame, players: DataFrame, games: DataFrame) -> DataFrame:
     """Per last reported status: the games for which known players were listed, and how many
     of those they played.  Games after the newest game log are left out.  A report names a
@@ -82,26 +111,11 @@ def listed_and_played(raw: DataFrame, players: DataFrame, games: DataFrame) -> D
         [ENQUEUED, "seq", F.coalesce(descending_text("CurrentStatus"), F.lit("H"))],
         ["CurrentStatus"],
     )
-    report_day = F.when(
-        F.col("GameDate").rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), calendar_date("GameDate")
-    )
-    game_day = F.when(
-        F.col("GAME_DATE").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T00:00:00$"),
-        F.substring("GAME_DATE", 1, 10).try_cast("date"),
-    )
-    played_days = games.select(F.col("PLAYER_ID").alias("id"), game_day.alias("day")).distinct()
-    names = players.select(
-        "id", F.concat("last_name", F.lit(", "), "first_name").alias("PlayerName")
-    )
-    played = (
-        names.join(played_days, "id").select("PlayerName", "day").distinct()
-        .withColumn("played", F.lit(1))
-    )
     listed = (
-        last.withColumn("day", report_day)
-        .where(F.col("day") <= games.agg(F.max(game_day)).scalar())
-        .join(names, "PlayerName", "left_semi")
-        .join(played, ["PlayerName", "day"], "left")
+        last.withColumn("day", report_day())
+        .where(F.col("day") <= games.agg(F.max(game_day())).scalar())
+        .join(known_names(players), "PlayerName", "left_semi")
+        .join(played_days(players, games), ["PlayerName", "day"], "left")
     )
     return (
         listed.groupBy("CurrentStatus")
