@@ -54,14 +54,18 @@ def listed_cases(raw: DataFrame, players: DataFrame, games: DataFrame) -> DataFr
 def leaning(wider: Column) -> Column:
     """Share of a group's cases that played, with ``wider``, the share of the group around it,
     counted as :data:`LEANING` further cases."""
-    return (F.sum(F.col("played").cast("int")) + LEANING * wider) / (F.count(F.lit(1)) + LEANING)
+    return (F.sum("n_played") + LEANING * wider) / (F.sum("n") + LEANING)
 
 
 def chances(cases: DataFrame, learnt: DataFrame) -> DataFrame:
     """``cases`` with their ``chance`` to play, by what became of the ``learnt`` ones."""
     every = F.coalesce(learnt.agg(F.avg(F.col("played").cast("int"))).scalar(), F.lit(0.5))
-    by_status = learnt.groupBy("status").agg(leaning(every).alias("of_status"))
-    by_kind = learnt.join(by_status, "status").groupBy("status", "kind").agg(leaning(F.first("of_status")).alias("of_kind"))
+    # counted before anything meets: most cases share one status
+    counts = learnt.groupBy("status", "kind").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("played").alias("n_played")
+    )
+    by_status = counts.groupBy("status").agg(leaning(every).alias("of_status"))
+    by_kind = counts.join(by_status, "status").groupBy("status", "kind").agg(leaning(F.first("of_status")).alias("of_kind"))
     expected = learnt.join(by_kind, ["status", "kind"])
     own = (F.sum(F.col("played").cast("int")) + LEANING) / (F.sum("of_kind") + LEANING)
     by_player = expected.groupBy("PlayerName").agg(own.alias("own"))
