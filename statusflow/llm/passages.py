@@ -29,7 +29,7 @@ WIDTH = PASSAGE - STRETCH + 1
 TOGETHER = 4000
 #: Distances at which the passages of large files are filed anew: the second time each alone.
 SPLITS = (25, 1)
-FILED = "file long, whole long, text_key long, place long"
+FILED = "file long, whole long, text_key long, place long, beside long"
 
 
 def smallest(codes: np.ndarray, width: int) -> np.ndarray:
@@ -56,6 +56,17 @@ def segments(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     return stretches[at[first]], whole, first, n, at[first]
 
 
+def neighbours(whole: np.ndarray) -> pa.Array:
+    """For each segment of a text whose hash is below those of both neighbours: a hash of
+    the two.  NULL for the others, so never for two segments in a row."""
+    out, low = np.zeros(len(whole), np.uint64), np.zeros(len(whole), bool)
+    if len(whole) > 2:
+        left, own, right = whole[:-2], whole[1:-1], whole[2:]
+        low[1:-1] = (own < left) & (own < right)
+        out[1:-1] = mixed(mixed(left) + right)
+    return pa.array(out.view(np.int64), mask=~low)
+
+
 def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, keys = batch["text"].to_pylist(), batch["text_key"].to_numpy()
@@ -64,9 +75,10 @@ def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if found:
                 file, whole, start, n, at = (np.concatenate(x) for x in zip(*(s for _, s in found)))
                 owner = np.repeat(keys[[i for i, _ in found]], [len(s[0]) for _, s in found])
+                beside = pa.concat_arrays([neighbours(s[1]) for _, s in found])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(file.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(owner), pa.array(start << 16 | n << 8 | at - start)],
-                    ["file", "whole", "text_key", "place"],
+                    [pa.array(file.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(owner), pa.array(start << 16 | n << 8 | at - start), beside],
+                    ["file", "whole", "text_key", "place", "beside"],
                 )
 
 
@@ -232,8 +244,8 @@ def _refile(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.RecordB
             file = mixed(rolling.of(stretch, stretch + PASSAGE + 1 - step) + np.uint64(step))
             whole = mixed(rolling.of(start, start + n - 1 + PASSAGE) + n.astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(file.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(np.full(len(n), key)), pa.array(start << 16 | n << 8 | at - start)],
-                ["file", "whole", "text_key", "place"],
+                [pa.array(file.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(np.full(len(n), key)), pa.array(start << 16 | n << 8 | at - start), pa.nulls(len(n), pa.int64())],
+                ["file", "whole", "text_key", "place", "beside"],
             )
 
 
@@ -241,6 +253,9 @@ def judged_segments(filed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame
     """Segments with an equal one elsewhere (``text_key``, ``place``), and one of each kind
     from the files that hold several ``kinds``.
 
+    A kind that always stands between the same two others is left out of the first: these
+    are as frequent, so they are named, and together they cover every byte of it.
+
     Files and kinds are counted before rows meet, and the counts are stored, so that Spark
     can split the join of a file that holds a large part of all segments.
     """
@@ -248,10 +263,14 @@ def judged_segments(filed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame
     files = stored(filed.groupBy("file").count().where("count > 1").select("file"), f"{folder}/files")
     shared = stored(filed.join(files, "file", "left_semi"), f"{folder}/shared")
     kinds = stored(
-        shared.groupBy("file", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "place")).alias("one")),
+        shared.groupBy("file", "whole").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min(F.struct("text_key", "place")).alias("one"),
+            ((F.count("beside") == F.count(F.lit(1))) & (F.min("beside") == F.max("beside"))).alias("covered"),
+        ),
         f"{folder}/kinds",
     )
-    equal = shared.join(kinds.where("n > 1"), ["file", "whole"], "left_semi").select("text_key", "place").distinct()
+    equal = shared.join(kinds.where("n > 1 and covered is not true"), ["file", "whole"], "left_semi").select("text_key", "place").distinct()
     several = stored(kinds.groupBy("file").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), f"{folder}/several")
     return equal, kinds.join(several, "file").select("file", "one.*", "kinds")
 
