@@ -22,6 +22,8 @@ from statusflow.llm.tokens import groups_of
 TRAINING_DOCS = 6000
 #: Lines of a training sequence; longer documents are several.
 TRAINING_LINES = 64
+#: Neighbouring lines of one document that the field learns from, at most.
+LONGEST = 16 * TRAINING_LINES
 #: Words of the windows whose repeats within a text are counted.
 WINDOW = 8
 STEPS = 300
@@ -185,8 +187,11 @@ def scores(field: Field, texts: list[str | None]) -> np.ndarray:
 def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> Field:
     """Learn from the documents named in ``labels`` (``doc_id``, ``quality`` 1 or 0), a
     random choice of ``most`` of them where there are more.  Rows with a NULL are left out.
+    Of rows that repeat a ``doc_id`` one counts, and of a document with more than
+    :data:`LONGEST` lines so many from its middle, which bounds what the driver gets.
     Without any labelled document every text scores 0.5."""
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).dropna()
+    known = known.groupBy("doc_id").agg(F.min("quality").alias("quality"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,15 +200,21 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> Field:
             for first, last in groups_of(texts, 1_000_000):
                 features, doc, _ = line_features(texts[first:last])
                 cuts = np.searchsorted(doc, np.arange(1, last - first))
-                rows = [x.tobytes() for x in np.split(features, cuts)]
+                rows = []
+                for lines in np.split(features, cuts):
+                    skipped = max(0, len(lines) - LONGEST) // 2
+                    rows.append(lines[skipped : skipped + LONGEST].tobytes())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows, pa.binary()), batch["quality"].slice(first, last - first)],
-                    ["lines", "quality"],
+                    [batch["doc_id"].slice(first, last - first), pa.array(rows, pa.binary()), batch["quality"].slice(first, last - first)],
+                    ["doc_id", "lines", "quality"],
                 )
 
     # at most `most` rows, so they can go to every executor
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality")
-    table = rows.mapInArrow(featured, "lines binary, quality int").toArrow()
+    rows = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
+    lines = rows.select("doc_id", "text", "quality").mapInArrow(featured, "doc_id long, lines binary, quality int")
+    table = lines.groupBy("doc_id").agg(F.min("lines").alias("lines"), F.min("quality").alias("quality")).toArrow()
+    # in one order, so that reruns learn the same
+    table = table.sort_by("doc_id")
     width = line_features([""])[0].shape[1]
     documents = [
         (np.frombuffer(lines, np.float32).reshape(-1, width), quality)

@@ -3,7 +3,7 @@
 A cascade: on a sample of the documents each rule's cost and share of rejected documents
 are measured, the rules are put in order of rejection per cost, and each document is
 tested until the first rule rejects it.  The order changes how fast the answer comes,
-never the answer.
+never the answer, so the result does not name the rule.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from statusflow.llm.text import let, words
 #: Words of a window in the count of repeated words.
 WINDOW = 8
 SYMBOLS = "[^#*$%&|<>]+"
-#: Share of documents on which costs and rejections are measured.
-SAMPLE = 0.01
+#: Documents on which costs and rejections are measured, about.
+SAMPLE = 5000
 
 
 @dataclass(frozen=True)
@@ -54,25 +54,33 @@ def standard_rules() -> list[Rule]:
     ]
 
 
-def ordered_rules(docs: DataFrame, rules: list[Rule], share: float = SAMPLE) -> list[Rule]:
-    """``rules`` by documents rejected per second, measured on a random ``share`` of
-    ``docs``.  With no sampled document the given order stays."""
-    spark = docs.sparkSession
-    sample = stored(docs.sample(share, seed=1), shared_folder(spark, "rule-sample"))
-    gain = {}
-    for rule in [rules[0], *rules]:  # the first run only warms up
+def ordered_rules(docs: DataFrame, rules: list[Rule], sample: int = SAMPLE) -> list[Rule]:
+    """``rules`` by documents rejected per second, measured on about ``sample`` random
+    documents of ``docs``, however many there are.  A rule's seconds are those beyond a job
+    that only reads the texts.  With no sampled document the given order stays."""
+    share = min(1.0, sample / max(docs.count(), 1))
+    texts = stored(docs.sample(share, seed=1), shared_folder(docs.sparkSession, "rule-sample"))
+
+    def measured(value: Column) -> tuple[int, float]:
         began = time.perf_counter()
-        rejected = sample.agg(F.sum(rule.rejects.cast("int"))).first()[0]
-        gain[rule.name] = (rejected or 0) / (time.perf_counter() - began)
+        total = texts.agg(F.sum(value.cast("int"))).first()[0]
+        return total or 0, time.perf_counter() - began
+
+    measured(rules[0].rejects)  # the first run only warms up
+    _, reading = measured(F.length("text") < 0)
+    gain = {}
+    for rule in rules:
+        rejected, seconds = measured(rule.rejects)
+        gain[rule.name] = rejected / max(seconds - reading, 1e-3)
     return sorted(rules, key=lambda rule: -gain[rule.name])
 
 
-def first_rejection(rules: list[Rule]) -> Column:
-    """Name of the first of ``rules`` that rejects a document, else NULL; later rules are
-    not computed for it."""
-    verdict = F.lit(None).cast("string")
+def rejected(rules: list[Rule]) -> Column:
+    """Whether one of ``rules`` rejects a document; those after the first that does are not
+    computed for it."""
+    verdict = F.lit(False)
     for rule in reversed(rules):
-        verdict = F.when(rule.rejects, F.lit(rule.name)).otherwise(verdict)
+        verdict = F.when(rule.rejects, True).otherwise(verdict)
     return verdict
 
 
@@ -137,18 +145,16 @@ def text_figures(docs: DataFrame) -> DataFrame:
     )
 
 
-def judged(docs: DataFrame, rules: list[Rule] | None = None, share: float = SAMPLE) -> DataFrame:
+def judged(docs: DataFrame, rules: list[Rule] | None = None, sample: int = SAMPLE) -> DataFrame:
     """Figures and verdict of every document: ``base_failed`` (too short, or made of
-    repeated passages), ``rejected_by`` (the rule of the cascade that dropped it, NULL
-    for none or when the base rules did) and ``kept``."""
+    repeated passages) and ``kept`` (neither that nor rejected by a rule of the cascade)."""
     docs = docs.select("doc_id", "text")
-    ordered = ordered_rules(docs, rules or standard_rules(), share)
+    ordered = ordered_rules(docs, standard_rules() if rules is None else rules, sample)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (
         text_figures(docs)
         .withColumn("base_failed", failed)
-        .withColumn("rejected_by", F.when(~F.col("base_failed"), first_rejection(ordered)))
-        .withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
+        .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(~rejected(ordered)))
         .drop("text")
     )
 

@@ -138,8 +138,8 @@ def write_token_files(
     docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2
 ) -> DataFrame:
     """Write the ids of ``docs`` (``doc_id``, ``text``) in ascending ``doc_id`` order
-    (NULL first), ``end_id`` after each document, as token files in ``folder``; NULL and
-    empty texts are the end id alone.
+    (NULL first; rows that repeat a ``doc_id`` by text), ``end_id`` after each document, as
+    token files in ``folder``; NULL and empty texts are the end id alone.
 
     Returns one row per file: ``path``, ``place`` (files in this order hold the corpus in
     order) and ``n_ids``.  A task that is run again writes another file, and only the
@@ -165,7 +165,7 @@ def write_token_files(
             )
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
-    files = ordered.sortWithinPartitions("doc_id").mapInArrow(
+    files = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(
         write, "path string, place long, n_ids long"
     )
     return stored(files, f"{folder}/files")

@@ -29,6 +29,8 @@ LEAST_SHARED = 1000
 #: (or one record).
 GAP = 64 << 10
 READ_BYTES = 8 << 20
+#: Bytes of records that a reading task fetches, about; fewer where cores would stand idle.
+TASK_BYTES = 128 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = "path string, offset long, length long, url string, digest string, page_id long"
 RECORDS = (
@@ -136,7 +138,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 def read_records(index: DataFrame) -> DataFrame:
     """The records that the rows of ``index`` name, read in file order with neighbouring
-    records fetched together."""
+    records fetched together.  The index is small, so the number of tasks follows the bytes
+    of the records it names."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary())
@@ -167,7 +170,10 @@ def read_records(index: DataFrame) -> DataFrame:
                 first = last
 
     places = index.select("path", "offset", "length")
-    ordered = places.repartitionByRange("path", "offset").sortWithinPartitions("path", "offset")
+    total = places.agg(F.sum("length")).first()[0] or 0
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    tasks = 1 + max(total // TASK_BYTES, min(cores, total // READ_BYTES))
+    ordered = places.repartitionByRange(tasks, "path", "offset").sortWithinPartitions("path", "offset")
     return ordered.mapInArrow(read, RECORDS)
 
 

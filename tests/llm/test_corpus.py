@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 import zlib
@@ -72,7 +73,7 @@ def test_mix_reaches_its_targets(spark, docs):
 
 
 def test_rule_figures(spark, docs, rows):
-    got = {r.doc_id: r for r in quality_rules.judged(docs, share=1.0).collect()}
+    got = {r.doc_id: r for r in quality_rules.judged(docs).collect()}
     for doc_id, text, *_ in rows:
         words = WORDS.findall(text or "")
         windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
@@ -82,6 +83,27 @@ def test_rule_figures(spark, docs, rows):
         r = got[doc_id]
         assert (r.n_words, r.word_chars) == (len(words), sum(map(len, words)))
         assert (r.n_repeat_words, r.n_dup_lines) == (len(again), len(lines) - len(set(lines)))
+        assert r.n_symbols == len(re.findall("[#*$%&|<>]", text or ""))
+        assert r.base_failed == (len(words) < 20 or 100 * len(again) > 30 * len(words))
+
+
+def test_rules_reject_whatever_their_order(spark):
+    """Made-up texts, each against one rule at most."""
+    plain = "some plain words that say nothing at all but are long enough for the rules "
+    numbered = " ".join(f"word{i}x" for i in range(30))
+    texts = {
+        plain + numbered: True,
+        (plain + numbered).upper(): False,
+        plain + numbered + " # * $ % & |": False,
+        plain + " ".join(str(10**9 + i) for i in range(30)): False,
+        "\n".join(["a b c", "d e f", plain, *["a b c", "d e f"] * 4]): False,
+        "too short": False,
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for rules in (quality_rules.standard_rules(), quality_rules.standard_rules()[::-1]):
+        got = {r.doc_id: r.kept for r in quality_rules.judged(df, rules).collect()}
+        assert [got[i] for i in range(len(texts))] == list(texts.values())
+    assert all(r.kept == (not r.base_failed) for r in quality_rules.judged(df, rules[:1], sample=0).where("doc_id in (0, 1, 5)").collect())
 
 
 def test_repeated_words_within_a_text(spark):
@@ -108,6 +130,23 @@ def test_passages_are_removed_as_by_brute_force(spark, docs, rows):
         assert Counter(map(tuple, got.select(*names).collect())) == want
 
 
+def test_a_long_passage_in_different_surroundings(spark):
+    """Made-up texts with a passage of many segments, whole, cut short or twice in a row."""
+    rng = random.Random(8)
+    passage = prose(rng, 400)
+    parts = [passage, passage, passage[:1200], passage[700:], passage * 2, passage[300:900] + passage[1000:]]
+    texts = [f"{prose(rng, 50)}{part}{prose(rng, 50)}" for part in parts]
+    texts += ["z" * 5000, "ab" * 3000]
+    often = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    want = {}
+    for doc_id, t in enumerate(texts):
+        gone = sorted({j for i in range(len(t) - 199) if often[t[i : i + 200]] > 1 for j in range(i, i + 200)})
+        want[doc_id] = (len(gone), sum(b - a > 1 for a, b in zip([-2, *gone], gone)))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = passages.without_repeats(df).select("row.doc_id", "n_removed", "n_spans").collect()
+    assert {r.doc_id: (r.n_removed, r.n_spans) for r in got} == want
+
+
 def test_a_common_line_between_different_texts(spark):
     """Made-up texts that share a line of 120 or 190 bytes, and some of them more."""
     rng = random.Random(5)
@@ -259,7 +298,21 @@ def test_archives_give_pages_back(spark, tmp_path):
         1: ("revisit", 5), 2: ("revisit", 5), 5: ("response", None)
     }
     assert got[1].payload_bytes == len(page.encode()) and bytes(got[5].payload).decode() == page
+    for page_id, _, html in rows:
+        r, payload = got[page_id], (html or "").encode()
+        assert (r.payload_bytes, r.payload_digest) == (len(payload), hashlib.sha1(payload).hexdigest())
     assert warc.read_records(index.where("page_id = 3")).count() == 1
+    assert warc.read_records(index.limit(0)).count() == 0
+
+
+def test_many_tasks_read_many_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "TASK_BYTES", 2000)
+    pages = spark.range(200).selectExpr("id as page_id", "'u' as url", "sha2(string(id), 512) as html")
+    index = warc.write_archives(pages, str(tmp_path))
+    records = warc.read_records(index)
+    tasks = records.rdd.getNumPartitions()
+    assert tasks >= index.agg({"length": "sum"}).first()[0] // 2000
+    assert records.where("payload_digest = sha1(payload)").count() == 200
 
 
 def test_lists_in_force_at_the_fetch(spark):
@@ -322,6 +375,34 @@ def test_quality_on_documents_held_out(spark, sf01):
         assert sum(own) >= least * len(own)
 
 
+def test_marginals_as_by_enumeration():
+    """The probability of each line to be good, summed over all labellings of short chains."""
+    rng = np.random.default_rng(4)
+    field = line_crf.Field(3)
+    field.pairs = rng.normal(size=(2, 2))
+    lengths = np.array([1, 3, 5])
+    evidence = rng.normal(size=(3, 5))
+    got, _ = field.marginals(evidence, lengths)
+    for row, n in enumerate(lengths):
+        total, good = 0.0, np.zeros(n)
+        for labels in itertools.product((0, 1), repeat=int(n)):
+            steps = sum(field.pairs[a, b] for a, b in zip(labels, labels[1:]))
+            weight = np.exp(evidence[row, :n] @ labels + steps)
+            total, good = total + weight, good + weight * np.array(labels)
+        assert np.allclose(got[row, :n], good / total)
+
+
+def test_training_takes_one_row_of_an_id_and_a_bounded_stretch(spark, monkeypatch):
+    """Made-up documents: one with very many lines, one whose rows repeat."""
+    seen = []
+    monkeypatch.setattr(line_crf, "trained", seen.extend)
+    texts = [(1, "line\n" * 5000), (2, "a\nb"), (2, "a\nb"), (3, "no label"), (None, "x")]
+    docs = spark.createDataFrame(texts, "doc_id int, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 1), (2, 1), (4, 1), (None, 1)], "doc_id int, quality int")
+    line_crf.fit(docs, labels)
+    assert [(len(lines), quality) for lines, quality in seen] == [(line_crf.LONGEST, 0), (2, 1)]
+
+
 def test_quality_of_odd_texts(docs):
     field = line_crf.trained([(line_crf.line_features([t])[0], q) for t, q in (("good text", 1), ("### $$$", 0), ("", 0))])
     got = line_crf.scored(docs, field).collect()
