@@ -25,6 +25,8 @@ from statusflow.llm.tokens import groups_of
 #: Bytes of a passage, and of the stretches of which the smallest names its file.
 PASSAGE, STRETCH = 200, 50
 WIDTH = PASSAGE - STRETCH + 1
+#: Passages of a text that are hashed at once; a longer text is worked through in parts.
+PART = 1 << 20
 #: Segments sorted together, about; files with more are split first.
 TOGETHER = 4000
 #: Distances at which the passages of large files are filed anew: the second time each alone.
@@ -67,11 +69,19 @@ def neighbours(whole: np.ndarray) -> pa.Array:
     return pa.array(out.view(np.int64), mask=~low)
 
 
-def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def segments_by_part(text: bytes, part: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """:func:`segments` of every ``part`` passages of ``text``.  A segment that goes on in the
+    next part is two, so its twins elsewhere are of another kind and sorting finds them."""
+    for begin in range(0, len(text) - PASSAGE + 1, part):
+        file, whole, first, n, at = segments(text[begin : begin + part + PASSAGE - 1])
+        yield file, whole, first + begin, n, at + begin
+
+
+def _file(batches: Iterator[pa.RecordBatch], part: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, keys = batch["text"].to_pylist(), batch["text_key"].to_numpy()
         for first, last in groups_of(texts, 2_000_000):
-            found = [(i, segments(x)) for i in range(first, last) if len(x := (texts[i] or "").encode()) >= PASSAGE]
+            found = [(i, s) for i in range(first, last) for s in segments_by_part((texts[i] or "").encode(), part)]
             if found:
                 file, whole, start, n, at = (np.concatenate(x) for x in zip(*(s for _, s in found)))
                 owner = np.repeat(keys[[i for i, _ in found]], [len(s[0]) for _, s in found])
@@ -229,24 +239,29 @@ def _refile(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.RecordB
     of ``PASSAGE + 1 - step`` bytes that lies a whole number of ``step`` before the shared one.
     Twins lie at the same distance from the shared stretch, so they meet again."""
     for batch in batches:
-        for key, text, wanted in zip(*(batch[c].to_pylist() for c in ("text_key", "text", "wanted"))):
-            rolling = Rolling(np.frombuffer(text.encode(), np.uint8))
-            place = np.array([segment["place"] for segment in wanted])
-            n = place >> 8 & 255
-            owner = np.repeat(np.arange(len(n)), n)
-            at = ((place >> 16) + (place & 255))[owner]
-            passage = (place >> 16)[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
-            steps = (at - passage) // step
-            first = np.flatnonzero(np.diff(owner * 256 + steps, prepend=-1))
-            n = np.diff(first, append=len(owner))
-            start, at = passage[first], at[first]
-            stretch = at - steps[first] * step
-            file = mixed(rolling.of(stretch, stretch + PASSAGE + 1 - step) + np.uint64(step))
-            whole = mixed(rolling.of(start, start + n - 1 + PASSAGE) + n.astype(np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(file.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(np.full(len(n), key)), pa.array(start << 16 | n << 8 | at - start), pa.nulls(len(n), pa.int64())],
-                ["file", "whole", "text_key", "place", "beside"],
-            )
+        for key, text, every in zip(*(batch[c].to_pylist() for c in ("text_key", "text", "wanted"))):
+            data = text.encode()
+            for begin in range(0, len(every), TOGETHER):
+                place = np.array([segment["place"] for segment in every[begin : begin + TOGETHER]])
+                n, start = place >> 8 & 255, place >> 16
+                # the segments' bytes in a row; `shift` leads from there to their places
+                size = n - 1 + PASSAGE
+                rolling = Rolling(np.frombuffer(b"".join(data[a : a + k] for a, k in zip(start, size)), np.uint8))
+                shift = start - np.cumsum(size) + size
+                owner = np.repeat(np.arange(len(n)), n)
+                at = (start + (place & 255) - shift)[owner]
+                passage = (start - shift)[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+                steps = (at - passage) // step
+                first = np.flatnonzero(np.diff(owner * 256 + steps, prepend=-1))
+                n = np.diff(first, append=len(owner))
+                start, at, shift = passage[first], at[first], shift[owner[first]]
+                stretch = at - steps[first] * step
+                file = mixed(rolling.of(stretch, stretch + PASSAGE + 1 - step) + np.uint64(step))
+                whole = mixed(rolling.of(start, start + n - 1 + PASSAGE) + n.astype(np.uint64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(file.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(np.full(len(n), key)), pa.array(start + shift << 16 | n << 8 | at - start), pa.nulls(len(n), pa.int64())],
+                    ["file", "whole", "text_key", "place", "beside"],
+                )
 
 
 def judged_segments(filed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -275,7 +290,7 @@ def judged_segments(filed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame
     return equal, kinds.join(several, "file").select("file", "one.*", "kinds")
 
 
-def repeated_spans(docs: DataFrame, most: int = TOGETHER) -> DataFrame:
+def repeated_spans(docs: DataFrame, most: int = TOGETHER, part: int = PART) -> DataFrame:
     """``text_key`` and ``spans`` (start and end in bytes, maybe overlapping) of all repeated
     passages of the texts in ``docs``, which has ``text_key``, a hash of ``text``.
 
@@ -290,7 +305,7 @@ def repeated_spans(docs: DataFrame, most: int = TOGETHER) -> DataFrame:
         wanted = segments_.groupBy("text_key").agg(F.collect_list(F.struct("file", "place")).alias("wanted"))
         return texts.join(wanted, "text_key").select("text_key", "text", "wanted")
 
-    filed = docs.select("text_key", "text").mapInArrow(_file, FILED)
+    filed = docs.select("text_key", "text").mapInArrow(partial(_file, part=part), FILED)
     equal, different = judged_segments(filed, f"{folder}/{STRETCH}")
     covered, sortable = [equal], [different.where(F.col("kinds") <= most)]
     for step in SPLITS:
@@ -340,18 +355,19 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def without_repeats(docs: DataFrame, most: int = TOGETHER) -> DataFrame:
+def without_repeats(docs: DataFrame, most: int = TOGETHER, part: int = PART) -> DataFrame:
     """Take every byte that lies in a passage of :data:`PASSAGE` bytes found elsewhere, all
     occurrences alike, judged on the texts as they are given.
 
     Returns ``row`` (the other columns of ``docs``), ``n_bytes``, ``n_removed``,
     ``n_spans``, ``kept_sha256`` and ``kept_text``.  A NULL text is empty and stays NULL.
-    At most about ``most`` segments are sorted together.
+    At most about ``most`` segments are sorted together, and ``part`` passages of a text hashed
+    together.
     """
     # texts are large: none travels twice
     others = [F.lit(None).cast("int").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]
     keyed = docs.select(F.struct(*others).alias("row"), F.xxhash64("text").alias("text_key"), F.col("text"))
-    spans = repeated_spans(keyed, most)
+    spans = repeated_spans(keyed, most, part)
     kind = keyed.schema["row"].dataType.simpleString()
     return (
         keyed.join(spans, "text_key", "left")

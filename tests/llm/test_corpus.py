@@ -6,11 +6,13 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from statusflow.llm import (
@@ -125,8 +127,9 @@ def test_passages_are_removed_as_by_brute_force(spark, docs, rows):
         runs = int(np.count_nonzero(np.diff(gone.astype(int)) == 1) + gone[0])
         want[doc_id, len(x), int(gone.sum()), runs, hashlib.sha256(rest).hexdigest()] += 1
     names = ["row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
-    for most in (passages.TOGETHER, 1):  # with 1, every file is split to the end
-        got = passages.without_repeats(docs, most)
+    # with 1, every file is split to the end; with 700, all but short texts are in parts
+    for most, part in ((passages.TOGETHER, passages.PART), (1, 700)):
+        got = passages.without_repeats(docs, most, part)
         assert Counter(map(tuple, got.select(*names).collect())) == want
 
 
@@ -143,8 +146,20 @@ def test_a_long_passage_in_different_surroundings(spark):
         gone = sorted({j for i in range(len(t) - 199) if often[t[i : i + 200]] > 1 for j in range(i, i + 200)})
         want[doc_id] = (len(gone), sum(b - a > 1 for a, b in zip([-2, *gone], gone)))
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = passages.without_repeats(df).select("row.doc_id", "n_removed", "n_spans").collect()
-    assert {r.doc_id: (r.n_removed, r.n_spans) for r in got} == want
+    for part in (passages.PART, 333):
+        got = passages.without_repeats(df, part=part).select("row.doc_id", "n_removed", "n_spans").collect()
+        assert {r.doc_id: (r.n_removed, r.n_spans) for r in got} == want
+
+
+def test_a_very_long_text_takes_little_memory():
+    """Filing 30 million made-up bytes takes less than 15 bytes for each, the text included."""
+    text = pa.array([np.random.default_rng(4).integers(97, 123, 30_000_000, np.uint8).tobytes().decode()])
+    batch = pa.RecordBatch.from_arrays([text, pa.array([1])], ["text", "text_key"])
+    tracemalloc.start()
+    n = sum(len(x) for x in passages._file(iter([batch]), passages.PART))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n > 100_000 and peak < 15 * 30_000_000
 
 
 def test_a_common_line_between_different_texts(spark):
