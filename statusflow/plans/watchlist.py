@@ -27,6 +27,7 @@ from statusflow.sinks.store import (
     replace_table,
     table_location,
 )
+from statusflow.sources.payloads import positional_rows
 from statusflow.sources.tables import read_table
 
 WATCHLIST_TABLE = "players_to_track_injuries"
@@ -41,6 +42,12 @@ def load_watchlist(spark: SparkSession, data_dir: str, location: str | None = No
     return replace_table(names, spark, WATCHLIST_TABLE, location)
 
 
+def import_watchlist(spark: SparkSession, lists: DataFrame, location: str | None = None) -> DataFrame:
+    """Replace the stored watchlist with lists saved as JSON rows (``[["name"], ...]`` in
+    column ``rows``), such as a table editor exports.  Text of another form adds no names."""
+    return replace_table(positional_rows(lists, "rows", ["PlayerName"]), spark, WATCHLIST_TABLE, location)
+
+
 LOAD_WATCHLIST_SQL = "SELECT PlayerName FROM watchlist"
 
 

@@ -21,14 +21,17 @@ def path_and_files(spark: SparkSession, location: str):
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def newest_record(spark: SparkSession, folder: str) -> tuple[int, dict | None]:
-    """The number and content of the newest record in ``folder``: 0 where there is none yet,
-    and no content while the record is being written."""
+def newest_record(
+    spark: SparkSession, folder: str, before: int | None = None
+) -> tuple[int, dict | None]:
+    """The number and content of the newest record in ``folder`` (of those ``before`` a
+    number): 0 where there is none yet, and no content while the record is being written."""
     path, files = path_and_files(spark, folder)
     if not files.exists(path):
         return 0, None
     names = [str(f.getPath().getName()) for f in files.listStatus(path)]
-    newest = max((int(name) for name in names if name.isdecimal()), default=0)
+    numbers = [int(name) for name in names if name.isdecimal()]
+    newest = max((n for n in numbers if before is None or n < before), default=0)
     if not newest:
         return 0, None
     stream = files.open(path_and_files(spark, f"{folder}/{newest:020d}")[0])
