@@ -61,3 +61,13 @@ def fold_change_batches(
         else:
             out.append(F.col(f"__row.{c}").alias(c))
     return agg.select(*out)
+
+
+def checked_batches(batches: DataFrame, key: Sequence[str], batch_col: str = "batch_id") -> DataFrame:
+    """One row per batch with the number of its ``rows`` and whether it is ``valid``: a batch
+    with two different rows for a key is not.  Only keys and fingerprints are shuffled."""
+    h = row_fingerprint([c for c in batches.columns if c not in (batch_col, *key)])
+    keys = batches.groupBy(batch_col, *key).agg(
+        F.count(F.lit(1)).alias("rows"), (F.min(h) == F.max(h)).alias("valid")
+    )
+    return keys.groupBy(batch_col).agg(F.sum("rows").alias("rows"), F.min("valid").alias("valid"))

@@ -93,10 +93,10 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*parts)
 
-    def merge(self, batch: DataFrame, number: int) -> None:
-        """Take up change batch ``number``.  Fails, and changes nothing, if the batch has two
-        different rows for a key."""
-        self.add(fold_change_batches(batch.select(*self.schema.names), self.key), [number])
+    def merge(self, batches: DataFrame, numbers: Sequence[int]) -> None:
+        """Take up change batches ``numbers``, whose rows are ``batches``.  Fails, and changes
+        nothing, if a key's newest batch among them has two different rows for it."""
+        self.add(fold_change_batches(batches.select(*self.schema.names), self.key), numbers)
 
     def add(self, rows: DataFrame, numbers: Sequence[int]) -> None:
         """Take up ``rows``, one per key, which change batches ``numbers`` lead to."""

@@ -121,6 +121,23 @@ def test_additions_are_tidied_and_a_failed_batch_changes_nothing(spark, tmp_path
     assert sorted_rows(gamelogs.merge_batches_incrementally(spark, batches(spark, rows), state)) == want
 
 
+def test_many_small_batches_need_few_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(gamelogs, "MERGED_ROWS", 20)
+    rows = [(n, p, "001", n, None) for n in range(1, 101) for p in (n % 7, None)]
+    # the failing batch's key comes again later, which doesn't excuse it
+    bad = rows + [(90, 8, "001", 1, None), (90, 8, "001", 2, None), (91, 8, "001", 3, None)]
+    state = str(tmp_path / "small")
+    with pytest.raises(Exception, match="two different rows"):
+        gamelogs.merge_batches_incrementally(spark, batches(spark, bad), state)
+    # 10, 10, 20, 40 and 9 batches; what comes before the failing one stays
+    version, record = newest_record(spark, f"{state}/journal")
+    assert record["batches"] == list(range(1, 90)) and version == 5
+    final = gamelogs.merge_batches_incrementally(spark, batches(spark, rows), state)
+    assert sorted_rows(final) == sorted_rows(fold_change_batches(batches(spark, rows), KEY))
+    # the other eleven take two merges
+    assert newest_record(spark, f"{state}/journal")[0] == 7
+
+
 def test_apply_and_inventory_on_tables(spark, sf001, tmp_path):
     keyed = gamelogs.apply_game_log_batches(spark, sf001, str(tmp_path / "keyed"))
     inventory = gamelogs.change_batch_inventory(spark, sf001)
