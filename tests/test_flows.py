@@ -54,6 +54,26 @@ def test_mirror_keeps_newest_load_and_fails_alone(spark):
     assert sorted_rows(current_table(spark, stored).select("PLAYER_ID", "ADDED")) == [(1, "x"), (2, None)]
 
 
+def test_mirror_keeps_many_small_batches_in_few_files(spark):
+    season = {"Season": "2025-26", "SeasonType": "Regular Season"}
+    # made-up captures, each with two games of its player and one that all of them have
+    table = [
+        ("playergamelogs", season, ts(f"2026-01-01T00:{n:02}:00"),
+         response([["2025-26", n, "001", n], ["2025-26", n, "002", n], ["2025-26", 99, "001", n]]))
+        for n in range(60)
+    ]
+    data_dir = new_data_dir()
+    schema = "endpoint STRING, params MAP<STRING, STRING>, fetched_at TIMESTAMP, body STRING"
+    write_table(spark.createDataFrame(table, schema), data_dir, "api_responses")
+    keyed = flows.mirror_game_logs(spark, data_dir, f"{data_dir}/run", f"{data_dir}/stored")
+    assert keyed.count() == 121 and keyed.where("PLAYER_ID = 99").first().PTS == 59
+    batches = spark.read.parquet(f"{data_dir}/run/batches")
+    # every batch is whole in one file
+    places = batches.withColumn("file", F.input_file_name()).groupBy("batch_id", "file").count()
+    assert [r["count"] for r in places.collect()] == [3] * 60
+    assert len(batches.inputFiles()) <= 8
+
+
 def test_mirror_without_any_usable_load(spark):
     data_dir = new_data_dir()
     schema = "endpoint STRING, params MAP<STRING, STRING>, fetched_at TIMESTAMP, body STRING"
