@@ -115,9 +115,11 @@ def links(shingles: np.ndarray, starts: np.ndarray, percent: int) -> list[tuple[
         both = np.add.reduceat(marked[codes], starts, dtype=np.int64)
         marked[own] = False
         near = np.flatnonzero(100 * both >= percent * (sizes + sizes[leader] - both))
-        new = near[group[near] != group[leader]]
-        out += [(leader, int(i)) for i in new]
-        group[np.isin(group, group[new])] = group[leader]
+        groups, first = np.unique(group[near], return_index=True)
+        new = groups != group[leader]
+        # one link joins a whole group, so there are fewer links than sets
+        out += [(leader, int(i)) for i in near[first[new]]]
+        group[np.isin(group, groups[new])] = group[leader]
         waiting = waiting[waiting != leader]
         often = np.bincount(group[waiting], minlength=n)
         others = waiting[group[waiting] != often.argmax()]

@@ -31,7 +31,7 @@ PART = 1 << 20
 TOGETHER = 4000
 #: Distances at which the passages of large files are filed anew: the second time each alone.
 SPLITS = (25, 1)
-FILED = "file long, whole long, text_key long, place long, beside long"
+FILED = "file long, whole long, text_key long, place long, beside long, again long"
 
 
 def smallest(codes: np.ndarray, width: int) -> np.ndarray:
@@ -58,23 +58,29 @@ def segments(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     return stretches[at[first]], whole, first, n, at[first]
 
 
-def neighbours(whole: np.ndarray) -> pa.Array:
+def neighbours(whole: np.ndarray, again: np.ndarray) -> pa.Array:
     """For each segment of a text whose hash is below those of both neighbours: a hash of
-    the two.  NULL for the others, so never for two segments in a row."""
+    the two.  NULL for the others, so never for two segments in a row, and for those that
+    come ``again``."""
     out, low = np.zeros(len(whole), np.uint64), np.zeros(len(whole), bool)
     if len(whole) > 2:
         left, own, right = whole[:-2], whole[1:-1], whole[2:]
-        low[1:-1] = (own < left) & (own < right)
+        low[1:-1] = (own < left) & (own < right) & (again[1:-1] == 0)
         out[1:-1] = mixed(mixed(left) + right)
     return pa.array(out.view(np.int64), mask=~low)
 
 
 def segments_by_part(text: bytes, part: int) -> Iterator[tuple[np.ndarray, ...]]:
     """:func:`segments` of every ``part`` passages of ``text``.  A segment that goes on in the
-    next part is two, so its twins elsewhere are of another kind and sorting finds them."""
+    next part is two, so its twins elsewhere are of another kind and sorting finds them.
+
+    A phrase said over and over gives equal segments in a row.  Only the first of them is
+    returned, and last the distance from it to the last one, 0 for a segment alone."""
     for begin in range(0, len(text) - PASSAGE + 1, part):
         file, whole, first, n, at = segments(text[begin : begin + part + PASSAGE - 1])
-        yield file, whole, first + begin, n, at + begin
+        head = np.flatnonzero(np.append(True, (file[1:] != file[:-1]) | (whole[1:] != whole[:-1])))
+        again = first[np.append(head[1:], len(first)) - 1] - first[head]
+        yield file[head], whole[head], first[head] + begin, n[head], at[head] + begin, again
 
 
 def _file(batches: Iterator[pa.RecordBatch], part: int) -> Iterator[pa.RecordBatch]:
@@ -83,12 +89,12 @@ def _file(batches: Iterator[pa.RecordBatch], part: int) -> Iterator[pa.RecordBat
         for first, last in groups_of(texts, 2_000_000):
             found = [(i, s) for i in range(first, last) for s in segments_by_part((texts[i] or "").encode(), part)]
             if found:
-                file, whole, start, n, at = (np.concatenate(x) for x in zip(*(s for _, s in found)))
+                file, whole, start, n, at, again = (np.concatenate(x) for x in zip(*(s for _, s in found)))
                 owner = np.repeat(keys[[i for i, _ in found]], [len(s[0]) for _, s in found])
-                beside = pa.concat_arrays([neighbours(s[1]) for _, s in found])
+                beside = pa.concat_arrays([neighbours(s[1], s[5]) for _, s in found])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(file.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(owner), pa.array(start << 16 | n << 8 | at - start), beside],
-                    ["file", "whole", "text_key", "place", "beside"],
+                    [pa.array(file.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(owner), pa.array(start << 16 | n << 8 | at - start), beside, pa.array(again)],
+                    ["file", "whole", "text_key", "place", "beside", "again"],
                 )
 
 
@@ -259,14 +265,14 @@ def _refile(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.RecordB
                 file = mixed(rolling.of(stretch, stretch + PASSAGE + 1 - step) + np.uint64(step))
                 whole = mixed(rolling.of(start, start + n - 1 + PASSAGE) + n.astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(file.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(np.full(len(n), key)), pa.array(start + shift << 16 | n << 8 | at - start), pa.nulls(len(n), pa.int64())],
-                    ["file", "whole", "text_key", "place", "beside"],
+                    [pa.array(file.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(np.full(len(n), key)), pa.array(start + shift << 16 | n << 8 | at - start), pa.nulls(len(n), pa.int64()), pa.array(np.zeros(len(n), np.int64))],
+                    ["file", "whole", "text_key", "place", "beside", "again"],
                 )
 
 
 def judged_segments(filed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Segments with an equal one elsewhere (``text_key``, ``place``), and one of each kind
-    from the files that hold several ``kinds``.
+    """Segments with an equal one elsewhere (``text_key``, ``place``, ``again``), and one of
+    each kind from the files that hold several ``kinds``.
 
     A kind that always stands between the same two others is left out of the first: these
     are as frequent, so they are named, and together they cover every byte of it.
@@ -275,17 +281,19 @@ def judged_segments(filed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame
     can split the join of a file that holds a large part of all segments.
     """
     filed = stored(filed, f"{folder}/filed")
-    files = stored(filed.groupBy("file").count().where("count > 1").select("file"), f"{folder}/files")
+    # a segment that comes again in a row has its twin there
+    rows = F.count(F.lit(1)) + F.count_if(F.col("again") > 0)
+    files = stored(filed.groupBy("file").agg(rows.alias("n")).where("n > 1").select("file"), f"{folder}/files")
     shared = stored(filed.join(files, "file", "left_semi"), f"{folder}/shared")
     kinds = stored(
         shared.groupBy("file", "whole").agg(
-            F.count(F.lit(1)).alias("n"),
+            rows.alias("n"),
             F.min(F.struct("text_key", "place")).alias("one"),
             ((F.count("beside") == F.count(F.lit(1))) & (F.min("beside") == F.max("beside"))).alias("covered"),
         ),
         f"{folder}/kinds",
     )
-    equal = shared.join(kinds.where("n > 1 and covered is not true"), ["file", "whole"], "left_semi").select("text_key", "place").distinct()
+    equal = shared.join(kinds.where("n > 1 and covered is not true"), ["file", "whole"], "left_semi").select("text_key", "place", "again").distinct()
     several = stored(kinds.groupBy("file").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), f"{folder}/several")
     return equal, kinds.join(several, "file").select("file", "one.*", "kinds")
 
@@ -325,7 +333,7 @@ def repeated_spans(docs: DataFrame, most: int = TOGETHER, part: int = PART) -> D
     )
     start = F.shiftright("place", 16)
     length = F.shiftright("place", 8).bitwiseAND(F.lit(255)) - 1 + PASSAGE
-    equal = reduce(DataFrame.union, covered).select("text_key", start.alias("start"), (start + length).alias("end"))
+    equal = reduce(DataFrame.union, covered).select("text_key", start.alias("start"), (start + length + F.col("again")).alias("end"))
     every = stored(equal.union(sorted_), f"{folder}/spans")
     return every.groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 

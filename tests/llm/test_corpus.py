@@ -162,6 +162,21 @@ def test_a_very_long_text_takes_little_memory():
     assert n > 100_000 and peak < 15 * 30_000_000
 
 
+def test_a_phrase_said_over_and_over_is_few_rows(spark):
+    """Made-up texts of one phrase: the rows grow with the phrases, not with their repeats."""
+    texts = ["so it goes " * 3000, f"{'so it goes ' * 400}{prose(random.Random(6), 100)}", "la" * 120]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array([1, 2, 3])], ["text", "text_key"])
+    assert sum(len(x) for x in passages._file(iter([batch]), passages.PART)) < 30
+    often = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    want = {
+        doc_id: len({j for i in range(len(t) - 199) if often[t[i : i + 200]] > 1 for j in range(i, i + 200)})
+        for doc_id, t in enumerate(texts)
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = passages.without_repeats(df).select("row.doc_id", "n_removed").collect()
+    assert {r.doc_id: r.n_removed for r in got} == want
+
+
 def test_a_common_line_between_different_texts(spark):
     """Made-up texts that share a line of 120 or 190 bytes, and some of them more."""
     rng = random.Random(5)
@@ -227,6 +242,16 @@ def test_links_connect_what_all_pairs_connect():
     assert groups(minhash.links(np.concatenate(sets), starts, 85)) == groups(pairs)
 
 
+def test_links_are_fewer_than_sets():
+    """Made-up sets of which each is like its neighbours and unlike those further away."""
+    sets = [np.arange(i, i + 100) for i in range(200)]
+    found = minhash.links(np.concatenate(sets), np.arange(200) * 100, 85)
+    group = list(range(200))
+    for i, j in found:
+        group = [group[i] if g == group[j] else g for g in group]
+    assert len(set(group)) == 1 and len(found) < 200
+
+
 def test_components_of_a_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 50), (60, 61)], "a long, b long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
