@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Words of a generation of :class:`KeptWords`.
 GENERATION = 300_000
@@ -15,6 +17,8 @@ GENERATION = 300_000
 
 #: In place of a word's ids: not known yet, and not to be told without its text.
 UNKNOWN, UNCLEAR = b"", b"?"
+#: Marks that often end a word.
+MARKS = ".,;:!?"
 
 
 class KeptWords(dict):
@@ -48,10 +52,11 @@ class WordEncoder:
     """Encodes texts with a byte-level BPE tokenizer, word by word.
 
     Such a tokenizer first cuts a text before every single space between two other
-    characters, so the ids of a text are those of its words (each with the space before
-    it) in a row.  Texts repeat most of their words, and the ids of those are kept.  A
-    text with other white space beside a space is encoded whole.  Strings that look like
-    special tokens are ordinary text.
+    characters, and before line breaks after another character, so the ids of a text are
+    those of its words (each with the space or line breaks before it) in a row.  Texts
+    repeat most of their words, and the ids of those are kept.  A text with other white
+    space beside a space is encoded whole.  Strings that look like special tokens are
+    ordinary text.
     """
 
     def __init__(self, path: str) -> None:
@@ -62,7 +67,8 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.kept = KeptWords()
-        (self.line_break,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.line_break, *marks = self._encode(["\n", *MARKS])
+        self.marks = dict(zip(MARKS, marks))
 
     def _encode(self, texts: Sequence[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -70,45 +76,72 @@ class WordEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text as unsigned 32-bit integers; NULL has none."""
-        kept = self.kept
-        kept.next_generation()
-        split = [("" if text is None else text).split(" ") for text in texts]
-        heads = self._encode([words[0] for words in split])
-        found = [list(map(kept.__getitem__, words)) for words in split]
-        self._learn(list(kept.unknown))
-        kept.unknown.clear()
-        out = []
-        for text, words, parts, head in zip(texts, split, found, heads):
-            at = -1
-            for _ in range(parts.count(UNKNOWN)):
-                at = parts.index(UNKNOWN, at + 1)
-                parts[at] = kept[words[at]]
-            if len(words) > 1 and UNCLEAR in parts:
-                out.append(self._encode([text])[0])
-            else:
-                parts[0] = head
-                out.append(b"".join(parts))
+        if not len(texts):
+            return []
+        column = pc.fill_null(pa.array(texts, pa.large_string()), "")
+        split = pc.split_pattern(pc.replace_substring_regex(column, r"([^\n])\n", "\\1 \n"), " ")
+        coded = split.flatten().dictionary_encode()
+        words, code = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        ids = self._ids(words)
+        parts = pa.array(ids, pa.large_binary()).take(coded.indices)
+        cuts, data = np.frombuffer(parts.buffers()[1], np.int64), memoryview(parts.buffers()[2])
+        # the first word has no space before it
+        starts = split.offsets.to_numpy()
+        heads = self._encode([words[i] for i in code[starts[:-1]]])
+        out = [
+            head + data[start:end]
+            for head, start, end in zip(heads, cuts[starts[:-1] + 1].tolist(), cuts[starts[1:]].tolist())
+        ]
+        unclear = np.array([x == UNCLEAR for x in ids])[code]
+        whole = np.flatnonzero(np.logical_or.reduceat(unclear, starts[:-1]) & (np.diff(starts) > 1)).tolist()
+        for i, own in zip(whole, self._encode([texts[i] for i in whole])):
+            out[i] = own
         return out
 
-    def _learn(self, words: list[str]) -> None:
-        """Keep the ids of ``words``.  Words without a line break are encoded as lines of
-        longer texts, since a line break is a token of its own before a space."""
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each of ``words``, which are distinct."""
+        self.kept.next_generation()
+        found = list(map(self.kept.__getitem__, words))
+        if self.kept.unknown:
+            marked = self._learn()
+            found = [ids or marked.get(word) or self.kept[word] for word, ids in zip(words, found)]
+        return found
+
+    def _learn(self) -> dict[str, bytes]:
+        """Keep the ids of the unknown words, and return those of words that end in a mark,
+        of which only the part before it is kept.  The words are encoded as lines of longer texts, since
+        a line break is a token of its own before a space or a word."""
+        kept, unknown = self.kept, self.kept.unknown
+        # a mark after a letter is a token of its own
+        marked = [w for w in unknown if w[-1:] in self.marks and w[-2:-1].isalpha() and w[-2] < "\u0250"]
+        unknown.difference_update(marked)
+        for word in marked:
+            kept[word[:-1]]  # notes those that are unknown too
         lines, broken = [], []
-        for word in words:
-            if not word or word[0].isspace() or word[-1].isspace():
-                self.kept[word] = UNCLEAR  # beside white space the cut may lie elsewhere
-            elif "\n" in word:
+        for word in unknown:
+            if word.isalpha():
+                lines.append(word)
+                continue
+            text = word[1:] if word[:1] == "\n" else word
+            if not text or word[-1].isspace() or (text is word and word[0].isspace()):
+                kept[word] = UNCLEAR  # beside white space the cut may lie elsewhere
+            elif text[0].isspace() or "\n" in text:
                 broken.append(word)
             else:
                 lines.append(word)
-        self.kept.update(zip(broken, self._encode([f" {word}" for word in broken])))
+        kept.update(zip(broken, self._encode([w if w[0] == "\n" else f" {w}" for w in broken])))
         groups = [lines[i : i + 100] for i in range(0, len(lines), 100)]
-        for group, ids in zip(groups, self._encode([f" {'\n '.join(x)}\n" for x in groups])):
-            ends = np.flatnonzero(np.frombuffer(ids, np.uint32) == self.line_break) * 4
+        texts = ["".join(f"{w[1:]}\n" if w[0] == "\n" else f" {w}\n" for w in x) for x in groups]
+        (line_break,) = np.frombuffer(self.line_break, np.uint32)
+        for group, ids in zip(groups, self._encode(texts)):
+            ends = np.flatnonzero(np.frombuffer(ids, np.uint32) == line_break) * 4
             start = 0
             for word, end in zip(group, ends.tolist(), strict=True):
-                self.kept[word] = ids[start:end]
+                kept[word] = self.line_break + ids[start:end] if word[0] == "\n" else ids[start:end]
                 start = end + 4
+        unknown.clear()
+        known = zip(marked, [kept[word[:-1]] for word in marked])
+        return {w: UNCLEAR if ids == UNCLEAR else ids + self.marks[w[-1]] for w, ids in known}
 
 
 @lru_cache(maxsize=1)
@@ -117,7 +150,7 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def groups_of(texts: list[str | None], characters: int = 300_000):
+def groups_of(texts: list[str | None], characters: int = 4_000_000):
     """Slices of ``texts`` of about ``characters`` each, whole texts only."""
     start, size = 0, 0
     for at, text in enumerate(texts):

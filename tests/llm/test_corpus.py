@@ -290,6 +290,23 @@ def test_token_ids_and_files(spark, docs, rows, tmp_path):
         start += r.n_tokens
 
 
+def test_a_word_is_encoded_once_whatever_stands_beside_it(monkeypatch):
+    """Made-up texts of odd pieces have the ids of plain encoding; words come before marks,
+    line breaks and spaces, and go to the tokenizer once."""
+    encoder = WordEncoder(tokenizer_file())
+    encode = encoder._encode
+    rng = random.Random(9)
+    pieces = ["a", "é", "'s", "'", ".", ",", "**", "1", " ", " ", " word", "  ", "\n", "\n\n", "\t", "<|endoftext|>", "日本"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(5000)]
+    assert encoder.encode([*texts, None]) == encode([*texts, ""])
+    words = ["".join(rng.choices("bcdfg", k=12)) for _ in range(200)]
+    texts = [" ".join(f"{w}{rng.choice(['', '.', ',', '?'])}" for w in rng.sample(words, 200)) for _ in range(20)]
+    want, sent = encode(texts), []
+    monkeypatch.setattr(encoder, "_encode", lambda x: sent.extend(x) or encode(x))
+    assert encoder.encode(texts) == want
+    assert sum(map(len, sent)) < 20 * 13 + 200 * 15
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 31])
 def test_packed_ids_unpack(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1000).astype("<u4")
