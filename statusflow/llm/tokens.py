@@ -6,41 +6,23 @@ import os
 from array import array
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words of a generation of :class:`KeptWords`.
-GENERATION = 300_000
+#: Words kept with their ids; beyond these, only the words of the last texts stay.
+KEPT = 600_000
+#: Words that the tokenizer gets at a time.
+LINES = 50
 
-
-#: In place of a word's ids: not known yet, and not to be told without its text.
-UNKNOWN, UNCLEAR = b"", b"?"
-#: Marks that often end a word.
-MARKS = ".,;:!?"
-
-
-class KeptWords(dict):
-    """Ids by word in two generations: when one is full, the one before it goes, and words
-    in use move on.  Unknown words are noted in ``unknown``."""
-
-    def __init__(self) -> None:
-        self.before: dict[str, bytes] = {}
-        self.unknown: set[str] = set()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.before.get(word, UNKNOWN)
-        if ids is UNKNOWN:
-            self.unknown.add(word)
-        else:
-            self[word] = ids
-        return ids
-
-    def next_generation(self) -> None:
-        if len(self) > GENERATION:
-            self.before = dict(self)
-            self.clear()
+_BYTES = np.arange(256)
+_LETTERS = (_BYTES | 32 >= ord("a")) & (_BYTES | 32 <= ord("z"))
+_VISIBLE = (_BYTES > ord(" ")) & (_BYTES < 127)
+_SPACES = np.isin(_BYTES, list(b" \t\n\r"))
+#: First bytes of characters of two bytes, none of which is white space.
+_TWO = (_BYTES >= 0xC3) & (_BYTES <= 0xDF)
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -48,15 +30,26 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Marks the bytes of UTF-8 text before which a byte-level BPE tokenizer surely cuts,
+    whatever stands around: white space after a visible character, a mark or digit after a
+    letter, and a visible character after a single line break."""
+    letter, visible, space = _LETTERS[data], _VISIBLE[data], _SPACES[data]
+    ends = visible.copy()
+    ends[1:] |= _TWO[data[:-1]]
+    starts = np.zeros(len(data), bool)
+    starts[1:] = (ends[:-1] & space[1:]) | (letter[:-1] & visible[1:] & ~letter[1:])
+    starts[2:] |= ends[:-2] & (data[1:-1] == ord("\n")) & visible[2:]
+    return starts
+
+
 class WordEncoder:
     """Encodes texts with a byte-level BPE tokenizer, word by word.
 
-    Such a tokenizer first cuts a text before every single space between two other
-    characters, and before line breaks after another character, so the ids of a text are
-    those of its words (each with the space or line breaks before it) in a row.  Texts
-    repeat most of their words, and the ids of those are kept.  A text with other white
-    space beside a space is encoded whole.  Strings that look like special tokens are
-    ordinary text.
+    Such a tokenizer first cuts a text into words, each with the space before it, so the ids
+    of a text are those of its words in a row.  Texts repeat most of their words, and the ids
+    of those are kept.  Where a cut depends on what stands around, the text stays together
+    as one word.  Strings that look like special tokens are ordinary text.
     """
 
     def __init__(self, path: str) -> None:
@@ -66,9 +59,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.vocabulary = self.tokenizer.get_vocab_size()
-        self.kept = KeptWords()
-        self.line_break, *marks = self._encode(["\n", *MARKS])
-        self.marks = dict(zip(MARKS, marks))
+        (self.line_break,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def _encode(self, texts: Sequence[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -76,72 +68,51 @@ class WordEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text as unsigned 32-bit integers; NULL has none."""
-        if not len(texts):
-            return []
         column = pc.fill_null(pa.array(texts, pa.large_string()), "")
-        split = pc.split_pattern(pc.replace_substring_regex(column, r"([^\n])\n", "\\1 \n"), " ")
-        coded = split.flatten().dictionary_encode()
-        words, code = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
-        ids = self._ids(words)
-        parts = pa.array(ids, pa.large_binary()).take(coded.indices)
-        cuts, data = np.frombuffer(parts.buffers()[1], np.int64), memoryview(parts.buffers()[2])
-        # the first word has no space before it
-        starts = split.offsets.to_numpy()
-        heads = self._encode([words[i] for i in code[starts[:-1]]])
-        out = [
-            head + data[start:end]
-            for head, start, end in zip(heads, cuts[starts[:-1] + 1].tolist(), cuts[starts[1:]].tolist())
-        ]
-        unclear = np.array([x == UNCLEAR for x in ids])[code]
-        whole = np.flatnonzero(np.logical_or.reduceat(unclear, starts[:-1]) & (np.diff(starts) > 1)).tolist()
-        for i, own in zip(whole, self._encode([texts[i] for i in whole])):
-            out[i] = own
-        return out
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        """Ids of each of ``words``, which are distinct."""
-        self.kept.next_generation()
-        found = list(map(self.kept.__getitem__, words))
-        if self.kept.unknown:
-            marked = self._learn()
-            found = [ids or marked.get(word) or self.kept[word] for word, ids in zip(words, found)]
-        return found
-
-    def _learn(self) -> dict[str, bytes]:
-        """Keep the ids of the unknown words, and return those of words that end in a mark,
-        of which only the part before it is kept.  The words are encoded as lines of longer texts, since
-        a line break is a token of its own before a space or a word."""
-        kept, unknown = self.kept, self.kept.unknown
-        # a mark after a letter is a token of its own
-        marked = [w for w in unknown if w[-1:] in self.marks and w[-2:-1].isalpha() and w[-2] < "\u0250"]
-        unknown.difference_update(marked)
-        for word in marked:
-            kept[word[:-1]]  # notes those that are unknown too
-        lines, broken = [], []
-        for word in unknown:
-            if word.isalpha():
-                lines.append(word)
-                continue
-            text = word[1:] if word[:1] == "\n" else word
-            if not text or word[-1].isspace() or (text is word and word[0].isspace()):
-                kept[word] = UNCLEAR  # beside white space the cut may lie elsewhere
-            elif text[0].isspace() or "\n" in text:
-                broken.append(word)
-            else:
-                lines.append(word)
-        kept.update(zip(broken, self._encode([w if w[0] == "\n" else f" {w}" for w in broken])))
-        groups = [lines[i : i + 100] for i in range(0, len(lines), 100)]
-        texts = ["".join(f"{w[1:]}\n" if w[0] == "\n" else f" {w}\n" for w in x) for x in groups]
-        (line_break,) = np.frombuffer(self.line_break, np.uint32)
-        for group, ids in zip(groups, self._encode(texts)):
-            ends = np.flatnonzero(np.frombuffer(ids, np.uint32) == line_break) * 4
-            start = 0
-            for word, end in zip(group, ends.tolist(), strict=True):
-                kept[word] = self.line_break + ids[start:end] if word[0] == "\n" else ids[start:end]
-                start = end + 4
-        unknown.clear()
-        known = zip(marked, [kept[word[:-1]] for word in marked])
-        return {w: UNCLEAR if ids == UNCLEAR else ids + self.marks[w[-1]] for w, ids in known}
+        if not pc.any(pc.greater(pc.binary_length(column), 0)).as_py():
+            return [b""] * len(column)
+        ends, data = _offsets_and_bytes(column)
+        starts = word_starts(data)
+        starts[ends[:-1][np.diff(ends) > 0]] = True
+        at = np.append(np.flatnonzero(starts), len(data))
+        words = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at), pa.py_buffer(data))
+        # known words come first in the dictionary, then the new ones
+        coded = pa.chunked_array([self.words, words]).dictionary_encode().chunks[-1]
+        new = coded.dictionary.slice(len(self.words))
+        self.words, self.ids = coded.dictionary, pa.concat_arrays([self.ids, self._learn(new)])
+        cuts, ids = _offsets_and_bytes(self.ids.take(coded.indices))
+        if len(self.words) > KEPT:
+            used = np.zeros(len(self.words), bool)
+            used[coded.indices.to_numpy()] = True
+            self.words, self.ids = self.words.filter(used), self.ids.filter(used)
+        cuts = cuts[np.searchsorted(at, ends)].tolist()
+        return [ids[start:end].tobytes() for start, end in pairwise(cuts)]
+
+    def _learn(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """Ids of each of ``words``.  Those of visible characters after at most one space are
+        encoded as lines of longer texts, since a line break is then a token of its own."""
+        plain = pc.match_substring_regex(words, "^ ?[!-~\u00c0-\u07ff]+$").to_numpy(zero_copy_only=False)
+        nothing, line_break = pa.array(["", "\n"], pa.large_string())
+        lines = pc.binary_join_element_wise(words.filter(plain), nothing, line_break)
+        ends, data = _offsets_and_bytes(lines)
+        groups = pairwise([*ends[:-1:LINES].tolist(), len(data)])
+        ids = np.frombuffer(b"".join(self._encode([str(data[a:b], "utf-8") for a, b in groups])), np.uint32)
+        breaks = ids == self.line_break
+        cuts = np.append(0, np.flatnonzero(breaks) - np.arange(len(lines))) * 4
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(ids[~breaks])]
+        found = pa.Array.from_buffers(pa.large_binary(), len(lines), buffers)
+        others = pa.array(self._encode(words.filter(~plain).to_pylist()), pa.large_binary())
+        place = np.where(plain, np.cumsum(plain) - 1, len(lines) + np.cumsum(~plain) - 1)
+        return pa.concat_arrays([found, others]).take(pa.array(place))
+
+
+def _offsets_and_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where the values of a large string or binary ``column`` begin and end, and their bytes."""
+    _, offsets, data = column.buffers()
+    ends = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    if not data or ends[0] == ends[-1]:
+        return ends - ends[0], np.empty(0, np.uint8)
+    return ends - ends[0], np.frombuffer(data, np.uint8)[ends[0] : ends[-1]]
 
 
 @lru_cache(maxsize=1)
@@ -150,7 +121,7 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def groups_of(texts: list[str | None], characters: int = 4_000_000):
+def groups_of(texts: list[str | None], characters: int = 8_000_000):
     """Slices of ``texts`` of about ``characters`` each, whole texts only."""
     start, size = 0, 0
     for at, text in enumerate(texts):

@@ -307,6 +307,26 @@ def test_a_word_is_encoded_once_whatever_stands_beside_it(monkeypatch):
     assert sum(map(len, sent)) < 20 * 13 + 200 * 15
 
 
+def test_white_space_of_any_kind_leaves_words_to_be_kept(monkeypatch):
+    """Made-up texts with runs of white space have the ids of plain encoding, also after
+    words had to go, and their words go to the tokenizer once for each kind of white space."""
+    encoder = WordEncoder(tokenizer_file())
+    encode = encoder._encode
+    rng = random.Random(3)
+    spaces = [" ", "  ", "\t", " \n", "\n\n "]
+    words = ["".join(rng.choices("bcdfgé", k=12)) for _ in range(100)]
+    texts = ["".join(rng.choice(words) + rng.choice(spaces) for _ in range(500)) for _ in range(40)]
+    want, sent = encode(texts), []
+    monkeypatch.setattr(encoder, "_encode", lambda x: sent.extend(x) or encode(x))
+    assert encoder.encode(texts) == want
+    assert sum(map(len, sent)) < len(texts) * 13 + len(words) * len(spaces) * 16
+    monkeypatch.setattr("statusflow.llm.tokens.KEPT", 50)
+    odd = ["\xa0", "\u3000", "\u2003", "\x85", "\x1c", "\r\n", "\n", " ", "é", "a", "1", "'s", ".", "日"]
+    texts = ["".join(rng.choices(odd, k=rng.randint(0, 12))) for _ in range(5000)]
+    for at in range(0, len(texts), 500):
+        assert encoder.encode(texts[at : at + 500]) == encode(texts[at : at + 500])
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 31])
 def test_packed_ids_unpack(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1000).astype("<u4")
